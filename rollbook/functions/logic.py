@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 def any_of(predicates: Iterable[Column]) -> Column:
     """SQL ``OR`` over the predicates; false if there are none."""
-    return reduce(operator.or_, predicates, F.lit(False))
+    return reduce(operator.or_, list(predicates) or [F.lit(False)])
 
 
 def all_of(predicates: Iterable[Column]) -> Column:
     """SQL ``AND`` over the predicates; true if there are none."""
-    return reduce(operator.and_, predicates, F.lit(True))
+    return reduce(operator.and_, list(predicates) or [F.lit(True)])
 
 
 def any_null(columns: Iterable[str]) -> Column:

@@ -16,6 +16,7 @@ from rollbook.plans import changes, cleaning, load_audit, master
 from rollbook.schemas import (
     ALLOCATED,
     ENROLLMENTS,
+    MASTER,
     MASTER_COLUMNS,
     MASTER_KEY,
     MASTER_SOURCES,
@@ -24,6 +25,7 @@ from rollbook.session import concurrently
 from rollbook.sources.folders import materialize
 from rollbook.sources.layout import Layout
 from rollbook.sources.raw import read_tables, table_scan
+from rollbook.sources.sinks import full_refresh
 from rollbook.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,7 +73,8 @@ def current_master(
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     counts = Observation()
-    return rows.observe(counts, F.count("*").alias("rows"), total("copies").alias("copies")), counts
+    dropped = total(F.col("copies") - 1).alias("dropped")
+    return rows.observe(counts, F.count("*").alias("rows"), dropped), counts
 
 
 def run_etl(raw: Tables, warehouse: Warehouse) -> LoadReport:
@@ -82,7 +85,7 @@ def run_etl(raw: Tables, warehouse: Warehouse) -> LoadReport:
     with warehouse.release() as release:
         staged = stage_tables(release, raw)
         rows, loaded = _counted(master.master_with_copies(staged))
-        stored = release.replace(MASTER_TABLE, rows.drop("copies"), MASTER_LAYOUT)
+        stored = release.replace(MASTER_TABLE, rows.to(MASTER), MASTER_LAYOUT)
         rejects, rejected = _counted(master.rejected_rows(staged, stored))
         concurrently(
             warehouse.spark,
@@ -91,7 +94,7 @@ def run_etl(raw: Tables, warehouse: Warehouse) -> LoadReport:
         )
         report = LoadReport(
             loaded_rows=loaded.get["rows"],
-            dropped_copies=sum(part["copies"] - part["rows"] for part in (loaded.get, rejected.get)),
+            dropped_copies=loaded.get["dropped"] + rejected.get["dropped"],
             rejected_rows=rejected.get["rows"],
         )
         forget_merges(release, MASTER_TABLE)
@@ -101,16 +104,17 @@ def run_etl(raw: Tables, warehouse: Warehouse) -> LoadReport:
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    """The warehouse, after a first load if it has no master yet."""
+    """The warehouse. If it has no master yet, one is published straight from the raw tables."""
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.has(MASTER_TABLE):
-        run_etl(read_tables(spark, data_dir), warehouse)
+        rows = current_master(spark, data_dir).to(MASTER)
+        full_refresh(rows, warehouse, MASTER_TABLE, MASTER_KEY, MASTER_LAYOUT)
     return warehouse
 
 
 def staged_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The five staging tables that the snapshot's master was joined from."""
-    return {name: snapshot.read(name) for name in MASTER_SOURCES}
+    """Those of the master's five source tables that are staged in the snapshot."""
+    return {name: snapshot.read(name) for name in MASTER_SOURCES if snapshot.has(name)}
 
 
 def master_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,16 +228,17 @@ def master_lookup_layout(
     )
 
 
-def append_enrollments(warehouse: Warehouse, enrollments: DataFrame) -> DataFrame:
+def append_enrollments(warehouse: Warehouse, enrollments: DataFrame, parents: Tables) -> DataFrame:
     """Add the master rows of raw enrollments whose keys are new and undisputed; refuse the rest.
 
-    Returns each key's ``outcome``. The batch's refused rows are published as ``master_refused``.
+    ``parents`` are the other four cleaned tables. Returns each key's ``outcome``, and publishes the
+    batch's refused rows as ``master_refused``.
     """
     with warehouse.release() as release:
-        tables = {**staged_tables(release), "enrollments": cleaning.clean_enrollments(enrollments)}
+        tables = {**parents, "enrollments": cleaning.clean_enrollments(enrollments)}
         batch = materialize(master.distinct_extract(tables).drop("copies"))
         outcomes = materialize(master.append_outcomes(batch, release.read(MASTER_TABLE)))
-        rows = join_lookup(batch, outcomes.drop("batch_rows"), MASTER_KEY)
+        rows = join_lookup(batch, outcomes.drop("batch_rows"), MASTER_KEY, match_nulls=True)
         goes_in = F.col("outcome") == "appended"
         release.append(MASTER_TABLE, rows.where(goes_in).drop("outcome"))
         concurrently(
@@ -251,6 +256,7 @@ def master_append_batch(
     warehouse = loaded_warehouse(spark, data_dir, warehouse_dir)
     updates = table_scan(spark, data_dir, "enrollment_updates")
     placed = updates.where((F.col("status") == ALLOCATED) & ~changes.is_delete())
-    outcomes = append_enrollments(warehouse, placed.select(*ENROLLMENTS.names))
+    parents = {**cleaned_tables(spark, data_dir), **staged_tables(warehouse.snapshot())}
+    outcomes = append_enrollments(warehouse, placed.select(*ENROLLMENTS.names), parents)
     master_rows = warehouse.read(MASTER_TABLE).count()
     return outcomes.withColumn("master_rows", F.lit(master_rows).cast("bigint"))

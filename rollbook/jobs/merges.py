@@ -5,13 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.jobs.loads import (
-    MASTER_TABLE,
-    REJECTED_TABLE,
-    cleaned_tables,
-    loaded_warehouse,
-    staged_tables,
-)
+from rollbook.jobs.loads import MASTER_TABLE, REJECTED_TABLE, cleaned_tables, run_etl, staged_tables
 from rollbook.jobs.staging import ensure_staged, merge_log
 from rollbook.operators.checks import enforce_key
 from rollbook.operators.frames import Tables
@@ -152,7 +146,10 @@ def master_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Bring the published master up to date from both feeds instead of rebuilding it."""
-    warehouse = loaded_warehouse(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    # Only the whole load leaves the staging tables and rejected rows that are kept up to date here.
+    if not warehouse.has(REJECTED_TABLE):
+        run_etl(read_tables(spark, data_dir), warehouse)
     feeds = list(read_tables(spark, data_dir, FEEDS).values())
     merge_in_batches(warehouse, MASTER_TABLE, feeds, refresh_touched_users, batches)
     return warehouse.read(MASTER_TABLE)

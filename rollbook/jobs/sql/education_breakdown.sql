@@ -1,6 +1,7 @@
 WITH banded AS (
     SELECT degree, user_id,
-           (strftime(apply_date, '%Y%m%d')::INT - strftime(birth_date, '%Y%m%d')::INT) / 10000 AS age,
+           (strftime(apply_date, '%Y%m%d')::INT - strftime(birth_date, '%Y%m%d')::INT)
+               / 10000 AS age,
            CASE WHEN age IS NULL OR age < 0 THEN 'unknown' WHEN age < 18 THEN 'under 18'
                 WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34' ELSE '35+' END AS age_band
     FROM {{etl_master_refresh}}

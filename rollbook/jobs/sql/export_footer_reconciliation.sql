@@ -14,11 +14,13 @@ WITH records AS (
            count(*) FILTER (kind = 'malformed') AS malformed_rows,
            coalesce(sum(result) FILTER (kind = 'campaign'), 0)::BIGINT AS row_results,
            (sum(result) FILTER (kind = 'footer'))::BIGINT AS footer_results,
-           coalesce(sum(amount_spent_aed) FILTER (kind = 'campaign'), 0)::DECIMAL(28, 6) AS row_spend,
+           coalesce(sum(amount_spent_aed) FILTER (kind = 'campaign'), 0)::DECIMAL(28, 6)
+               AS row_spend,
            (sum(amount_spent_aed) FILTER (kind = 'footer'))::DECIMAL(28, 6) AS footer_spend
     FROM campaign_exports LEFT JOIN records USING (file_name)
     GROUP BY file_name
 )
 SELECT *, CASE WHEN footer_rows > 0
-               THEN (row_results = footer_results AND row_spend = footer_spend) IS TRUE END AS agrees
+               THEN (row_results = footer_results AND row_spend = footer_spend) IS TRUE
+          END AS agrees
 FROM totals

@@ -7,7 +7,7 @@ one of the learner's opportunities. Its share of all learners is the score to fa
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import ratio
@@ -15,7 +15,7 @@ from rollbook.jobs.loads import current_master
 from rollbook.operators.baskets import co_occurrences, item_counts, weighted_baskets
 from rollbook.operators.frames import record
 from rollbook.operators.joins import join_lookup
-from rollbook.session import concurrently
+from rollbook.session import concurrently, shuffle_partitions
 from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ def ranked_suggestions(history: DataFrame) -> DataFrame:
     """
     baskets = weighted_baskets(history, "user_id", "opportunity_code")
 
-    def leading_from(side: str, to: str):
+    def leading_from(side: str, to: str) -> Column:
         score = ratio("shared", F.col(f"owners_{side}") + SHRINKAGE)
         return record(source=F.col(f"item_{side}"), item=F.col(f"item_{to}"), score=score)
 
@@ -60,9 +60,11 @@ def recommend(users: DataFrame, suggestions: DataFrame, places: int) -> DataFram
     Whatever ranks below the first ``places`` plus the number taken for a source is beaten by enough
     others, so reading each source's list that far gives exactly the best of the whole catalogue.
     """
-    wanted = users.withColumn(
-        "source", F.explode(F.array_append("taken", F.lit(None).cast("string")))
-    ).withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("taken") + places)))
+    wanted = (
+        users.repartition(shuffle_partitions(users.sparkSession), "user_id")
+        .withColumn("source", F.explode(F.array_append("taken", F.lit(None).cast("string"))))
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("taken") + places)))
+    )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "opportunity_code")
     return (
         join_lookup(wanted, suggestions, ["source", "rank"], match_nulls=True)

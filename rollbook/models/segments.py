@@ -50,10 +50,10 @@ def learner_segments(
     """Give each learner a segment and publish every segment's mean profile and size."""
     users = materialize(category_shares(current_master(spark, data_dir, warehouse_dir)))
     profiles = cluster_profiles(users, segments, seed)
-    learners = F.col("learners")
+    size = F.sum("learners")
     means = profiles.groupBy("segment").agg(
-        F.sum(learners).alias("learners"),
-        *((F.sum(learners * F.col(name)) / F.sum(learners)).alias(f"mean_{name}") for name in SHARES),
+        size.alias("learners"),
+        *((F.sum(F.col("learners") * F.col(name)) / size).alias(f"mean_{name}") for name in SHARES),
     )
     with Warehouse(spark, warehouse_dir).release() as release:
         means = release.replace(SEGMENT_PROFILES, means)

@@ -59,6 +59,19 @@ def constant_table(
     return spark.range(1, numPartitions=1).select(F.inline(constant_records(rows, fields)))
 
 
+def aggregate_to_rows(
+    df: DataFrame, labels: Sequence[Mapping[str, str]], aggregates: Mapping[str, Sequence[Column]]
+) -> DataFrame:
+    """One row per entry of ``labels``, with the aggregate at the same place of each named list.
+
+    However many rows are asked for, the table is scanned once, and an empty one gives them too.
+    """
+    lists = df.agg(*(F.array(*values).alias(name) for name, values in aggregates.items()))
+    legend = constant_records(labels, ", ".join(f"{name} string" for name in labels[0]))
+    rows = lists.select("*", F.posexplode(legend).alias("_place", "_label"))
+    return rows.selectExpr("_label.*", *(f"{name}[_place] AS {name}" for name in aggregates))
+
+
 def stack_columns(
     df: DataFrame,
     columns: Sequence[str],

@@ -10,10 +10,10 @@ from rollbook.functions.text import SENTINEL
 from rollbook.operators.frames import (
     Names,
     Tables,
+    aggregate_to_rows,
     as_list,
     constant_records,
     constant_table,
-    record,
     union_all,
 )
 
@@ -86,8 +86,9 @@ def empty_profile(df: DataFrame, cols: Names) -> DataFrame:
 
 def measure_columns(df: DataFrame, measures: Callable[[str], Mapping[str, Column]]) -> DataFrame:
     """One row per ``column_name`` with the aggregates that ``measures`` gives it, in one scan."""
-    rows = (record(column_name=col, **measures(col)) for col in df.columns)
-    return df.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
+    measured = [measures(col) for col in df.columns]
+    aggregates = {name: [column[name] for column in measured] for name in measured[0]}
+    return aggregate_to_rows(df, [{"column_name": col} for col in df.columns], aggregates)
 
 
 def _legend(tables: Tables) -> list[dict[str, str]]:

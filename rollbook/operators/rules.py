@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import dates, identifiers, text
 from rollbook.functions.logic import any_null, any_of, is_true
-from rollbook.functions.numbers import total
-from rollbook.operators.frames import record
+from rollbook.operators.frames import aggregate_to_rows, constant_records, record
 
 
 @dataclass(frozen=True, eq=False)
@@ -143,21 +142,22 @@ def offending_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.where(breaks_any(rules))
 
 
+def _labels(rules: Sequence[Rule]) -> list[dict[str, str]]:
+    return [{"rule": rule.name, "column_name": rule.column} for rule in rules]
+
+
 def offending_values(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per ``rule``, ``column_name`` and ``bad_value`` with its ``row_count``."""
     verdicts = (
-        record(
-            rule=rule.name,
-            column_name=rule.column,
-            bad_value=F.col(rule.column).cast("string"),
-            broken=rule.broken,
-        )
-        for rule in rules
+        record(bad_value=F.col(rule.column).cast("string"), broken=rule.broken) for rule in rules
     )
+    legend = constant_records(_labels(rules), "rule string, column_name string")
     return (
         offending_rows(df, rules)
-        .select(F.inline(F.array(*verdicts)))
-        .where("broken")
+        .select(F.posexplode(F.array(*verdicts)).alias("place", "verdict"))
+        .where("verdict.broken")
+        .withColumn("label", F.get(legend, "place"))
+        .select("label.*", "verdict.bad_value")
         .groupBy("rule", "column_name", "bad_value")
         .agg(F.count("*").alias("row_count"))
     )
@@ -165,13 +165,8 @@ def offending_values(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def count_violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per ``rule`` and ``column_name`` with ``rows_checked`` and ``violations``."""
-    counts = (
-        record(
-            rule=rule.name,
-            column_name=rule.column,
-            rows_checked=F.count("*"),
-            violations=total(F.lit(1), rule.broken),
-        )
-        for rule in rules
-    )
-    return df.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
+    counts = {
+        "rows_checked": [F.count("*")] * len(rules),
+        "violations": [F.count_if(rule.broken) for rule in rules],
+    }
+    return aggregate_to_rows(df, _labels(rules), counts)

@@ -1,6 +1,6 @@
 """A learner's way from sign-up through applications to completion or dropping out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import month_number, read_instant, utc_period
@@ -73,15 +73,32 @@ def learner_summary(master: DataFrame) -> DataFrame:
         "cohort_code",
         "status",
     )
-    return master.groupBy("user_id").agg(
+    # After this a user has at most one row per catalogue entry, however often they applied.
+    per_listing = master.groupBy("user_id", "opportunity_code", "category").agg(
         F.count("*").alias("applications"),
-        F.count_distinct("opportunity_code").alias("opportunities"),
         F.count_if(F.col("status") == COMPLETED).alias("completed"),
         F.count_if(F.col("status") == DROPPED_OUT).alias("dropped"),
         F.min("apply_date").alias("first_apply"),
         F.max("apply_date").alias("last_apply"),
-        F.min(latest_first)["status"].alias("latest_status"),
-        F.mode("category", deterministic=True).alias("favourite_category"),
+        F.min(latest_first).alias("latest"),
+    )
+    of_user = Window.partitionBy("user_id")
+    in_category = F.sum("applications").over(of_user.orderBy("category").rangeBetween(0, 0))
+    ranked = per_listing.withColumns(
+        {
+            "code_number": F.dense_rank().over(of_user.orderBy("opportunity_code")),
+            "liking": F.when(F.isnotnull("category"), F.struct(-in_category, "category")),
+        }
+    )
+    return ranked.groupBy("user_id").agg(
+        F.sum("applications").alias("applications"),
+        F.max("code_number").cast("bigint").alias("opportunities"),
+        F.sum("completed").alias("completed"),
+        F.sum("dropped").alias("dropped"),
+        F.min("first_apply").alias("first_apply"),
+        F.max("last_apply").alias("last_apply"),
+        F.min("latest")["status"].alias("latest_status"),
+        F.min("liking")["category"].alias("favourite_category"),
     )
 
 

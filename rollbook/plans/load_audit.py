@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import total
 from rollbook.operators import checks, rules
 from rollbook.operators.duplicates import count_copies
-from rollbook.operators.frames import Tables, labelled, record, union_all
+from rollbook.operators.frames import Tables, aggregate_to_rows, labelled, record, union_all
 from rollbook.operators.joins import join_lookup
 from rollbook.operators.profiling import count_where
 from rollbook.operators.rules import Rule
@@ -58,15 +58,13 @@ def audit_master(rows: DataFrame, as_of: datetime, weight: str | None = None) ->
 
 def audit_verdicts(findings: DataFrame, as_of: datetime) -> DataFrame:
     """Pass or fail for every rule of :func:`audit_master`, with its offending keys and rows."""
-    verdicts = (
-        record(
-            rule=name,
-            offending_keys=F.count_if(F.col("rule") == name),
-            offending_rows=total("row_count", F.col("rule") == name),
-        )
-        for name in [DUPLICATE_KEY, *(rule.name for rule in master_rules(as_of))]
-    )
-    listed = findings.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+    names = [DUPLICATE_KEY, *(rule.name for rule in master_rules(as_of))]
+    under_rule = [F.col("rule") == name for name in names]
+    counts = {
+        "offending_keys": [F.count_if(found) for found in under_rule],
+        "offending_rows": [total("row_count", found) for found in under_rule],
+    }
+    listed = aggregate_to_rows(findings, [{"rule": name} for name in names], counts)
     return listed.withColumn("passed", F.col("offending_keys") == 0)
 
 

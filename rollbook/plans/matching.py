@@ -161,11 +161,10 @@ def institution_entities(learners: DataFrame) -> DataFrame:
         .withColumn("entity", F.coalesce("entity", F.nullif("plain", F.lit("")), "institution"))
         .fillna({"method": "unresolved"})
     )
-    commonest_first = F.struct(-F.col("learner_rows"), "institution")
+    spells_entity = F.col("method").isin("name", "unresolved")
+    commonest_first = F.when(spells_entity, F.struct(-F.col("learner_rows"), "institution"))
     described = resolved.groupBy("entity").agg(
-        F.trim(
-            F.min(F.when(F.col("method").isin("name", "unresolved"), commonest_first))["institution"]
-        ).alias("entity_name"),
+        F.trim(F.min(commonest_first)["institution"]).alias("entity_name"),
         F.sum("learner_rows").alias("entity_rows"),
     )
     return join_lookup(resolved, described, "entity").select(

@@ -1,6 +1,8 @@
 """Profiles across the raw tables: what is missing, what repeats, and what points where."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +68,7 @@ def missing_value_profile(tables: Tables) -> DataFrame:
             return {
                 "total_rows": F.count("*"),
                 **{f"{kind}_rows": count for kind, count in by_kind.items()},
-                "missing_rows": sum(by_kind[kind] for kind in missing_kinds(table, col)),
+                "missing_rows": reduce(add, (by_kind[kind] for kind in missing_kinds(table, col))),
             }
 
         return labelled(profiling.measure_columns(df, counts), table_name=table)

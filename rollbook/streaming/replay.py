@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.schemas import DELIVERED_FILES, INPUTS
-from rollbook.session import concurrently, temporary_settings
+from rollbook.session import SHUFFLE_PARTITIONS, concurrently, is_local, temporary_settings
 from rollbook.sources.csv_files import land_files
 from rollbook.sources.feeds import ArrivalBatch, arrival_batches
 from rollbook.sources.folders import Folder
@@ -53,8 +53,13 @@ class Inbox:
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start a job from its checkpoint, let it process what has landed, and stop it."""
     # No job here emits rows when only the watermark moves, so batches without data are wasted.
-    with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        writer.trigger(availableNow=True).start().awaitTermination()
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # State is saved in one file per partition and batch, and Spark's default is 200 of them.
+        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, settings):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def replay(

@@ -1,7 +1,8 @@
 SELECT {{utc(received_at)}}::DATE AS received_day,
        count(*) AS deliveries,
        count(DISTINCT update_id) AS changes,
-       count(DISTINCT update_id) FILTER (received_at > changed_at + INTERVAL 24 HOUR) AS late_changes,
+       count(DISTINCT update_id) FILTER (
+           received_at > changed_at + INTERVAL 24 HOUR) AS late_changes,
        count(DISTINCT update_id) FILTER (
            (enrollment_id <> '' AND learner_id <> '') IS NOT TRUE) AS missing_keys,
        count(DISTINCT update_id) FILTER (

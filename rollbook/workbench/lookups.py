@@ -39,7 +39,8 @@ SELECT * FROM cohorts WHERE regexp_matches(start_date, '[0-9][eE][+]')
 
 def cohorts_with_shortened_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohorts whose start a spreadsheet has shortened to scientific notation."""
-    return filters.filter_regex(table_scan(spark, data_dir, "cohorts"), "start_date", "[0-9][eE][+]")
+    cohorts = table_scan(spark, data_dir, "cohorts")
+    return filters.filter_regex(cohorts, "start_date", "[0-9][eE][+]")
 
 
 def some_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,13 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from rollbook.definitions import expand
 from rollbook.schemas import INPUTS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
@@ -23,18 +28,38 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def _arrow(records, schema: StructType) -> pa.Table:
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in records]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def table(spark: SparkSession, schema: StructType | str, records) -> DataFrame:
+    """A DataFrame of tuples, or of dicts in which the columns left out are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow(records, schema), schema)
+
+
+def write_inputs(folder: Path, **records) -> str:
+    """Write all input tables to a folder; those that are not given have no rows."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in INPUTS.items():
+        pq.write_table(_arrow(records.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view per input table."""
     connection = duckdb.connect()
     for name in INPUTS:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
 def _plain(value):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     return value
 
 
@@ -76,12 +101,25 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     with database(data_dir) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        columns = list(zip(expected.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
         assert actual.dtypes == columns, f"{actual.dtypes} are not {columns}"
         assert_rows(actual, expected.fetchall())
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of SQL over the input tables, which may include definitions."""
+    with database(data_dir) as connection:
+        return _ordered(connection.sql(expand(sql)).fetchall())
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan that Spark ended up running for a table."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    lines, skipping_from = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipping_from is not None and depth >= skipping_from:
+            continue
+        skipping_from = depth if "== Initial Plan ==" in line else None
+        lines.append(line)
+    return "\n".join(lines)
