@@ -2,7 +2,7 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ def _is_job(function: Callable) -> bool:
     return takes_input and signature.return_annotation is DataFrame
 
 
-def all_jobs(packages: tuple[str, ...] = JOB_PACKAGES) -> dict[str, Job]:
+def all_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
     """The public functions that take ``spark`` and ``data_dir`` and return a DataFrame."""
     jobs = {}
     for package in packages:

@@ -52,12 +52,10 @@ def join_derived_key(
 
 
 def with_group_total(counts: DataFrame, keys: Names, amount: str, out: str) -> DataFrame:
-    """Add the sum of ``amount`` over each row's group, or over all rows if there are no keys.
+    """Add the sum of ``amount`` over each row's group.
 
     A window would send a whole group through one task; this sums in parallel and looks it up.
     """
-    if not keys:
-        return counts.withColumn(out, counts.agg(F.sum(amount)).scalar())
     totals = counts.groupBy(*as_list(keys)).agg(F.sum(amount).alias(out))
     return join_lookup(counts, totals, keys, match_nulls=True)
 

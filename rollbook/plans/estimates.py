@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import hours_between, utc_day, utc_period
 from rollbook.functions.numbers import ratio
-from rollbook.functions.text import STAND_INS, null_if_in
+from rollbook.functions.text import is_missing
 from rollbook.operators.frames import Tables, labelled, union_all
 from rollbook.operators.joins import join_lookup
 from rollbook.operators.profiling import measure_columns
@@ -96,16 +96,17 @@ def frequent_values(
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
 
     def measures(col: str) -> dict[str, Column]:
-        value = null_if_in(F.col(col), STAND_INS)
-        top = F.call_function("approx_top_k", value, F.lit(reported), F.lit(tracked))
+        top = F.call_function("approx_top_k", col, F.lit(reported), F.lit(tracked))
         return {"top": top, "total_rows": F.count("*")}
 
     sketches = union_all(
         measure_columns(tables[name].select(*cols), measures) for name, cols in columns.items()
     )
     values = F.inline("top").alias("column_value", "rows_estimate")
-    return sketches.select("column_name", values, "total_rows").where(
-        F.col("rows_estimate") >= F.col("total_rows") * (0.75 * share)
+    return (
+        sketches.select("column_name", values, "total_rows")
+        .where(~is_missing(F.col("column_value")))
+        .where(F.col("rows_estimate") >= F.col("total_rows") * (0.75 * share))
     )
 
 

@@ -130,8 +130,9 @@ def _by_mention(descriptions: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def institution_entities(learners: DataFrame) -> DataFrame:
-    """Resolve every raw ``institution`` text to an entity, named by its commonest spelling.
+    """Resolve every raw ``institution`` text to an entity.
 
+    An entity is named by its commonest spelling, in mixed case if there is one.
     ``method`` tells how: ``name`` (equal but for case, accents, punctuation and abbreviations),
     ``typo``, ``initials``, ``mention`` (inside a pasted description), or ``unresolved`` for short
     or long texts that fit no entity and so stay one of their own. For initials, ``confidence`` is
@@ -162,9 +163,11 @@ def institution_entities(learners: DataFrame) -> DataFrame:
         .fillna({"method": "unresolved"})
     )
     spells_entity = F.col("method").isin("name", "unresolved")
-    commonest_first = F.when(spells_entity, F.struct(-F.col("learner_rows"), "institution"))
+    text = F.col("institution")
+    in_one_case = (text == F.upper(text)) | (text == F.lower(text))
+    best_first = F.when(spells_entity, F.struct(in_one_case, -F.col("learner_rows"), text))
     described = resolved.groupBy("entity").agg(
-        F.trim(F.min(commonest_first)["institution"]).alias("entity_name"),
+        F.trim(F.min(best_first)["institution"]).alias("entity_name"),
         F.sum("learner_rows").alias("entity_rows"),
     )
     return join_lookup(resolved, described, "entity").select(

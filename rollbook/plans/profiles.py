@@ -14,6 +14,7 @@ from rollbook.functions.text import is_missing
 from rollbook.operators import filters, profiling
 from rollbook.operators.duplicates import count_copies
 from rollbook.operators.frames import Tables, constant_records, labelled, union_all
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.profiling import EMPTY, NULL, SENTINEL_TEXT, missing_as
 from rollbook.plans.cleaning import RENAMES
 
@@ -83,7 +84,7 @@ def value_frequencies(
     counts = profiling.value_census(_narrowed(tables, columns))
     # One row per profiled column, whatever the size of the tables.
     totals = F.broadcast(counts.groupBy(*COLUMN).agg(F.sum("row_count").alias("table_rows")))
-    shares = counts.join(totals, COLUMN, "left")
+    shares = join_lookup(counts, totals, COLUMN, match_nulls=True)
     return shares.select(*counts.columns, ratio("row_count", "table_rows").alias("share"))
 
 

@@ -9,12 +9,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+# Split a join partition that is twice the usual size, even where that costs another shuffle.
+# Spark's own factor of five overlooks hot keys, whose rows compress much better than others.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    SPLIT_SKEWED_JOINS: "true",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site per column expression makes wide plans ten times slower to build.
@@ -41,9 +47,10 @@ def build_session(
 
 
 def allow_skew_splitting(spark: SparkSession) -> None:
-    """Let Spark split a skewed join even where that costs a shuffle, unless told otherwise."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+    """Apply those of the ``SKEW_SETTINGS`` on which the session has no choice of its own."""
+    for key, value in SKEW_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def is_local(spark: SparkSession) -> bool:

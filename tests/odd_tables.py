@@ -13,7 +13,8 @@ GAPS = [None, "", "NULL"]
 UUID = "0a1b2c3d-0000-4000-8000-00000000abcd"
 USERS = [
     *(f"{number:08x}-0000-4000-9000-000000000000" for number in range(30)),
-    *(UUID, UUID.upper(), f"{{{UUID}}}", UUID.replace("-", ""), f"{{{UUID}", "legacy-7", "", "NULL"),
+    *(UUID, UUID.upper(), f"{{{UUID}}}", UUID.replace("-", ""), f"{{{UUID}"),
+    *("legacy-7", "", "NULL"),
 ]
 STRANGERS = [f"stranger-{number}" for number in range(6)]
 INSTANTS = [
@@ -38,7 +39,10 @@ BIRTHS = ["29/02/2000", "01/03/2000", "01/01/2000", "28/02/2007", "02/07/2025",
 BAD_BIRTHS = [*GAPS, "31/02/2000", "1/2/2000", "2000-04-03", "01/01/0000", "05/10/1582", "Nov 1994"]
 CITIES = ["o'kel-vane 2ND", "O'KEL-VANE 2nd", "élan  vital", " padded ", "tab\tbed", "город", "新市"]
 EPOCHS = ["1.7001E+12", "1700524800000", "1.7010e12", "1701043199999", "+1.7016E+12", "1.7514E+12"]
-BAD_EPOCHS = [*GAPS, "TBD", "-1", "-1000", "1700524800000.5", " 1700524800000", "1E+15", "-0", "1e-9"]
+BAD_EPOCHS = [
+    *GAPS,
+    *("TBD", "-1", "-1000", "1700524800000.5", " 1700524800000", "1E+15", "-0", "1e-9"),
+]
 CODES = ["B000001", "B000002", "B000003", "B000004", "B000005", "B000006", "BOPEN01"]
 STATUSES = ["Applied", "Allocated", "Started", "Completed", "Dropped Out", "Rejected", "Withdrawn"]
 INSTITUTIONS = [
@@ -63,7 +67,8 @@ CAMPAIGN_LINES = [
     ',"",,campaign,-1,0,0,Leads,,,,0,1/2/2025',
     "NULL, padded ,NULL,,,,,,7,,1e2,,lifetime",
     "South,back\\slash – é,done,campaign,1,1,1,Leads,1,1,1,1,2025-02-29",
-    *(",,,,,,,,2004,,11.000001,,", ",,,,,,,,,,,,", ",,,,5,,,,,,,,", ",,,,,,,,3,,,,", "", "short,row"),
+    *(",,,,,,,,2004,,11.000001,,", ",,,,,,,,,,,,", ",,,,5,,,,,,,,", ",,,,,,,,3,,,,"),
+    *("", "short,row"),
     "South,extra,done,campaign,1,1,1,Leads,1,1,1,1,2025-01-01,note",
     "South,word,done,campaign,n/a,1,1,Leads,1,1,1,1,2025-01-01",
     "South,space,done,campaign, 1,1,1,Leads,1,1,1,1,2025-01-01",
@@ -144,7 +149,8 @@ class _Builder:
         )
 
     def cohorts(self) -> list:
-        records = [self.cohort(code) for code in [*CODES, "B000002", self.pick(["B!"], [None], 0.5)]]
+        codes = [*CODES, "B000002", self.pick(["B!"], [None], 0.5)]
+        records = [self.cohort(code) for code in codes]
         unused = [("Cohort#", f"C{n}", epoch, "0", 5) for n, epoch in enumerate(BAD_EPOCHS)]
         return self.with_copies(records + unused)
 
@@ -189,7 +195,8 @@ class _Builder:
     def enrollment_updates(self) -> list:
         records = []
         for update_id in self.random.sample(range(1000), 400):
-            changed = FEED_START + timedelta(weeks=self.random.randrange(9)) + self.pick(STEPS, STEPS)
+            week = FEED_START + timedelta(weeks=self.random.randrange(9))
+            changed = week + self.pick(STEPS, STEPS)
             kind = self.pick(["insert", "update"], ["delete"])
             row = self.enrollment([*USERS[:3], *USERS[7:11], ""])
             records.append((update_id, kind, *row, changed, changed + self.pick(DELAYS, DELAYS)))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.definitions import expand
 from rollbook.schemas import INPUTS
+from rollbook.sources.warehouse import Release
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
@@ -123,3 +124,17 @@ def final_plan(df: DataFrame) -> str:
         skipping_from = depth if "== Initial Plan ==" in line else None
         lines.append(line)
     return "\n".join(lines)
+
+
+def stop_at(monkeypatch, method: str, table_name: str, call: int = 1) -> None:
+    """Stop a job just after it has written a table for the given time, before it publishes."""
+    write, calls = getattr(Release, method), []
+
+    def stopping(release, name, *arguments, **options):
+        written = write(release, name, *arguments, **options)
+        calls.append(name)
+        if name == table_name and calls.count(name) == call:
+            raise InterruptedError
+        return written
+
+    monkeypatch.setattr(Release, method, stopping)
