@@ -53,19 +53,18 @@ def read_instant(text: Column) -> Column:
 
 
 def read_epoch_millis(text: Column) -> Column:
-    """Epoch milliseconds as an exact decimal, also from spreadsheet forms such as ``1.7E+12``."""
-    # An exact cast would build the power of ten in '1E-999999999', so the magnitude comes first.
-    magnitude = F.abs(text.try_cast("double"))
-    exact = F.when(magnitude < 1e-23, "0").when(magnitude < 1e15, text).try_cast("decimal(38,23)")
-    return F.when(matches(text, DECIMAL_NUMBER), exact)
+    """Epoch milliseconds of the years 1 to 9999 as an exact decimal, also from ``1.7E+12``."""
+    # An exact cast would build the power of ten in '1E-999999999', so a rough value comes first.
+    rough = text.try_cast("double")
+    readable = matches(text, DECIMAL_NUMBER) & (rough > _BEFORE_YEAR_1) & (rough < _AFTER_YEAR_9999)
+    digits = F.when(F.abs(rough) < 1e-23, "0").otherwise(text)
+    return F.when(readable, digits.try_cast("decimal(38,23)"))
 
 
 def read_epoch_date(text: Column) -> Column:
-    """The UTC date of epoch milliseconds cut toward zero to seconds, in the years 1 to 9999."""
-    millis = read_epoch_millis(text).cast("bigint")
-    seconds = (millis / 1000).cast("bigint")
-    day = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
-    return F.when((millis > _BEFORE_YEAR_1) & (millis < _AFTER_YEAR_9999), day)
+    """The UTC date of epoch milliseconds that are cut toward zero to whole seconds."""
+    seconds = (read_epoch_millis(text).cast("bigint") / 1000).cast("bigint")
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
 
 
 def time_slot(instant: Column | str, width: timedelta) -> Column:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.jobs.loads import cleaned_tables
+from rollbook.jobs.loads import REJECTED_TABLE, cleaned_tables
 from rollbook.operators.frames import labelled
 from rollbook.operators.profiling import distinct_values
 from rollbook.plans import cleaning, load_audit, master, raw_audit
@@ -105,3 +105,14 @@ def master_quality_summary(
     """Score the joined data in one row."""
     rows = master.weighted_extract(cleaned_tables(spark, data_dir), load_audit.SCORED_COLUMNS)
     return load_audit.scorecard(rows, as_of, weight="copies")
+
+
+def rejected_key_causes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Tell for each key that the load rejects which source table has to be put right."""
+    published = Warehouse(spark, warehouse_dir).snapshot()
+    if published.has(REJECTED_TABLE):
+        return load_audit.rejection_causes(published.read(REJECTED_TABLE))
+    tables = cleaned_tables(spark, data_dir)
+    return load_audit.rejection_causes(master.rejected_rows(tables, master.build_master(tables)))

@@ -15,6 +15,7 @@ from rollbook.session import concurrently
 from rollbook.sources import csv_files
 from rollbook.sources.csv_files import malformed_records, sound_records
 from rollbook.sources.folders import materialize, new_folder
+from rollbook.sources.landing import land_files
 from rollbook.sources.raw import table_scan
 from rollbook.sources.warehouse import Release, Warehouse
 
@@ -25,7 +26,7 @@ CLEANED_CAMPAIGN_FILES = "campaigns_csv"
 def landed(files: DataFrame) -> str:
     """A new shared folder that holds the delivered texts as files."""
     folder = new_folder(files.sparkSession, "landing")
-    csv_files.land_files(files, folder)
+    land_files(files, folder)
     return folder
 
 

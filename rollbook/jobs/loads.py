@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import total
-from rollbook.jobs.staging import forget_merges, stage_tables
+from rollbook.jobs.staging import LAST_LOAD, forget_merges, stage_tables
 from rollbook.operators.checks import enforce_key, reconcile_counts
 from rollbook.operators.frames import Tables, constant_table, labelled, union_all
 from rollbook.operators.joins import join_lookup
@@ -98,7 +98,7 @@ def run_etl(raw: Tables, warehouse: Warehouse) -> LoadReport:
             rejected_rows=rejected.get["rows"],
         )
         forget_merges(release, MASTER_TABLE)
-        release.marks["last_load"] = asdict(report)
+        release.marks[LAST_LOAD] = asdict(report)
     log.info("published the master in %s: %s", warehouse.root, report)
     return report
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs.loads import MASTER_TABLE, REJECTED_TABLE, cleaned_tables, run_etl, staged_tables
-from rollbook.jobs.staging import ensure_staged, merge_log
+from rollbook.jobs.staging import LAST_LOAD, ensure_staged, merge_log
 from rollbook.operators.checks import enforce_key
 from rollbook.operators.frames import Tables
 from rollbook.plans import changes, cleaning, master
@@ -147,8 +147,8 @@ def master_incremental_refresh(
 ) -> DataFrame:
     """Bring the published master up to date from both feeds instead of rebuilding it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    # Only the whole load leaves the staging tables and rejected rows that are kept up to date here.
-    if not warehouse.has(REJECTED_TABLE):
+    # Rebuilding a few users is only right if the rest were joined from the same staging tables.
+    if LAST_LOAD not in warehouse.snapshot().marks:
         run_etl(read_tables(spark, data_dir), warehouse)
     feeds = list(read_tables(spark, data_dir, FEEDS).values())
     merge_in_batches(warehouse, MASTER_TABLE, feeds, refresh_touched_users, batches)

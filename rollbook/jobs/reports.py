@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs.loads import MASTER_TABLE, current_master, loaded_warehouse
 from rollbook.operators.frames import labelled, union_all
-from rollbook.plans import cohorts, dashboard, estimates, journeys, marketing
+from rollbook.plans import cohorts, dashboard, estimates, journeys, marketing, matching
 from rollbook.plans.changes import dwell_times
 from rollbook.plans.cleaning import CLEANERS
 from rollbook.session import concurrently
@@ -82,6 +82,15 @@ def education_breakdown(
     return dashboard.education_breakdown(current_master(spark, data_dir, warehouse_dir))
 
 
+def applications_by_institution(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count applications and learners per institution, however its name was typed."""
+    entities = matching.institution_entities(*_cleaned(spark, data_dir, "learners"))
+    master = current_master(spark, data_dir, warehouse_dir)
+    return dashboard.applications_by_institution(master, entities)
+
+
 def daily_application_trend(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from rollbook.operators.columns import add_columns, drop_columns, rename_columns
 from rollbook.operators.frames import Tables
 from rollbook.operators.rules import Rule, offending_values
 from rollbook.plans import cleaning, profiles, raw_audit
-from rollbook.schemas import RAW_TABLES, STAGING_KEYS
+from rollbook.schemas import MASTER_SOURCES, RAW_TABLES, STAGING_KEYS
 from rollbook.session import concurrently
 from rollbook.sources.raw import read_tables, table_scan
 from rollbook.sources.sinks import delete_rows, migrate
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # The account label, with its two leading spaces, that marks ad reports of no known origin.
 UNKNOWN_AD_ACCOUNT = "  unknown"
 
+# The mark with the report of the last whole load. It goes when staging is rebuilt without one.
+LAST_LOAD = "last_load"
+
 
 def merge_log(table: str) -> str:
     """The table, and the mark, that remember which changes have been merged into a table."""
@@ -46,6 +49,8 @@ def stage_tables(release: Release, raw: Tables) -> dict[str, DataFrame]:
     ]
     for name in raw:
         forget_merges(release, name)
+        if name in MASTER_SOURCES:
+            release.marks.pop(LAST_LOAD, None)
     return dict(zip(raw, concurrently(release.spark, *writes, *gates)))
 
 

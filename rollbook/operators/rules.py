@@ -85,9 +85,8 @@ def epoch(col: str) -> Rule:
     """A value must be whole, non-negative epoch milliseconds. Scientific notation passes."""
     value = F.col(col).cast("string")
     millis = dates.read_epoch_millis(value)
-    zero = ~value.rlike(r"\A[^eE]*[1-9]")
-    whole = (millis >= 1) & (millis % 1 == 0)
-    sound = dates.read_epoch_date(value).isNotNull() & (zero | whole)
+    is_zero = ~value.rlike(r"\A[^eE]*[1-9]")
+    sound = (millis % 1 == 0) & (is_zero | (millis >= 1))
     return Rule("epoch", col, value.isNotNull() & ~is_true(sound))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import hours_between, read_instant
 from rollbook.functions.identifiers import user_key
 from rollbook.functions.text import is_blank, is_missing
+from rollbook.operators.columns import add_columns
 from rollbook.operators.duplicates import deduplicate, settle
 from rollbook.operators.frames import Names, Tables, as_list, union_all
 from rollbook.operators.joins import join_lookup
@@ -127,16 +128,23 @@ def rejected_cohort_records(records: DataFrame, agreed: DataFrame) -> DataFrame:
 
 def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     """Each account's periods of validity, from cleaned accounts and the account feed."""
-    versions = (
-        union_all([accounts, account_versions(updates)], fill_missing=True)
-        .withColumn("valid_from", read_instant(F.col("user_last_modified_date")))
-        .where(F.isnotnull("valid_from"))
-        .select("user_id", "valid_from", "update_id", *TRACKED)
-    )
+
+    def dated(versions: DataFrame) -> DataFrame:
+        valid_from = read_instant(F.col("user_last_modified_date")).alias("valid_from")
+        rows = versions.select("user_id", valid_from, "update_id", *TRACKED)
+        return rows.where(F.isnotnull("valid_from"))
+
+    exported = dated(add_columns(accounts, {"update_id": "bigint"}))
+    edited_users = updates.select("user_id").distinct()
+    # Most accounts were never edited. They have one period and need no ordering.
+    unedited = join_lookup(exported, edited_users, "user_id", "left_anti")
+    edited = join_lookup(exported, edited_users, "user_id", "left_semi")
+    versions = edited.unionByName(dated(account_versions(updates)))
     one_per_instant = deduplicate(versions, ["user_id", "valid_from"], ["update_id"])
     periods = runs(one_per_instant, "user_id", "valid_from", TRACKED)
-    valid_to = F.col("next.valid_from").alias("valid_to")
-    return periods.select("user_id", "valid_from", valid_to, *TRACKED)
+    return union_all([periods, unedited], fill_missing=True).select(
+        "user_id", "valid_from", F.col("next.valid_from").alias("valid_to"), *TRACKED
+    )
 
 
 def dwell_times(updates: DataFrame) -> DataFrame:

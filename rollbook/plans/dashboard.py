@@ -111,6 +111,22 @@ def education_breakdown(master: DataFrame) -> DataFrame:
     )
 
 
+def applications_by_institution(master: DataFrame, entities: DataFrame) -> DataFrame:
+    """Applications and learners per ``entity_name`` that ``entities`` gives each institution text.
+
+    A user has one institution in the master, so learners add up over an entity's spellings.
+    """
+    spellings = master.groupBy("institution").agg(_applications(), _learners())
+    return (
+        spellings.join(entities.select("institution", "entity_name"), "institution", "left")
+        .groupBy("entity_name")
+        .agg(
+            F.count("entity_name").alias("spellings"),
+            *(F.sum(amount).alias(amount) for amount in ("applications", "learners")),
+        )
+    )
+
+
 def category_popularity(master: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Demand against supply for every category in the catalogue, also if nobody applied."""
     # Each row is counted under its user and under its cohort, so one shuffle serves both counts.

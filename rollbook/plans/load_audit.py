@@ -108,6 +108,23 @@ def load_gates(raw: Tables) -> DataFrame:
     return counts.withColumn("passed", F.col("violations") == 0)
 
 
+def rejection_causes(rejected: DataFrame) -> DataFrame:
+    """Per rejected key, its different rows and which source tables disagree about it."""
+    sources = {
+        "enrollments_differ": ("apply_date", "status"),
+        "profiles_differ": master.PROFILE,
+        "listings_differ": master.LISTING,
+        "schedules_differ": master.SCHEDULE,
+    }
+    return rejected.groupBy(*MASTER_KEY, "reason").agg(
+        F.count("*").alias("rejected_rows"),
+        *(
+            (F.min(F.struct(*columns)) != F.max(F.struct(*columns))).alias(name)
+            for name, columns in sources.items()
+        ),
+    )
+
+
 def enrollment_fates(tables: Tables) -> DataFrame:
     """One row that counts each cleaned enrollment under the first parent it lacks, or as matched.
 

@@ -39,7 +39,7 @@ def _for_column(sql: Column) -> Column:
     return F.replace(sql, F.lit("$v"), F.format_string("`%s`", "column_name"))
 
 
-def _outcomes(values: DataFrame, traits: Mapping[str, str]) -> DataFrame:
+def _outcomes(values: DataFrame, traits: Mapping[str, str], rare: float) -> DataFrame:
     """The ``rows`` per column, ``rule`` and ``outcome``, with the rule's ``trait`` as SQL."""
     outcomes = (
         record(rule=rule, outcome=F.expr(sql.replace("$v", "column_value")))
@@ -48,6 +48,8 @@ def _outcomes(values: DataFrame, traits: Mapping[str, str]) -> DataFrame:
     sql_by_rule = F.create_map(*(F.lit(text) for pair in traits.items() for text in pair))
     return (
         values.select(*COLUMN, "rows_checked", "row_count", F.inline(F.array(*outcomes)))
+        # The values are counted already, so a rare one need not be shuffled to learn that it is.
+        .where((F.col("rule") != "domain") | (ratio("row_count", "rows_checked") >= rare))
         .groupBy(*COLUMN, "rows_checked", "rule", "outcome")
         .agg(F.sum("row_count").alias("rows"))
         .where(F.isnotnull("outcome"))
@@ -67,7 +69,7 @@ def _as_rules(accepted: DataFrame, test: Column) -> DataFrame:
 
 def _listing_rules(values: DataFrame, rare: float, max_listed: int) -> DataFrame:
     """Accept the outcomes that are not rare, of which there are at most 1 / ``rare``."""
-    common = _outcomes(values, LISTED_TRAITS).where(ratio("rows", "rows_checked") >= rare)
+    common = _outcomes(values, LISTED_TRAITS, rare).where(ratio("rows", "rows_checked") >= rare)
     literal = F.format_string("'%s'", F.regexp_replace("outcome", r"['\\]", r"\\$0"))
     test = F.format_string(" IN (%s)", F.array_join(F.sort_array(F.collect_list(literal)), ", "))
     return _as_rules(common, test).where(F.col("outcomes") <= max_listed)
@@ -127,11 +129,11 @@ def suggest_rules(
         ]
     )
     texts, numbers = values.where(~is_number), values.where(is_number)
-    ranges = _outcomes(texts, TEXT_RANGES).unionByName(_outcomes(numbers, NUMBER_RANGES))
+    ranges = [_outcomes(texts, TEXT_RANGES, rare), _outcomes(numbers, NUMBER_RANGES, rare)]
     candidates = [
         columns.select(*COLUMN, F.inline(whole_column)),
         _listing_rules(texts, rare, max_listed),
-        _range_rules(ranges, rare),
+        _range_rules(union_all(ranges), rare),
     ]
     return (
         union_all(candidates, fill_missing=True)

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 
 from rollbook.functions.logic import any_of, is_true
 from rollbook.functions.text import matches
-from rollbook.session import shuffle_partitions
+from rollbook.sources.landing import delivered_name
 
 _QUOTING = {"quote": '"', "escape": '"', "lineSep": "\n"}
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -25,22 +25,16 @@ _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?"
 
 
-def land_files(files: DataFrame, folder: str) -> None:
-    """Write each ``file_text`` as a file of its own, in a sub-folder named after ``file_name``."""
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_name")
-    spread.select("file_text", "file_name").write.partitionBy("file_name").text(folder)
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``record`` for every line of the files but headers and blank lines.
 
     Large files are split over tasks. The separator is one that no line can hold.
     """
-    lines = spark.read.schema("record string, file_name string").csv(
-        path, header=True, sep="\n", quote="", lineSep="\n"
+    lines = spark.read.schema("record string").csv(
+        path, header=True, sep="\n", quote="", lineSep="\n", recursiveFileLookup=True
     )
-    file_name = F.coalesce("file_name", "_metadata.file_name").alias("file_name")
-    return lines.select(file_name, F.regexp_replace("record", r"\r\z", "").alias("record"))
+    record = F.regexp_replace("record", r"\r\z", "")
+    return lines.select(delivered_name().alias("file_name"), record.alias("record"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ class Folder:
     def _entry(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 
+    def mounted_path(self) -> str | None:
+        """The folder's path for the operating system, if it lies on a mounted file system."""
+        uri = self._files.makeQualified(self._folder).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def make(self) -> None:
         """Create the folder if it is absent."""
         self._files.mkdirs(self._folder)
@@ -72,8 +77,10 @@ class Folder:
 
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished draft its name in one step, unless that name is taken."""
-        if self.has(name) or not self._files.rename(self._entry(draft), self._entry(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+        if not self.has(name) and self._files.rename(self._entry(draft), self._entry(name)):
+            return
+        problem = FileExistsError if self.has(name) else OSError
+        raise problem(f"could not rename {draft} to {self.path}/{name}")
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small text file, which readers see whole or not at all."""

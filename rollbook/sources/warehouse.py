@@ -10,9 +10,11 @@ fails or is stopped before that step has changed nothing they can see, and can s
 """
 
 import json
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +25,21 @@ from rollbook.operators.joins import join_lookup
 from rollbook.sources.folders import Folder, new_folder
 from rollbook.sources.layout import BUCKET, Layout
 
+log = logging.getLogger(__name__)
+
 # Upserts are kept beside the older rows until there are this many, and then folded into them.
 MAX_UPSERTS = 16
 
 _PART = "_part"
 _REMOVED = "_removed"
 
+# A local disk lets a rename replace its target, so threads take turns instead of relying on it.
+_PUBLISHING = Lock()
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Two jobs changed the same table at the same time, and the later one was not published."""
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -201,16 +212,48 @@ class Warehouse:
     def release(self) -> Iterator[Release]:
         """Collect changes and publish them together if the block ends without an error.
 
-        Raises ``FileExistsError`` if another job has published meanwhile.
+        Jobs that change different tables can run side by side. If another job has meanwhile changed
+        one of the same tables or marks, :class:`ConcurrentChangeError` is raised instead.
         """
         base = self.snapshot()
-        release = Release(self, base.number + 1, base.tables, base.marks)
+        release = Release(self, base.number, base.tables, base.marks)
         yield release
         if (release.tables, release.marks) != (base.tables, base.marks):
-            tables = {name: asdict(table) for name, table in release.tables.items()}
-            listing = json.dumps({"tables": tables, "marks": release.marks}, indent=1)
-            self._releases.create_text(_file_name(release.number), listing)
+            with _PUBLISHING:
+                while not self._try_publish(base, release):
+                    log.info("another job published to %s first; trying again", self.root)
+
+    def _try_publish(self, base: Snapshot, release: Release) -> bool:
+        newest = self.snapshot() if self._releases.has(_file_name(base.number + 1)) else base
+        tables = _combined(base.tables, release.tables, newest.tables)
+        listing = {
+            "tables": {name: asdict(table) for name, table in tables.items()},
+            "marks": _combined(base.marks, release.marks, newest.marks),
+        }
+        try:
+            self._releases.create_text(_file_name(newest.number + 1), json.dumps(listing, indent=1))
+        except FileExistsError:
+            return False
+        return True
+
+    def superseded_folders(self, keep: int = 1) -> list[str]:
+        """Table folders that only releases before the newest ``keep`` read, for a retention job."""
+        latest, last_use = self.latest_number(), {}
+        for number in range(1, latest + 1):
+            for name, table in self.snapshot(number).tables.items():
+                last_use.update({f"{self.root}/{name}/{part}": number for part in table.folders})
+        return sorted(path for path, number in last_use.items() if number <= latest - max(keep, 1))
 
 
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _combined(base: Mapping, ours: Mapping, theirs: Mapping) -> dict:
+    """``theirs`` with the entries that ``ours`` has added, changed or removed since ``base``."""
+    changed = {name for name in {*base, *ours} if ours.get(name) != base.get(name)}
+    clashes = sorted(name for name in changed if theirs.get(name) != base.get(name))
+    if clashes:
+        raise ConcurrentChangeError(f"another job has changed {clashes} meanwhile")
+    kept = {name: entry for name, entry in theirs.items() if name not in changed}
+    return {**kept, **{name: entry for name, entry in ours.items() if name in changed}}

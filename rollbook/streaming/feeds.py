@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.dates import shifted
+from rollbook.sources.landing import delivered_name
 
 # How far out of the order of ``received_at`` a feed's files may land.
 ARRIVAL_SLACK = timedelta(days=1)
@@ -21,22 +22,9 @@ def watch_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``file_text`` of the files that land anywhere below a folder.
-
-    A file inside a sub-folder ``file_name=...`` is known by that name.
-    """
-
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
+    """``file_name`` and ``file_text`` of the files that land anywhere below a folder."""
     files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
-    folder_name = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]*)/[^/]*\z", 1)
-    # The name was escaped once to make it a folder and once more to make the path a URI.
-    given_name = F.nullif(unescaped(unescaped(folder_name)), F.lit(""))
-    return files.select(
-        F.coalesce(given_name, "_metadata.file_name").alias("file_name"),
-        F.col("value").alias("file_text"),
-    )
+    return files.select(delivered_name().alias("file_name"), F.col("value").alias("file_text"))
 
 
 def each_update_once(updates: DataFrame) -> DataFrame:

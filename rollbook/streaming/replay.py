@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.schemas import DELIVERED_FILES, INPUTS
 from rollbook.session import SHUFFLE_PARTITIONS, concurrently, is_local, temporary_settings
-from rollbook.sources.csv_files import land_files
 from rollbook.sources.feeds import ArrivalBatch, arrival_batches
 from rollbook.sources.folders import Folder
+from rollbook.sources.landing import land_files
 from rollbook.sources.raw import table_scan
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.feeds import watch_feed, watch_files
@@ -52,14 +52,18 @@ class Inbox:
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start a job from its checkpoint, let it process what has landed, and stop it."""
-    # No job here emits rows when only the watermark moves, so batches without data are wasted.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {
+        # No job here emits rows when only the watermark moves, so batches without data are wasted.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # By default Spark starts one task per new file only to look at its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
     if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         # State is saved in one file per partition and batch, and Spark's default is 200 of them.
-        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        settings[SHUFFLE_PARTITIONS] = cores
     with temporary_settings(spark, settings):
-        query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(

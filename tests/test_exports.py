@@ -3,8 +3,12 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from rollbook.jobs import exports
 from rollbook.sources import csv_files
+from rollbook.sources.folders import Folder
+from tests.odd_tables import FILE_NAMES
 from tests.support import assert_rows, rows, table, utc, write_inputs
 
 AD_REPORT = [
@@ -33,13 +37,13 @@ def deliver(folder: Path, name: str, lines: list[str]) -> str:
 
 
 def test_ad_report_is_cleaned_from_file_to_file_and_replaced_on_a_rerun(warehouse, tmp_path):
-    inbox = deliver(tmp_path / "inbox", "report.csv", AD_REPORT)
+    inbox = deliver(tmp_path / "inbox", "ads 100%.csv", AD_REPORT)
     for _ in range(2):
         exports.clean_campaign_files(inbox, warehouse)
     output = Path(warehouse.snapshot().marks[exports.CLEANED_CAMPAIGN_FILES])
     written = "".join(path.read_text("utf-8") for path in output.glob("*.csv")).splitlines()
     assert written[0] == CLEANED_REPORT[0] and sorted(written) == sorted(CLEANED_REPORT)
-    assert rows(warehouse.read("campaign_files_quarantine")) == [("report.csv", AD_REPORT[3])]
+    assert rows(warehouse.read("campaign_files_quarantine")) == [("ads 100%.csv", AD_REPORT[3])]
 
 
 def test_records_must_have_closed_quotes_every_field_and_fitting_numbers(spark):
@@ -58,6 +62,15 @@ def test_records_must_have_closed_quotes_every_field_and_fitting_numbers(spark):
     assert {row[1]: None if row[-1] else row[2:4] for row in parsed} == verdicts
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_landed_files_keep_their_names_on_any_file_system(spark, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(Folder, "mounted_path", lambda folder: None)
+    names = [*FILE_NAMES, "../up.csv", ".hidden", "a*[b].csv"]
+    files = table(spark, "file_name string, file_text string", [(n, f"h\r\n{n}") for n in names])
+    assert_rows(csv_files.read_lines(spark, exports.landed(files)), zip(names, names))
+
+
 def test_export_changes_no_value(spark, tmp_path):
     texts = [None, "", " ", "NULL", "#first", 'q"uote', "a,b", "back\\", "cr\rlf\r\nend\n", "é😀"]
     df = table(spark, "text string, day date", [(text, date(1, 1, 1)) for text in texts])

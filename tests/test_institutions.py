@@ -1,6 +1,7 @@
 """Resolving free-text institutions. All names and typos are made up."""
 
 from rollbook.jobs.duplicates import institution_entity_resolution
+from rollbook.jobs.reports import applications_by_institution
 from rollbook.plans.matching import institution_entities
 from tests.support import query, rows, sample_dir, table
 
@@ -48,3 +49,11 @@ def test_every_written_institution_is_resolved_once(spark):
     recased = {(" ".join(row[0].lower().split()), row[2]) for row in found}
     assert len(dict(recased)) == len(recased) > len(entities) and None not in entities
     assert sum(entities.values()) == sum(count for _, count in written)
+
+
+def test_applications_are_counted_under_the_entity_and_none_is_lost(spark, odd_dir):
+    found = {row[0]: row[2:] for row in rows(applications_by_institution(spark, odd_dir))}
+    counts = "SELECT count(*), count(DISTINCT user_id) FROM {{etl_master_refresh}}"
+    assert [tuple(map(sum, zip(*found.values())))] == query(odd_dir, counts)
+    north = [figures for name, figures in found.items() if name and name.endswith("cole Nord")]
+    assert north == query(odd_dir, counts + " WHERE institution LIKE '_cole Nord'")

@@ -11,6 +11,7 @@ from rollbook.operators.checks import KeyViolationError
 from rollbook.operators.columns import SchemaChangeError, drop_columns
 from rollbook.sources import folders, sinks
 from rollbook.sources.layout import Layout
+from rollbook.sources.warehouse import ConcurrentChangeError
 from tests.support import assert_rows, final_plan, table
 
 SCHEMA = "key string, value int"
@@ -43,12 +44,29 @@ def test_readers_keep_the_release_they_started_with(spark, warehouse, stored):
     assert_rows(warehouse.snapshot(1).read("things"), ROWS)
 
 
-def test_second_of_two_concurrent_writers_loses(warehouse):
-    with pytest.raises(FileExistsError), warehouse.release() as slow:
-        slow.marks["by"] = "slow"
+def test_second_of_two_writers_of_one_table_loses(warehouse):
+    with pytest.raises(ConcurrentChangeError), warehouse.release() as slow:
+        slow.create("things", {"slow": "int"})
         with warehouse.release() as fast:
-            fast.marks["by"] = "fast"
-    assert warehouse.snapshot().marks == {"by": "fast"}
+            fast.create("things", {"fast": "int"})
+    assert warehouse.read("things").columns == ["fast"]
+
+
+def test_writers_of_different_tables_both_publish(warehouse):
+    with warehouse.release() as slow:
+        slow.create("slow", {"id": "int"})
+        with warehouse.release() as fast:
+            fast.create("fast", {"id": "int"})
+    assert warehouse.has("slow") and warehouse.has("fast")
+
+
+def test_only_folders_that_no_kept_release_reads_are_superseded(warehouse, stored):
+    sinks.stage_copy(stored, warehouse, "things")
+    assert warehouse.superseded_folders() == []
+    old_folders = sorted({str(path.parent) for path in files(warehouse)})
+    sinks.full_refresh(stored, warehouse, "things")
+    assert warehouse.superseded_folders() == old_folders
+    assert warehouse.superseded_folders(keep=2) == []
 
 
 def test_newest_release_is_found_among_many(warehouse):
