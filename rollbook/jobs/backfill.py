@@ -13,7 +13,8 @@ from rollbook.sources.warehouse import Warehouse
 HISTORY_TABLE = "master_by_month"
 UNKNOWN_MONTH = "unknown"
 
-# The mark that maps each finished month to the number of the run that loaded it.
+# Marks: the number of the last run that found work, and for each finished month the run it took.
+LAST_RUN = "backfill_run"
 FINISHED_MONTHS = "finished_months"
 
 
@@ -31,14 +32,15 @@ def load_months(
     ``before`` ends the run early, at that ``YYYY-MM``. Each step publishes its rows together with
     the note that its months are finished, so a half-written month is never seen and is redone.
     """
-    finished = warehouse.snapshot().marks.get(FINISHED_MONTHS, {})
-    run = max(finished.values(), default=0) + 1
     # At most one row per calendar month.
     months = sorted(row.apply_month for row in rows.select("apply_month").distinct().collect())
-    wanted = [month for month in months if before is None or month < before]
-    pending = [month for month in wanted if month not in finished]
     with warehouse.release() as release:
         release.create(HISTORY_TABLE, dict(rows.dtypes), Layout(partition="apply_month"))
+        finished, run = release.marks.get(FINISHED_MONTHS, {}), release.marks.get(LAST_RUN, 0) + 1
+        unfinished = [month for month in months if month not in finished]
+        if unfinished:
+            release.marks[LAST_RUN] = run
+    pending = [month for month in unfinished if before is None or month < before]
     for first in range(0, len(pending), months_per_step):
         step = pending[first : first + months_per_step]
         with warehouse.release() as release:

@@ -103,8 +103,8 @@ def merge_cohort_files(release: Release, files: DataFrame) -> None:
     records = cleaning.clean_cohorts(sound_records(parsed))
     agreed = changes.agreed_cohort_records(records)
     latest = deduplicate(agreed, "cohort_code", changes.COHORT_RANK)
-    stored = release.read("cohorts")
-    winners = changes.outranking(latest, stored, "cohort_code", changes.COHORT_RANK)
+    merged_earlier = release.read("cohorts").where(F.isnotnull("file_name"))
+    winners = changes.outranking(latest, merged_earlier, "cohort_code", changes.COHORT_RANK)
     rejects = changes.rejected_cohort_records(records, agreed)
     # Without a ledger all files are read again, so what was set aside earlier would come twice.
     set_aside = release.append if release.has(ledger) else release.replace

@@ -1,5 +1,5 @@
 SELECT apply_month,
-       dense_rank() OVER (ORDER BY apply_month >= '2024-01')::INT AS loaded_by_run,
+       if(apply_month < '2024-01', 1, 2) AS loaded_by_run,
        count(*) AS row_count, count(DISTINCT user_id) AS learners,
        min(apply_date) AS first_apply, max(apply_date) AS last_apply
 FROM (SELECT *, coalesce(strftime(apply_date, '%Y-%m'), 'unknown') AS apply_month

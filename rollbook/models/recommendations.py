@@ -5,17 +5,21 @@ one of the learner's opportunities. Its share of all learners is the score to fa
 """
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import ratio
 from rollbook.jobs.loads import current_master
-from rollbook.operators.baskets import co_occurrences, item_counts, weighted_baskets
+from rollbook.operators.baskets import (
+    baskets_by_owner,
+    co_occurrences,
+    item_counts,
+    weighted_baskets,
+)
 from rollbook.operators.frames import record
 from rollbook.operators.joins import join_lookup
-from rollbook.session import concurrently, shuffle_partitions
+from rollbook.session import shuffle_partitions
 from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import Warehouse
 
@@ -28,12 +32,11 @@ QUALITY = "recommendation_quality"
 SHRINKAGE = 20
 
 
-def ranked_suggestions(history: DataFrame) -> DataFrame:
+def ranked_suggestions(baskets: DataFrame) -> DataFrame:
     """Per ``source`` opportunity, every ``opportunity_code`` with its ``score`` and ``rank``.
 
     The source null stands for all learners and ranks the whole catalogue by popularity.
     """
-    baskets = weighted_baskets(history, "user_id", "opportunity_code")
 
     def leading_from(side: str, to: str) -> Column:
         score = ratio("shared", F.col(f"owners_{side}") + SHRINKAGE)
@@ -49,26 +52,21 @@ def ranked_suggestions(history: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("item", "opportunity_code")
 
 
-def taken_opportunities(history: DataFrame) -> DataFrame:
-    """Each ``user_id`` with the set ``taken``, which is never larger than the catalogue."""
-    return history.groupBy("user_id").agg(F.collect_set("opportunity_code").alias("taken"))
-
-
 def recommend(users: DataFrame, suggestions: DataFrame, places: int) -> DataFrame:
-    """Each user's best ``places`` opportunities that are not ``taken``.
+    """Each user's best ``places`` opportunities that are not among their ``items``.
 
     Whatever ranks below the first ``places`` plus the number taken for a source is beaten by enough
     others, so reading each source's list that far gives exactly the best of the whole catalogue.
     """
     wanted = (
         users.repartition(shuffle_partitions(users.sparkSession), "user_id")
-        .withColumn("source", F.explode(F.array_append("taken", F.lit(None).cast("string"))))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("taken") + places)))
+        .withColumn("source", F.explode(F.array_append("items", F.lit(None).cast("string"))))
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("items") + places)))
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "opportunity_code")
     return (
         join_lookup(wanted, suggestions, ["source", "rank"], match_nulls=True)
-        .where(~F.array_contains("taken", F.col("opportunity_code")))
+        .where(~F.array_contains("items", F.col("opportunity_code")))
         .groupBy("user_id", "opportunity_code")
         .agg(F.max("score").alias("score"))
         .withColumn("place", F.row_number().over(best_first))
@@ -110,11 +108,8 @@ def opportunity_recommendations(
         .agg((F.min("apply_date") < F.lit(learn_before)).alias("is_history"))
     )
     history, later = pairs.where("is_history"), pairs.where("NOT is_history")
-    users, suggestions = concurrently(
-        spark,
-        partial(materialize, taken_opportunities(history)),
-        lambda: materialize(ranked_suggestions(history)),
-    )
+    users = materialize(baskets_by_owner(history, "user_id", "opportunity_code"))
+    suggestions = materialize(ranked_suggestions(weighted_baskets(users)))
     with Warehouse(spark, warehouse_dir).release() as release:
         lists = release.replace(RECOMMENDATIONS, recommend(users, suggestions, places))
         release.replace(QUALITY, count_hits(later, users, lists, suggestions, places))

@@ -7,13 +7,17 @@ from rollbook.operators.joins import join_lookup
 from rollbook.sources.folders import materialize
 
 
-def weighted_baskets(df: DataFrame, owner: str, item: str) -> DataFrame:
-    """Each different sorted set of ``items`` that an owner chose, with its number of ``owners``.
+def baskets_by_owner(df: DataFrame, owner: str, item: str) -> DataFrame:
+    """Each owner with the sorted set of ``items`` that they chose.
 
     Repeats fall away before the shuffle, so a set is never larger than the catalogue, however many
     rows its owner has.
     """
-    baskets = df.groupBy(owner).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    return df.groupBy(owner).agg(F.sort_array(F.collect_set(item)).alias("items"))
+
+
+def weighted_baskets(baskets: DataFrame) -> DataFrame:
+    """Each different set of ``items`` with its number of ``owners``, stored for repeated use."""
     return materialize(baskets.groupBy("items").agg(F.count("*").alias("owners")))
 
 

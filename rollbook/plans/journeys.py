@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import month_number, read_instant, utc_period
 from rollbook.functions.numbers import ratio, total
-from rollbook.operators.baskets import co_occurrences, weighted_baskets
+from rollbook.operators.baskets import baskets_by_owner, co_occurrences, weighted_baskets
 from rollbook.operators.frames import stack_columns
 from rollbook.operators.joins import join_lookup
 from rollbook.plans.master import applications
@@ -126,12 +126,9 @@ def co_applications(
     accounts: DataFrame, enrollments: DataFrame, opportunities: DataFrame
 ) -> DataFrame:
     """Pairs of opportunities with applicants in common, and how far that exceeds chance."""
-    known = (
-        applications(enrollments)
-        .transform(join_lookup, opportunities, "opportunity_id", "left_semi")
-        .transform(join_lookup, accounts, "user_id", "left_semi")
-    )
-    baskets = weighted_baskets(known, "user_id", "opportunity_id")
+    listed = join_lookup(applications(enrollments), opportunities, "opportunity_id", "left_semi")
+    by_user = baskets_by_owner(listed, "user_id", "opportunity_id")
+    baskets = weighted_baskets(by_user.join(accounts, "user_id", "left_semi"))
     pairs = co_occurrences(baskets).toDF(
         "opportunity_a", "opportunity_b", "shared_users", "users_a", "users_b"
     )
