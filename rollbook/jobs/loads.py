@@ -4,7 +4,7 @@ import logging
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import total
@@ -20,6 +20,7 @@ from rollbook.schemas import (
     MASTER_COLUMNS,
     MASTER_KEY,
     MASTER_SOURCES,
+    column_types,
 )
 from rollbook.session import concurrently
 from rollbook.sources.folders import materialize
@@ -71,10 +72,9 @@ def current_master(
     return master.build_master(cleaned_tables(spark, data_dir))
 
 
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    counts = Observation()
-    dropped = total(F.col("copies") - 1).alias("dropped")
-    return rows.observe(counts, F.count("*").alias("rows"), dropped), counts
+def _rows_and_copies(counted: DataFrame) -> tuple[int, int]:
+    """How many rows a table with ``copies`` has, and how many further copies they stand for."""
+    return tuple(counted.agg(F.count("*"), total(F.col("copies") - 1)).first())
 
 
 def run_etl(raw: Tables, warehouse: Warehouse) -> LoadReport:
@@ -84,19 +84,20 @@ def run_etl(raw: Tables, warehouse: Warehouse) -> LoadReport:
     """
     with warehouse.release() as release:
         staged = stage_tables(release, raw)
-        rows, loaded = _counted(master.master_with_copies(staged))
-        stored = release.replace(MASTER_TABLE, rows.to(MASTER), MASTER_LAYOUT)
-        rejects, rejected = _counted(master.rejected_rows(staged, stored))
-        concurrently(
+        counted = release.replace(MASTER_TABLE, master.master_with_copies(staged), MASTER_LAYOUT)
+        stored = release.narrow(MASTER_TABLE, column_types(MASTER))
+
+        def reject() -> tuple[int, int]:
+            rejects = master.rejected_rows(staged, stored)
+            return _rows_and_copies(release.replace(REJECTED_TABLE, rejects))
+
+        (loaded, loaded_copies), (rejected, rejected_copies), _ = concurrently(
             warehouse.spark,
+            partial(_rows_and_copies, counted),
+            reject,
             partial(enforce_key, stored, MASTER_KEY, MASTER_TABLE),
-            partial(release.replace, REJECTED_TABLE, rejects),
-        )
-        report = LoadReport(
-            loaded_rows=loaded.get["rows"],
-            dropped_copies=loaded.get["dropped"] + rejected.get["dropped"],
-            rejected_rows=rejected.get["rows"],
         )
+        report = LoadReport(loaded, loaded_copies + rejected_copies, rejected)
         forget_merges(release, MASTER_TABLE)
         release.marks[LAST_LOAD] = asdict(report)
     log.info("published the master in %s: %s", warehouse.root, report)

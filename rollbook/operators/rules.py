@@ -131,6 +131,11 @@ def missing(col: str) -> Rule:
     return Rule("missing", col, text.is_missing(F.col(col).cast("string")))
 
 
+def satisfying(name: str, col: str, condition: str) -> Rule:
+    """A SQL condition must be true. Unknown offends."""
+    return Rule(name, col, ~is_true(F.expr(condition)))
+
+
 def breaks_any(rules: Sequence[Rule]) -> Column:
     """Whether a row offends one of the rules."""
     return any_of(rule.broken for rule in rules)

@@ -92,8 +92,9 @@ def suggest_rules(
 ) -> DataFrame:
     """Rules that at least ``min_support`` of a column's rows keep, with their exact violations.
 
-    ``condition`` is a Spark SQL predicate that sound rows satisfy. It is null for the rule
-    ``unique``, whose violations are the rows that repeat an earlier value.
+    ``condition`` is SQL that sound rows satisfy, ready for ``rules.satisfying``. It is null for the
+    rule ``unique``. That one is suggested only if repeats are ``rare``, since times and amounts
+    seldom repeat either without being keys.
     """
     census = materialize(value_census(tables))
     filled = ~is_missing(F.col("column_value"))
@@ -135,9 +136,10 @@ def suggest_rules(
         _listing_rules(texts, rare, max_listed),
         _range_rules(union_all(ranges), rare),
     ]
+    needed_support = F.when(F.col("rule") == "unique", 1 - rare).otherwise(min_support)
     return (
         union_all(candidates, fill_missing=True)
         .select(*COLUMN, "rule", "condition", "rows_checked", "violations")
         .withColumn("support", 1 - ratio("violations", "rows_checked"))
-        .where(F.col("support") >= min_support)
+        .where(F.col("support") >= needed_support)
     )

@@ -45,6 +45,11 @@ def _columns(schema: StructType) -> dict[str, DataType]:
     return {field.name: field.dataType for field in schema}
 
 
+def column_types(schema: StructType) -> dict[str, str]:
+    """Each column's name and SQL type, the form in which stored tables are declared."""
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 ACCOUNTS = _schema(
     user_id=TEXT,
     email=TEXT,

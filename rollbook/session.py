@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -21,6 +21,8 @@ SKEW_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A task spreads its master rows over several files, which would be small at the usual 64 MB.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site per column expression makes wide plans ten times slower to build.
@@ -39,11 +41,16 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session with the library's defaults, which ``settings`` may override."""
+    """Start or join a session. ``settings`` and ``spark-submit`` both override the defaults."""
+    defaults = {
+        key: value
+        for key, value in DEFAULT_SETTINGS.items()
+        if SparkContext.getSystemProperty(key) is None
+    }
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def allow_skew_splitting(spark: SparkSession) -> None:

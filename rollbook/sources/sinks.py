@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from rollbook.operators.checks import enforce_key
 from rollbook.operators.cleaning import delete_where
 from rollbook.operators.columns import require_columns
+from rollbook.schemas import column_types
 from rollbook.sources.layout import Layout
 from rollbook.sources.warehouse import Warehouse
 
@@ -20,7 +21,7 @@ def create_table(
 ) -> DataFrame:
     """Declare a typed, empty table, unless it exists."""
     with warehouse.release() as release:
-        release.create(target, {col.name: col.dataType.simpleString() for col in schema}, layout)
+        release.create(target, column_types(schema), layout)
     return release.read(target)
 
 

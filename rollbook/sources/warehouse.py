@@ -123,6 +123,14 @@ class Release(Snapshot):
         added = {column: kind for column, kind in columns.items() if column not in table.columns}
         self.tables[name] = replace(table, columns={**table.columns, **added})
 
+    def narrow(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+        """Keep only these columns, which must have these types, without rewriting any row."""
+        table = self._table(name)
+        if not columns.items() <= table.columns.items():
+            raise SchemaChangeError(f"{name} has the columns {table.columns}, not all of {columns}")
+        self.tables[name] = replace(table, columns=dict(columns))
+        return self.read(name)
+
     def replace(self, name: str, df: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Make ``df`` the table's columns and rows."""
         return self._add(name, StoredTable(dict(df.dtypes), layout), df)

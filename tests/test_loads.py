@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rollbook.jobs import audits, backfill, loads, reports, staging
 from rollbook.operators.checks import KeyViolationError
-from rollbook.schemas import MASTER_COLUMNS
+from rollbook.schemas import MASTER_COLUMNS, STAGING_KEYS
 from rollbook.sources.raw import read_tables
+from tests.odd_tables import odd_tables
 from tests.support import assert_rows, query, rows, stop_at, table, utc, write_inputs
 
 USER = "00000000-0000-4000-8000-000000000001"
@@ -50,7 +51,23 @@ def test_load_replaces_the_master_and_accounts_for_every_joined_row(spark, loade
     assert report.loaded_rows + report.dropped_copies + report.rejected_rows == extracted
 
 
-@pytest.mark.parametrize("name", ["accounts", "opportunities"])
+def test_neither_order_nor_copies_of_input_rows_change_the_master(spark, odd_dir, tmp_path):
+    shuffled = {
+        name: records[::-1] * (1 if name in STAGING_KEYS else 3)
+        for name, records in odd_tables(seed=1).items()
+    }
+    again = loads.current_master(spark, write_inputs(tmp_path, **shuffled))
+    assert_rows(again, loads.current_master(spark, odd_dir))
+
+
+def test_copies_in_three_tables_are_counted_without_being_multiplied(spark, warehouse, tmp_path):
+    tables = sound_tables("B000001")
+    tables.update({name: tables[name] * 10_000 for name in ("enrollments", "learners", "cohorts")})
+    report = loads.run_etl(read_tables(spark, write_inputs(tmp_path, **tables)), warehouse)
+    assert report == loads.LoadReport(loaded_rows=1, dropped_copies=10**12 - 1, rejected_rows=0)
+
+
+@pytest.mark.parametrize("name", STAGING_KEYS)
 def test_broken_staging_key_publishes_nothing(spark, loaded, tmp_path, name):
     tables = sound_tables("B000002")
     data_dir = write_inputs(tmp_path / "next", **{**tables, name: tables[name] * 2})

@@ -1,10 +1,9 @@
 """Suggested rules find planted defects, and their conditions count what they claim."""
 
-from pyspark.sql import functions as F
-
+from rollbook.operators import rules
 from rollbook.plans.rule_suggestions import suggest_rules
 from rollbook.sources.raw import read_tables
-from tests.support import table
+from tests.support import assert_rows, table
 
 
 def test_planted_defects_are_the_violations(spark):
@@ -31,5 +30,6 @@ def test_conditions_count_the_stated_violations(spark, odd_dir):
     assert {row.table_name for row in suggested} == set(tables)
     for name, df in tables.items():
         own = [row for row in suggested if row.table_name == name]
-        counted = df.agg(*(F.expr(f"count_if(({row.condition}) IS NOT TRUE)") for row in own))
-        assert list(counted.first()) == [row.violations for row in own]
+        checks = [rules.satisfying(row.rule, row.column_name, row.condition) for row in own]
+        counted = rules.count_violations(df, checks).drop("rows_checked")
+        assert_rows(counted, [(row.rule, row.column_name, row.violations) for row in own])
