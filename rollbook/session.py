@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -18,13 +18,17 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# Defaults that give way to whatever the cluster or ``spark-submit`` has chosen.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # A task spreads its master rows over several files, which would be small at the usual 64 MB.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# Settings that only take effect when a session starts.
+START_SETTINGS = {
     # Recording a Python call site per column expression makes wide plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load has more generated classes than the default cache holds, and with a class loader
@@ -36,28 +40,29 @@ DEFAULT_SETTINGS = {
 }
 
 
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def build_session(
     app_name: str = "rollbook",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session. ``settings`` and ``spark-submit`` both override the defaults."""
-    defaults = {
-        key: value
-        for key, value in DEFAULT_SETTINGS.items()
-        if SparkContext.getSystemProperty(key) is None
-    }
+    """Start or join a session with the library's defaults, which ``settings`` may override."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_if_unset(spark, DEFAULT_SETTINGS)
+    return spark
 
 
 def allow_skew_splitting(spark: SparkSession) -> None:
     """Apply those of the ``SKEW_SETTINGS`` on which the session has no choice of its own."""
-    for key, value in SKEW_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_if_unset(spark, SKEW_SETTINGS)
 
 
 def is_local(spark: SparkSession) -> bool:
