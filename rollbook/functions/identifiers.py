@@ -33,4 +33,6 @@ def canonical_uuid(text: Column) -> Column:
     """Any 32 hexadecimal digits, braced or hyphenated or not, as lower-case 8-4-4-4-12, or null."""
     digits = without_token(F.regexp_replace(text, r"\A\{(.*)\}\z", "$1"), "-")
     hyphenated = F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
-    return F.when(matches(digits, "[0-9a-fA-F]{32}"), F.lower(hyphenated))
+    # Nearly all ids are well formed, and those need no taking apart.
+    spelt = F.when(is_well_formed_uuid(text), text)
+    return F.lower(spelt.when(matches(digits, "[0-9a-fA-F]{32}"), hyphenated))

@@ -169,15 +169,16 @@ def master_build_with_uuid(
         checked = master.uuid_outcomes(release.read(MASTER_TABLE))
         loads = F.col("outcome") == "loaded"
         retyped = checked.where(loads).withColumn("user_id", F.col("user_uuid"))
-        stored, _ = concurrently(
+        stored, aside = concurrently(
             spark,
             partial(release.replace, "master_uuid", retyped.select(*MASTER_COLUMNS), MASTER_LAYOUT),
             partial(release.replace, "master_uuid_set_aside", checked.where(~loads)),
         )
+        written = stored.unionByName(aside.select(*MASTER_COLUMNS))
         _, counts = concurrently(
             spark,
             partial(enforce_key, stored, MASTER_KEY, "master_uuid"),
-            reconcile_counts(retyped, stored).first,
+            reconcile_counts(release.read(MASTER_TABLE), written).first,
         )
         if counts.difference:
             raise IncompleteLoadError(f"master_uuid is incomplete: {counts.asDict()}")
