@@ -1,7 +1,7 @@
-"""CSV files with a header and one record per line, in and out.
+"""CSV files with a header, in and out.
 
-Records are read as whole lines first. Spark's CSV reader would quietly accept an unclosed quote,
-and a malformed record has to reach the quarantine exactly as it was delivered.
+Delivered records are read as whole lines first. Spark's CSV reader would quietly accept an unclosed
+quote, and a malformed record has to reach the quarantine exactly as it came.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,8 @@ from rollbook.functions.logic import any_of, is_true
 from rollbook.functions.text import matches
 from rollbook.sources.landing import delivered_name
 
-_QUOTING = {"quote": '"', "escape": '"', "lineSep": "\n"}
+_QUOTING = {"quote": '"', "escape": '"'}
+_LINES = {"lineSep": "\n"}
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?"
@@ -70,8 +71,9 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     texts = StructType([StructField(name, StringType()) for name in schema.names])
     shaped = matches(F.col("record"), f"{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}")
+    parsed = F.from_csv("record", texts.toDDL(), {**_QUOTING, **_LINES})
     # Filters are not pushed through a generator, so each record is split once and not per filter.
-    split = F.explode(F.array(F.when(shaped, F.from_csv("record", texts.toDDL(), _QUOTING))))
+    split = F.explode(F.array(F.when(shaped, parsed)))
     fields = {col.name: F.nullif(F.col("_fields")[col.name], F.lit("")) for col in schema}
     values = {col.name: _typed(fields[col.name], col.dataType) for col in schema}
     unfit = any_of(
@@ -102,15 +104,22 @@ def csv_ingest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return parse_records(read_lines(spark, path), schema)
 
 
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+    """Read CSV that a program wrote, by position, and fail on a record that does not fit.
+
+    Null, empty text and ``NULL`` stay apart: only an empty field without quotes is null.
+    """
+    # By default a quoted empty text reads as null too; naming another null marker prevents that.
+    reader = spark.read.schema(schema).options(header=True, nullValue="\0", mode="FAILFAST")
+    return reader.options(**_QUOTING, **options).csv(path)
+
+
 def csv_export(df: DataFrame, path: str, multi_line: bool = False) -> DataFrame:
     """Write a new folder of UTF-8 CSV with a header, ISO dates and minimal quoting; read it back.
 
     Set ``multi_line`` if values may hold line breaks; such files cannot be split when read.
     """
-    options = {"header": True, **_QUOTING}
-    df.write.options(**options).csv(
+    df.write.options(header=True, **_QUOTING, **_LINES).csv(
         path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    # By default a quoted empty text reads as null; naming another null marker keeps the two apart.
-    reader = df.sparkSession.read.schema(df.schema).options(**options)
-    return reader.csv(path, multiLine=multi_line, nullValue="\0")
+    return read_csv_table(df.sparkSession, path, df.schema, multiLine=multi_line, **_LINES)

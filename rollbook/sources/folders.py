@@ -38,7 +38,7 @@ class Folder:
     """A folder of small control files and sub-folders, reached through Hadoop's file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._path_type(self.path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,15 +1,20 @@
-"""The input tables: one Parquet file or folder called ``<name>.parquet`` each, never changed."""
+"""The input tables: a file or folder ``<name>.parquet`` or ``<name>.csv`` each, never changed."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import schemas
+from rollbook.sources.csv_files import read_csv_table
+from rollbook.sources.folders import Folder
 
 
 def table_scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema, folder = schemas.INPUTS[name], Folder(spark, data_dir)
+    if not folder.has(f"{name}.parquet") and folder.has(f"{name}.csv"):
+        return read_csv_table(spark, f"{data_dir}/{name}.csv", schema, multiLine=True)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(

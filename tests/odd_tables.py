@@ -178,7 +178,7 @@ class _Builder:
 
     def files(self, line) -> list:
         def text():
-            lines = ["﻿any,header", *(line() for _ in range(self.random.randrange(14)))]
+            lines = ["\ufeffany,header", *(line() for _ in range(self.random.randrange(14)))]
             return self.pick(["\r\n"], ["\n"], 0.5).join(lines) + self.pick(["\r\n"], [""], 0.5)
 
         texts = [text() for _ in FILE_NAMES[3:]]

@@ -5,14 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.jobs import exports
+from rollbook.jobs import exports, staging
 from rollbook.sources import csv_files
 from rollbook.sources.folders import Folder
 from tests.odd_tables import FILE_NAMES
 from tests.support import assert_rows, rows, table, utc, write_inputs
 
 AD_REPORT = [
-    "﻿Account,Name,Status,Level,Reach,Clicks, ,Type,Results,Cost,Spend,CPC,Starts",
+    "\ufeffAccount,Name,Status,Level,Reach,Clicks, ,Type,Results,Cost,Spend,CPC,Starts",
     'East,"Fair, ""live"" – day 1",done,campaign,900,30,20,Leads,6,2.5,15,0.5,2025-03-01',
     "East,,done,campaign,50,,,Reach,4000,0.25,1,,02/03/2025",
     "West, padded ,done,campaign,n/a,1,1,Leads,1,1,1,1,2025-03-01",
@@ -77,6 +77,13 @@ def test_export_changes_no_value(spark, tmp_path):
     assert_rows(csv_files.csv_export(df, str(tmp_path / "out"), multi_line=True), df)
 
 
+def test_jobs_also_run_on_tables_exported_as_csv(spark, tmp_path):
+    lines = ["\ufeffId,Country,Degree,School,Major", 'Learner#u,NULL,"","two\nLINES",', ",,,,"]
+    data_dir = deliver(tmp_path / "export", "learners.csv", lines)
+    expected = [("Learner#u", "u", None, "", "Two\nLines", None), (None,) * 6]
+    assert_rows(staging.clean_learners(spark, data_dir), expected)
+
+
 def test_no_cohort_file_is_loaded_twice(warehouse, tmp_path):
     inbox = deliver(tmp_path / "inbox", "1.csv", ["header", "Cohort#,B1,0,TBD,5", "broken"])
     exports.ingest_cohort_files(inbox, warehouse)
