@@ -33,6 +33,10 @@ log = logging.getLogger(__name__)
 
 MASTER_TABLE = "master"
 REJECTED_TABLE = "master_rejected"
+REFUSED_TABLE = "master_refused"
+UUID_TABLE = "master_uuid"
+SET_ASIDE_TABLE = "master_uuid_set_aside"
+ATTEMPTS_TABLE = "load_attempts"
 
 LOOKUP_COLUMNS = (*MASTER_KEY, "email", "gender", "category", "degree")
 MASTER_LAYOUT = Layout(
@@ -132,35 +136,36 @@ def etl_master_refresh(
     return warehouse.read(MASTER_TABLE)
 
 
-def etl_all_or_nothing_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Replace the master only if no row would be left out and no value lost; list every gate.
-
-    Each attempt is added to the table ``load_attempts``.
-    """
-    raw = read_tables(spark, data_dir)
-    warehouse, gates = concurrently(
-        spark,
-        partial(loaded_warehouse, spark, data_dir, warehouse_dir),
-        load_audit.load_gates(raw).collect,
-    )
+def run_strict_etl(raw: Tables, warehouse: Warehouse) -> DataFrame:
+    """Run the load only if it passes every gate. The gates are returned and kept in a history."""
+    gates = load_audit.load_gates(raw).collect()
     failed = [gate.gate for gate in gates if not gate.passed]
     if failed:
         log.warning("kept the published master; failed gates: %s", ", ".join(failed))
     else:
         run_etl(raw, warehouse)
-    outcome = {"published": not failed, "master_rows": warehouse.read(MASTER_TABLE).count()}
-    report = constant_table(
-        spark,
-        [{**gate.asDict(), **outcome} for gate in gates],
-        "gate string, violations bigint, passed boolean, published boolean, master_rows bigint",
-    )
     with warehouse.release() as release:
-        release.append("load_attempts", labelled(report, attempted_at=F.current_timestamp()))
+        master_rows = release.read(MASTER_TABLE).count() if release.has(MASTER_TABLE) else 0
+        report = constant_table(
+            warehouse.spark,
+            [dict(gate.asDict(), published=not failed, master_rows=master_rows) for gate in gates],
+            "gate string, violations bigint, passed boolean, published boolean, master_rows bigint",
+        )
+        release.append(ATTEMPTS_TABLE, labelled(report, attempted_at=F.current_timestamp()))
     return report
 
 
+def etl_all_or_nothing_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Replace the master only if no row would be left out and no value lost; list every gate.
+
+    A warehouse without a master first gets the ordinary one, so that readers always have a table.
+    """
+    warehouse = loaded_warehouse(spark, data_dir, warehouse_dir)
+    return run_strict_etl(read_tables(spark, data_dir), warehouse)
+
+
 def master_build_with_uuid(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -171,17 +176,17 @@ def master_build_with_uuid(
         retyped = checked.where(loads).withColumn("user_id", F.col("user_uuid"))
         stored, aside = concurrently(
             spark,
-            partial(release.replace, "master_uuid", retyped.select(*MASTER_COLUMNS), MASTER_LAYOUT),
-            partial(release.replace, "master_uuid_set_aside", checked.where(~loads)),
+            partial(release.replace, UUID_TABLE, retyped.select(*MASTER_COLUMNS), MASTER_LAYOUT),
+            partial(release.replace, SET_ASIDE_TABLE, checked.where(~loads)),
         )
         written = stored.unionByName(aside.select(*MASTER_COLUMNS))
         _, counts = concurrently(
             spark,
-            partial(enforce_key, stored, MASTER_KEY, "master_uuid"),
+            partial(enforce_key, stored, MASTER_KEY, UUID_TABLE),
             reconcile_counts(release.read(MASTER_TABLE), written).first,
         )
         if counts.difference:
-            raise IncompleteLoadError(f"master_uuid is incomplete: {counts.asDict()}")
+            raise IncompleteLoadError(f"{UUID_TABLE} is incomplete: {counts.asDict()}")
     return checked.select(*MASTER_KEY, "user_uuid", "well_formed", "outcome")
 
 
@@ -246,7 +251,7 @@ def append_enrollments(warehouse: Warehouse, enrollments: DataFrame, parents: Ta
         concurrently(
             warehouse.spark,
             partial(enforce_key, release.read(MASTER_TABLE), MASTER_KEY, MASTER_TABLE),
-            partial(release.replace, "master_refused", rows.where(~goes_in)),
+            partial(release.replace, REFUSED_TABLE, rows.where(~goes_in)),
         )
     return outcomes
 

@@ -6,7 +6,7 @@ task one record.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import total
@@ -45,6 +45,14 @@ def surplus_count(df: DataFrame, cols: Names) -> DataFrame:
     return groups.agg(total(F.col("copies") - 1).alias("surplus_rows"))
 
 
+def _sorted_groups(df: DataFrame, keys: Names) -> GroupedData:
+    """Groups for a minimum or maximum of structs, which Spark finds by sorting on the keys.
+
+    The sort is fast only while the first eight bytes differ, and tagged ids all start alike.
+    """
+    return df.groupBy(F.hash(*as_list(keys)).alias("_hash"), *as_list(keys))
+
+
 def deduplicate(
     df: DataFrame,
     cols: Names,
@@ -61,7 +69,7 @@ def deduplicate(
         for place, term in enumerate(order)
     )
     rest = other_columns(df, cols)
-    groups = df.groupBy(*as_list(cols)).agg(
+    groups = _sorted_groups(df, cols).agg(
         F.max(F.struct(*rank, *rest)).alias("_winner"), F.count("*").alias("_rows")
     )
     kept = [F.col("_winner")[col].alias(col) if col in rest else col for col in df.columns]
@@ -71,7 +79,7 @@ def deduplicate(
 def settle(df: DataFrame, keys: Names, count_as: str = "copies") -> DataFrame:
     """One row per key whose rows all agree, with their number. Disputed keys are left out."""
     values = F.struct(*other_columns(df, keys))
-    groups = df.groupBy(*as_list(keys)).agg(
+    groups = _sorted_groups(df, keys).agg(
         F.min(values).alias("_least"),
         F.max(values).alias("_greatest"),
         F.count("*").alias(count_as),
