@@ -7,7 +7,6 @@ from rollbook.functions.identifiers import without_token
 from rollbook.functions.logic import all_of
 from rollbook.functions.numbers import total
 from rollbook.operators.frames import Names, as_list, other_columns, union_all
-from rollbook.session import allow_skew_splitting
 
 
 def join_lookup(
@@ -29,7 +28,6 @@ def join_lookup(
     come straight from the join's own shuffle. A ``dim`` that was just grouped by the key would
     skip that shuffle, so its key goes through an identity function that hides the grouping.
     """
-    allow_skew_splitting(fact.sparkSession)
     probes = {key: f"_lookup_{key}" for key in as_list(on)}
     dim = dim.select(
         *(F.greatest(key, key).alias(probe) for key, probe in probes.items()),

@@ -20,6 +20,7 @@ SKEW_SETTINGS = {
 
 # Defaults that give way to whatever the cluster or ``spark-submit`` has chosen.
 DEFAULT_SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # A task spreads its master rows over several files, which would be small at the usual 64 MB.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
@@ -40,10 +41,15 @@ START_SETTINGS = {
 }
 
 
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings on which the session has made no choice of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Give a session the ``DEFAULT_SETTINGS`` that it lacks. No operator does this by itself."""
+    for key, value in unset_among(spark, DEFAULT_SETTINGS).items():
+        spark.conf.set(key, value)
 
 
 def build_session(
@@ -56,15 +62,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_if_unset(spark, DEFAULT_SETTINGS)
+    apply_defaults(spark)
     return spark
 
 
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Apply those of the ``SKEW_SETTINGS`` on which the session has no choice of its own."""
-    _set_if_unset(spark, SKEW_SETTINGS)
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -3,6 +3,7 @@
 import pytest
 
 from rollbook import session
+from rollbook.operators.joins import join_lookup
 
 
 def test_requested_memory_reaches_the_jvm(spark):
@@ -13,12 +14,19 @@ def test_defaults_give_way_to_the_callers_choice(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
     factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
     with session.temporary_settings(spark, {factor: "9"}):
-        session.allow_skew_splitting(spark)
+        session.apply_defaults(spark)
         assert spark.conf.get(factor) == "9"
-    session.allow_skew_splitting(spark)
+    session.apply_defaults(spark)
     assert spark.conf.get(factor) == session.SKEW_SETTINGS[factor]
 
 
+def test_building_a_lookup_changes_no_setting(spark):
+    fresh = spark.newSession()
+    before = fresh.conf.getAll
+    join_lookup(fresh.range(3), fresh.range(2), "id")
+    assert fresh.conf.getAll == before
+
+
 def test_a_failed_action_is_raised_after_the_others_have_finished(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
