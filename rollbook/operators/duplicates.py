@@ -6,14 +6,13 @@ task one record.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import total
 from rollbook.operators.frames import Names, as_list, other_columns
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.ranking import with_total_before
 from rollbook.session import shuffle_partitions
-from rollbook.sources.folders import materialize
 
 # How many copies of one row a single record may be expanded into.
 COPIES_PER_CHUNK = 50_000
@@ -109,7 +108,7 @@ def _numbered(
     counted = count_copies(df)
     rest = other_columns(df, keys)
     if rest:
-        counted = _with_rows_before(counted, keys, [*order, *rest])
+        counted = with_total_before(counted, keys, [*order, *rest], "copies", "_before")
     else:
         counted = counted.withColumn("_before", F.lit(0).cast("bigint"))
     ranges = counted.withColumns(
@@ -128,29 +127,3 @@ def _numbered(
     )
     numbers = F.explode(F.sequence("_from", "_to")).alias("row_num")
     return ranges.where(fits).unionByName(chunks).select(*df.columns, numbers, "copies")
-
-
-def _with_rows_before(counted: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
-    """Add ``_before``: the copies that precede each row in its group.
-
-    A range partitioning cuts large groups into slices, and only the slice totals of a group meet
-    in one task. The slices are stored because their bounds are sampled and would differ on a rerun.
-    """
-    sliced = materialize(
-        counted.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-
-    def sum_before(partition: list[str], ordering: list[Column | str]) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("copies").over(frame) - F.col("copies")
-
-    slice_key = [*keys, "_slice"]
-    offsets = (
-        sliced.groupBy(*slice_key)
-        .agg(F.sum("copies").alias("copies"))
-        .select(*slice_key, sum_before(keys, ["_slice"]).alias("_offset"))
-        .where(F.col("_offset") > 0)
-    )
-    shifted = join_lookup(sliced, offsets, slice_key, "left", match_nulls=True)
-    return shifted.withColumn("_before", F.zeroifnull("_offset") + sum_before(slice_key, order))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import time_slot
 from rollbook.operators.frames import Names, as_list
 from rollbook.operators.joins import join_lookup
+from rollbook.sources.folders import materialize
 
 SKETCH_ACCURACY = 10_000
 
@@ -78,6 +79,41 @@ def nth_earliest(
     return within_hour.where(holds_place).select(key, time)
 
 
+def in_slices(df: DataFrame, keys: Names, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_slice``, which cuts each group in ``order`` into parts no larger than a partition.
+
+    The slices are stored because their bounds are sampled and would differ on a rerun.
+    """
+    ranged = df.repartitionByRange(*as_list(keys), *order)
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+
+def with_total_before(
+    df: DataFrame, keys: Names, order: Sequence[Column | str], amount: str, out: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over the rows that precede each row in its group.
+
+    Only one total per slice of a group meets in one task. With no keys, the table is one group.
+    """
+    keys = as_list(keys)
+    sliced, slice_key = in_slices(df, keys, order), [*keys, "_slice"]
+
+    def sum_before(partition: list[str], ordering: Sequence[Column | str]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*ordering)
+        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(amount).over(frame) - F.col(amount)
+
+    offsets = (
+        sliced.groupBy(*slice_key)
+        .agg(F.sum(amount).alias(amount))
+        .select(*slice_key, sum_before(keys, ["_slice"]).alias("_offset"))
+        .where(F.col("_offset") != 0)
+    )
+    shifted = join_lookup(sliced, offsets, slice_key, "left", match_nulls=True)
+    summed = shifted.withColumn(out, F.zeroifnull("_offset") + sum_before(slice_key, order))
+    return summed.drop("_slice", "_offset")
+
+
 def sample_per_group(
     df: DataFrame, group: Names, row_key: Sequence[str], size: int, seed: int = 0
 ) -> DataFrame:
