@@ -1,7 +1,7 @@
 """Operators over each key's history.
 
 A plain window sends all rows of a key through one task. These operators first reduce the rows per
-key and slot of time, so what meets in a task is bounded by the calendar and not by the data.
+key and stretch of time, so that only a few rows per stretch meet in one task.
 """
 
 from collections.abc import Sequence
@@ -11,49 +11,77 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import shifted, time_slot
+from rollbook.functions.logic import is_true
 from rollbook.operators.frames import Names, as_list, record
+from rollbook.operators.joins import join_lookup
+from rollbook.operators.ranking import in_slices
+
+# In epoch microseconds, later than any instant.
+_END_OF_TIME = (1 << 62) - 1
 
 
 def runs(
-    df: DataFrame,
-    keys: Names,
-    time: str,
-    values: Sequence[str],
-    tiebreak: Sequence[str] = (),
-    slot: timedelta = timedelta(hours=1),
+    df: DataFrame, keys: Names, time: str, values: Sequence[str], tiebreak: Sequence[str] = ()
 ) -> DataFrame:
     """One row per stretch of consecutive rows with equal ``values``, at the stretch's first time.
 
     The struct ``next`` holds the time and values of the key's following stretch, or null.
+    Histories are cut into slices by their rows and not by the clock, so a burst is split too.
     """
     keys, order = as_list(keys), [time, *tiebreak]
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(*order)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     in_key = Window.partitionBy(*keys).orderBy(*order)
     opening = F.struct(time, *values)
 
     def repeats(window: WindowSpec) -> Column:
         return F.struct(*values).eqNullSafe(F.lag(F.struct(*values)).over(window))
 
-    within_slots = (
-        df.select(*keys, *order, *values, time_slot(time, slot).alias("_slot"))
-        .withColumn("_repeats", repeats(in_slot))
+    within_slices = (
+        in_slices(df.select(*keys, *order, *values), keys, order)
+        .withColumn("_repeats", repeats(in_slice))
         .where(~F.col("_repeats"))
-        .withColumn("next", F.lead(opening).over(in_slot))
-        .withColumn("_place", F.row_number().over(in_slot))
+        .withColumn("next", F.lead(opening).over(in_slice))
+        .withColumn("_place", F.row_number().over(in_slice))
     )
-    # Only three stretches of a slot depend on its neighbours: the first may continue an earlier
+    # Only three stretches of a slice depend on its neighbours: the first may continue an earlier
     # one, the second then follows that earlier one, and the last has yet to find its successor.
     settled = (F.col("_place") > 2) & F.isnotnull("next")
-    across_slots = (
-        within_slots.where(~settled)
+    across_slices = (
+        within_slices.where(~settled)
         .withColumn("_repeats", (F.col("_place") == 1) & repeats(in_key))
         .where(~F.col("_repeats"))
         .withColumn("next", F.coalesce("next", F.lead(opening).over(in_key)))
     )
-    stretches = within_slots.where(settled).unionByName(across_slots)
+    stretches = within_slices.where(settled).unionByName(across_slices)
     return stretches.select(*keys, time, *values, "next")
 
 
+def _cell(microseconds: Column) -> Column:
+    return F.call_function("shiftright", microseconds, F.col("grid"))
+
+
+def filed_periods(periods: DataFrame) -> DataFrame:
+    """Periods from ``valid_from`` up to ``valid_to``, ready for :func:`join_as_of`.
+
+    A join on a key alone pairs each of its events with each of its periods, so time has to be part
+    of the key. Every period is filed in the one or two cells that it touches of a ``grid`` whose
+    cells, 2 ** grid microseconds, are the next power of 16 above its length. However many periods
+    a key has, a cell thus holds at most 17 that do not overlap. A null end is no end.
+    """
+    first = F.unix_micros("valid_from")
+    last = F.coalesce(F.unix_micros("valid_to") - 1, F.lit(_END_OF_TIME))
+    sized = periods.withColumn("grid", F.least(4 * F.length(F.hex(last - first)), F.lit(62)))
+    return sized.withColumn("cell", F.explode(F.sequence(_cell(first), _cell(last))))
+
+
+def join_as_of(probes: DataFrame, filed: DataFrame, keys: Names, time: str) -> DataFrame:
+    """Events with the periods that hold their ``time``, given a probe per ``grid`` of their key."""
+    holds = (F.col(time) >= F.col("valid_from")) & ~is_true(F.col(time) >= F.col("valid_to"))
+    located = probes.withColumn("cell", _cell(F.unix_micros(time)))
+    joined = join_lookup(located, filed, [*as_list(keys), "grid", "cell"], only_if=holds)
+    return joined.drop("grid", "cell")
+
+
 def coverage(spans: DataFrame, keys: Names, start: str, end: str) -> DataFrame:
     """Per key, each day on which the number of spans covering it changes. Spans include both ends.
 

@@ -7,14 +7,15 @@ from random import Random
 import pytest
 
 from rollbook.operators import timelines
+from rollbook.session import SHUFFLE_PARTITIONS, temporary_settings
 from tests.support import assert_rows, rows, table, utc
 
 START = utc("1969-12-31T20:00:00")
 
 
-@pytest.mark.parametrize("minutes", [1, 7, 60, 10**6])
-def test_runs_do_not_depend_on_the_slot_width(spark, minutes):
-    random = Random(minutes)
+@pytest.mark.parametrize("slices", [1, 3, 17, 60])
+def test_runs_do_not_depend_on_how_histories_are_sliced(spark, slices):
+    random = Random(slices)
     history = sorted(
         (random.choice("kkkl"), START + timedelta(minutes=random.randrange(400)), number, value)
         for number, value in enumerate(random.choices(["a", "a", "a", "b", None], k=500))
@@ -25,7 +26,12 @@ def test_runs_do_not_depend_on_the_slot_width(spark, minutes):
         for (key, at, _, value), after in zip(openings, [*openings[1:], [None]])
     ]
     df = table(spark, "key string, at timestamp, number int, value string", history[::-1])
-    found = timelines.runs(df, "key", "at", ["value"], ["number"], timedelta(minutes=minutes))
+    sliced = {
+        SHUFFLE_PARTITIONS: str(slices),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, sliced):
+        found = timelines.runs(df, "key", "at", ["value"], ["number"])
     assert_rows(found.selectExpr("key", "at", "value", "next.at a", "next.value v"), expected)
 
 
