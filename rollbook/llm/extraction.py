@@ -95,8 +95,9 @@ def main_text(html: str, weights: TokenCounts) -> str:
     """The whole blocks that the best region of one page touches."""
     tokens = tokenize(html)
     best = best_region(_score(token, weights) for token in tokens)
-    touched = (text for start, end, text in blocks(tokens) if start < best.stop and end > best.start)
-    return "\n".join(touched)
+    return "\n".join(
+        text for start, end, text in blocks(tokens) if start < best.stop and end > best.start
+    )
 
 
 def best_region(scores: Iterable[float]) -> range:

@@ -17,7 +17,9 @@ _CLOSED_BY_SIBLING = {"dd", "dt", "li", "option", "td", "th", "tr"}
 
 # What marks an element as part of the site and not of an article: its name, or a word of its class,
 # id or role.
-_FURNITURE_NAMES = set("aside button dialog footer form header menu nav select svg template".split())
+_FURNITURE_NAMES = set(
+    "aside button dialog footer form header menu nav select svg template".split()
+)
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
@@ -76,7 +78,7 @@ class Token(NamedTuple):
 def tokenize(html: str) -> list[Token]:
     """The page without scripts, styles and comments, and each piece of furniture as one tag."""
     elements = [Element("")]
-    tokens = list(_parse(html.removeprefix("﻿"), elements))
+    tokens = list(_parse(html.removeprefix("\ufeff"), elements))
     _settle(elements)
     return [
         token
@@ -125,7 +127,7 @@ def _parse(html: str, elements: list[Element]) -> Iterator[Token]:
 
 
 def _text(raw: str, element: Element) -> Token:
-    text = unescape(_ENDLESS_REFERENCE.sub("�", raw)) if "&" in raw else raw
+    text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
     words = len(text.split())
     element.words += words
     return Token(element, text=text, words=words)
@@ -135,7 +137,8 @@ def _element(name: str, attribute_text: str, parent: Element) -> Element:
     attributes = {key.lower(): value for key, value in _ATTRIBUTE.findall(attribute_text)}
     naming = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
     names = [word.lower() for word in _NAME_WORD.findall(naming)]
-    is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in attributes or "display:none" in style
     is_named_furniture = name not in INLINE and not _FURNITURE_WORDS.isdisjoint(names)
     return Element(
         name,

@@ -67,7 +67,7 @@ class Texts:
         return np.where(self.words.counts[:, None] > 0, votes, ABSTAIN)
 
     def features(self, dimensions: int) -> SparseRows:
-        """Unit vectors of the roots of hashed counts: of words, their shapes and pairs of shapes."""
+        """Unit vectors of the roots of hashed counts of words, their shapes and pairs of shapes."""
         traits = [
             *(self.is_alphabetic, self.is_upper, self.is_title, self.ends_sentence),
             *(np.minimum(self.symbols, 3), np.digitize(self.letters, [1, 4, 12])),

@@ -99,8 +99,8 @@ def _passes(edits: DataFrame, edits_per_pass: int) -> list[DataFrame]:
     [most] = usable.groupBy("doc_id").count().agg(F.zeroifnull(F.max("count"))).first()
     if most <= edits_per_pass:
         return [usable]
-    numbered = with_total_before(usable.withColumn("one", F.lit(1)), "doc_id", _EDIT, "one", "place")
-    numbered = stored(numbered)
+    ones = usable.withColumn("one", F.lit(1))
+    numbered = stored(with_total_before(ones, "doc_id", _EDIT, "one", "place"))
     return [
         numbered.where(F.col("place").between(first, first + edits_per_pass - 1))
         for first in range(0, most, edits_per_pass)

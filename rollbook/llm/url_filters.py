@@ -1,11 +1,9 @@
 """Judging each capture of a URL by the lists as they stood when it was fetched.
 
-The dated entries of a list become validity intervals, and captures are joined to the intervals
-that hold their fetch time. A join on the host alone would pair every capture of a busy host with
-every version of its rules. So time is part of the key: an interval is filed in the one or two
-cells that it touches of a grid as coarse as it is long, and a capture looks into its own cell of
-each grid that its host uses. A cell holds at most 17 intervals of one rule, however often that
-rule has changed. Only DataFrame operations are used, and no list is broadcast by force.
+The dated entries of a list become validity intervals, and an as-of join gives each capture the
+intervals that hold its fetch time. Time is part of that join's key, so the captures of a busy host
+are never paired with all versions of its rules. Only DataFrame operations are used, and no list is
+broadcast by force.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +13,7 @@ from rollbook.functions.logic import is_true
 from rollbook.llm.execution import stored
 from rollbook.llm.rows import with_results
 from rollbook.operators.joins import join_lookup
-from rollbook.operators.timelines import runs
+from rollbook.operators.timelines import filed_periods, join_as_of, runs
 
 # Of entries for one rule at one instant, the one that stands last here wins.
 ACTIONS = ("remove", "allow", "block")
@@ -29,8 +27,6 @@ _URL = (
 # No name in the domain name system has more labels.
 _MAX_LABELS = 127
 
-_END_OF_TIME = (1 << 62) - 1
-
 
 def host_of(url: Column | str) -> Column:
     """The host of a URL or pattern, in lower case and without outer dots; null if it has none."""
@@ -94,29 +90,13 @@ def _request() -> dict[str, Column]:
     return {"url": F.col("url"), "fetched_at": F.col("fetched_at")}
 
 
-def _cell(microseconds: Column) -> Column:
-    return F.call_function("shiftright", microseconds, F.col("grid"))
-
-
-def _filed(intervals: DataFrame) -> DataFrame:
-    """Intervals with the ``depth`` of their path and each ``cell`` of 2 ** ``grid`` microseconds."""
-    first = F.unix_micros("valid_from")
-    last = F.coalesce(F.unix_micros("valid_to") - 1, F.lit(_END_OF_TIME))
-    sized = intervals.withColumns(
-        {
-            "depth": F.size(F.array_remove(F.split("path", "/"), "")),
-            "grid": F.least(4 * F.length(F.hex(last - first)), F.lit(62)),
-        }
-    )
-    return sized.withColumn("cell", F.explode(F.sequence(_cell(first), _cell(last))))
-
-
 def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The deciding rule for each different pair of ``url`` and ``fetched_at`` that has one."""
-    rules = stored(_filed(validity_intervals(entries)))
+    depth = F.size(F.array_remove(F.split("path", "/"), ""))
+    rules = stored(filed_periods(validity_intervals(entries).withColumn("depth", depth)))
     shapes = rules.groupBy("host").agg(F.collect_set(F.struct("depth", "grid")).alias("shapes"))
 
-    labels, fetched_at = F.col("labels"), F.col("fetched_at")
+    labels = F.col("labels")
     domains = F.transform(
         F.sequence(F.lit(1), F.least(F.size(labels), F.lit(_MAX_LABELS))),
         lambda count: F.array_join(F.slice(labels, -count, count), "."),
@@ -132,10 +112,8 @@ def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
         join_lookup(requests, shapes, "host")
         .select(*_request(), "host", F.inline("shapes"))
         .withColumn("path", F.array_join(F.slice(_segments("url"), 1, F.col("depth")), "/"))
-        .withColumn("cell", _cell(F.unix_micros(fetched_at)))
     )
-    active = (fetched_at >= F.col("valid_from")) & ~is_true(fetched_at >= F.col("valid_to"))
-    applying = join_lookup(probes, rules, ["host", "depth", "path", "grid", "cell"], only_if=active)
+    applying = join_as_of(probes, rules, ["host", "depth", "path"], "fetched_at")
     precedence = F.struct(
         -F.length("host"),
         -F.col("depth"),
