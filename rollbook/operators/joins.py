@@ -42,6 +42,16 @@ def join_lookup(
     return fact.join(dim, all_of(conditions), how).drop(*probes.values())
 
 
+def rows_for(stored: DataFrame, batch: DataFrame, on: Names) -> DataFrame:
+    """The rows of a large table that share their ``on`` columns with a row of a batch.
+
+    Spark cannot broadcast the left side of an outer or anti join, so joining a small batch to a
+    large table shuffles that table. Joining it to these rows does not, provided that the batch
+    is stored or cached: Spark then knows its size, and broadcasts its keys if they are few.
+    """
+    return join_lookup(stored, batch.select(*as_list(on)).distinct(), on, "left_semi")
+
+
 def join_derived_key(
     left: DataFrame, right: DataFrame, on: str, key_expr: Column, how: str = "inner"
 ) -> DataFrame:
@@ -85,6 +95,16 @@ def orphans_derived_key(
     return _not_in(child, key, without_token(key, token), parent, parent_key)
 
 
+def orphan_rows(children: str, parents: str) -> Column:
+    """Aggregate counts of child and parent rows per ``key`` to the number of :func:`orphans`."""
+    unmatched = F.isnotnull("key") & (F.col(parents) == 0)
+    return (
+        F.when(total(parents) == 0, total(children))
+        .when(total(parents, F.isnull("key")) == 0, total(children, unmatched))
+        .otherwise(0)
+    )
+
+
 def orphan_counts(
     child: DataFrame, key: str, parent: DataFrame, parent_key: str, token: str | None = None
 ) -> DataFrame:
@@ -106,16 +126,11 @@ def orphan_counts(
     )
     unmatched = F.isnotnull("key") & (F.col("parents") == 0)
     parent_nulls = total("parents", F.isnull("key"))
-    orphan_rows = (
-        F.when(total("parents") == 0, total("children"))
-        .when(parent_nulls == 0, total("children", unmatched))
-        .otherwise(0)
-    )
     orphan_values = F.when(parent_nulls == 0, total("spellings", unmatched)).otherwise(0)
     return by_key.agg(
         total("children").alias("child_rows"),
         total("children", F.isnull("key")).alias("null_keys"),
-        orphan_rows.alias("orphan_rows"),
+        orphan_rows("children", "parents").alias("orphan_rows"),
         orphan_values.alias("orphan_values"),
         parent_nulls.alias("parent_null_keys"),
     )

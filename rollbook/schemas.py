@@ -22,6 +22,8 @@ from pyspark.sql.types import (
 EXPORT_TIME = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 # The statuses of an application that reports and alerts look for.
+APPLIED = "Applied"
+WAITLISTED = "Waitlisted"
 REJECTED = "Rejected"
 ALLOCATED = "Allocated"
 STARTED = "Started"
@@ -112,6 +114,7 @@ INPUTS = {
 }
 MASTER_SOURCES = ("accounts", "learners", "enrollments", "opportunities", "cohorts")
 RAW_TABLES = (*MASTER_SOURCES, "campaigns")
+FEEDS = ("enrollment_updates", "account_updates")
 
 # Staging tables whose key must be filled and unique for a load to go ahead.
 STAGING_KEYS = {"accounts": ("user_id",), "opportunities": ("opportunity_id",)}

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -92,6 +92,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, list files with one task per core and not with one per file or folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    return temporary_settings(spark, unset_among(spark, setting))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle.
 

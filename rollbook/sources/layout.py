@@ -17,7 +17,8 @@ class Layout:
         partition: Column whose values get their own sub-folders.
         buckets: Hash ``partition`` into this many sub-folders instead. That suits free text: the
             number of folders stays bounded, and null, empty and recased values stay apart.
-        sort: Order within each file, which narrows the ranges kept for row groups and pages.
+        sort: Order within each file, and between files if the rows are :meth:`ranged`. A filter on
+            its first column then skips whole files by their least and greatest value.
         bloom: Columns with many values, for which each row group gets a Bloom filter.
     """
 
@@ -29,6 +30,14 @@ class Layout:
     def _bucket(self, value: Column) -> Column:
         return F.pmod(F.hash(value.cast("string")), F.lit(self.buckets))
 
+    def ranged(self, df: DataFrame) -> DataFrame:
+        """The rows dealt out so that each task writes one range of the order, in even files."""
+        order = [F.col(column) for column in self.sort]
+        if self.partition:
+            folder = F.col(self.partition)
+            order.insert(0, self._bucket(folder) if self.buckets else folder)
+        return df.repartitionByRange(*order) if self.sort else df.hint("rebalance")
+
     def write(self, df: DataFrame, folder: str) -> None:
         """Write rows to a new folder. Each task arranges its own rows, so nothing is shuffled."""
         folders = [self.partition] if self.partition else []

@@ -80,7 +80,7 @@ def write_for_lookup(
 ) -> DataFrame:
     """Replace all rows, arranged so that equality lookups on the named columns skip data."""
     layout = Layout(partition, LOOKUP_BUCKETS, sort, bloom)
-    return full_refresh(df, warehouse, target, layout=layout)
+    return full_refresh(layout.ranged(df), warehouse, target, layout=layout)
 
 
 def migrate(

@@ -27,7 +27,7 @@ from rollbook.sources.layout import BUCKET, Layout
 
 log = logging.getLogger(__name__)
 
-# Upserts are kept beside the older rows until there are this many, and then folded into them.
+# Upserts and log entries each get a folder until there are this many, and are then folded.
 MAX_UPSERTS = 16
 
 _PART = "_part"
@@ -51,6 +51,10 @@ class StoredTable:
     upserts: Sequence[str] = ()
     key: Sequence[str] = ()
 
+    def only(self, folders: Sequence[str]) -> "StoredTable":
+        """The table that some of the folders make up."""
+        return replace(self, folders=folders, upserts=[f for f in self.upserts if f in folders])
+
 
 class Snapshot:
     """The tables of one release, and the ``marks`` in which jobs note how far they have come."""
@@ -140,6 +144,12 @@ class Release(Snapshot):
         self.create(name, dict(df.dtypes))
         return self._add(name, self.tables[name], self._conformed(name, df))
 
+    def log(self, name: str, df: DataFrame) -> DataFrame:
+        """Append to a table that grows with every batch, without letting its folders pile up."""
+        if self.has(name) and len(self.tables[name].folders) >= MAX_UPSERTS:
+            self._fold(name)
+        return self.append(name, df)
+
     def upsert(
         self, name: str, df: DataFrame, key: Sequence[str], remove: DataFrame | None = None
     ) -> DataFrame:
@@ -149,8 +159,15 @@ class Release(Snapshot):
         """
         self.create(name, dict(df.dtypes))
         table = self.tables[name]
-        if len(table.upserts) >= MAX_UPSERTS or (table.upserts and list(table.key) != list(key)):
+        if table.upserts and list(table.key) != list(key):
             self.compact(name)
+        elif len(table.upserts) >= MAX_UPSERTS:
+            self._fold(name)
+        return self._upsert(name, df, key, remove)
+
+    def _upsert(
+        self, name: str, df: DataFrame, key: Sequence[str], remove: DataFrame | None
+    ) -> DataFrame:
         rows = self._conformed(name, df)
         if remove is not None:
             removals = remove.select(*key, F.lit(True).alias(_REMOVED))
@@ -163,7 +180,25 @@ class Release(Snapshot):
 
     def compact(self, name: str) -> DataFrame:
         """Rewrite a table that many appends or upserts have spread over many folders."""
-        return self.replace(name, self.read(name), self._table(name).layout)
+        layout = self._table(name).layout
+        return self.replace(name, layout.ranged(self.read(name)), layout)
+
+    def _fold(self, name: str) -> None:
+        """Rewrite the newer half of a table's folders, and older ones only if they are no larger.
+
+        A large folder is thus left alone until as much has been written after it.
+        """
+        table, files = self.tables[name], Folder(self.spark, f"{self.warehouse.root}/{name}")
+        sizes = [files.size(folder) for folder in table.folders]
+        kept = min(len(sizes) // 2, len(sizes) - 2)
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        self.tables[name] = newer = table.only(table.folders[kept:])
+        rows, changed_keys = table.layout.ranged(self.read(name)), self._scan(name, newer.upserts)
+        self.tables[name] = table.only(table.folders[:kept])
+        if kept and newer.upserts:
+            self._upsert(name, rows.limit(0), table.key, changed_keys.select(*table.key).distinct())
+        self.append(name, rows)
 
     def _conformed(self, name: str, df: DataFrame) -> DataFrame:
         columns = self.tables[name].columns

@@ -106,7 +106,7 @@ def searchable_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned profiles for lookups by degree, country and user."""
     learners = clean_learners(table_scan(spark, data_dir, "learners"))
     return sinks.write_for_lookup(
-        learners, Warehouse(spark), "learners", "degree", sort=["country"], bloom=["user_id"]
+        learners, Warehouse(spark), "learners", "degree", sort=["user_id"], bloom=["country"]
     )
 
 

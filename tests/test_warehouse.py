@@ -101,6 +101,31 @@ def test_many_upserts_are_folded_into_the_table(spark, warehouse, monkeypatch):
     assert len(warehouse.snapshot().tables["things"].folders) == 2
 
 
+def test_tiny_upserts_never_rewrite_a_large_table(spark, warehouse):
+    large = spark.range(50_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    sinks.full_refresh(large, warehouse, "things")
+    [base] = warehouse.snapshot().tables["things"].folders
+    for number in range(17):
+        with warehouse.release() as release:
+            changed = large.where(F.col("value") == number).withColumn("value", F.lit(-number))
+            release.upsert("things", changed, ["key"], large.where(F.col("value") == 20 + number))
+            if number == 12:
+                release.append("things", large.where("value IN (20, 39)"))
+    folders = warehouse.snapshot().tables["things"].folders
+    assert folders[0] == base and len(folders) == 4
+    values = [*range(-16, 1), 17, 18, 19, 20, 37, 38, 39, 39]
+    assert_rows(warehouse.read("things").where("value < 40").select("value"), zip(values))
+
+
+def test_a_log_keeps_its_rows_in_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.warehouse.MAX_UPSERTS", 3)
+    for number in range(7):
+        with warehouse.release() as release:
+            release.log("ids", spark.range(number, number + 1))
+    assert len(warehouse.snapshot().tables["ids"].folders) <= 3
+    assert_rows(warehouse.read("ids"), zip(range(7)))
+
+
 def test_rows_of_another_shape_are_refused(spark, warehouse, stored):
     with pytest.raises(SchemaChangeError), warehouse.release() as release:
         release.append("things", table(spark, "key string, value string", []))
