@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.jobs.staging import ensure_staged, merge_log
 from rollbook.operators.duplicates import deduplicate
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, rows_for
 from rollbook.plans import changes, cleaning, marketing
 from rollbook.schemas import CAMPAIGNS, COHORTS
 from rollbook.session import concurrently
@@ -103,7 +103,8 @@ def merge_cohort_files(release: Release, files: DataFrame) -> None:
     records = cleaning.clean_cohorts(sound_records(parsed))
     agreed = changes.agreed_cohort_records(records)
     latest = deduplicate(agreed, "cohort_code", changes.COHORT_RANK)
-    merged_earlier = release.read("cohorts").where(F.isnotnull("file_name"))
+    stored = rows_for(release.read("cohorts"), parsed, "cohort_code")
+    merged_earlier = stored.where(F.isnotnull("file_name"))
     winners = changes.outranking(latest, merged_earlier, "cohort_code", changes.COHORT_RANK)
     rejects = changes.rejected_cohort_records(records, agreed)
     # Without a ledger all files are read again, so what was set aside earlier would come twice.

@@ -1,10 +1,15 @@
 """CSV files with a header, in and out.
 
 Delivered records are read as whole lines first. Spark's CSV reader would quietly accept an unclosed
-quote, and a malformed record has to reach the quarantine exactly as it came.
+quote and skip lines of spaces, and a malformed record has to reach the quarantine as it came.
+
+One rule says what a record is, in a file as in a text: lines end in LF or CRLF, the first line is
+the header whatever it holds, and every other line is a record unless it has no character at all.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -17,39 +22,53 @@ from pyspark.sql.types import (
 
 from rollbook.functions.logic import any_of, is_true
 from rollbook.functions.text import matches
-from rollbook.sources.landing import delivered_name
+from rollbook.session import few_listing_tasks
+from rollbook.sources.landing import landed_names, with_file_names
 
 _QUOTING = {"quote": '"', "escape": '"'}
 _LINES = {"lineSep": "\n"}
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# A field in quotes, or one without whose own quotes are closed, or an empty one.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]++(?:"[^",]*+"[^",]*+)*+|)'
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?"
 
 
+def _records(lines: DataFrame, is_first: Column) -> DataFrame:
+    """The rows whose ``line``, cut at LF, is a record, with that ``record`` in its place."""
+    records = lines.where(~is_first).withColumn("record", F.regexp_replace("line", r"\r\z", ""))
+    return records.where(F.col("record") != "").drop("line")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``record`` for every line of the files but headers and blank lines.
+    """``file_name`` and ``record`` for every record of the files below a folder.
 
-    Large files are split over tasks. The separator is one that no line can hold.
+    Large files are split over tasks, and the header is the first line of a file's first split.
     """
-    lines = spark.read.schema("record string").csv(
-        path, header=True, sep="\n", quote="", lineSep="\n", recursiveFileLookup=True
+    with few_listing_tasks(spark):
+        scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = with_file_names(
+        scan,
+        landed_names(spark, [path]),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("place"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
     )
-    record = F.regexp_replace("record", r"\r\z", "")
-    return lines.select(delivered_name().alias("file_name"), record.alias("record"))
+    place_in_split = F.row_number().over(
+        Window.partitionBy("file_path", "file_block_start").orderBy("place")
+    )
+    is_first = (F.col("file_block_start") == 0) & (F.col("place") == 1)
+    return _records(lines.withColumn("place", place_in_split), is_first)[["file_name", "record"]]
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` with one ``record`` row for every non-empty line after the header.
+    """Replace ``file_text`` with one row per ``record`` in it.
 
     The records are spread out again, since one file may hold a large share of them.
     """
-    lines = files.select("*", F.posexplode(F.split("file_text", r"\r?\n")).alias("_line", "record"))
-    return (
-        lines.where((F.col("_line") > 0) & (F.col("record") != ""))
-        .drop("file_text")
-        .repartition("file_name", "_line")
-        .drop("_line")
-    )
+    lines = files.select("*", F.posexplode(F.split("file_text", "\n")).alias("place", "line"))
+    records = _records(lines.drop("file_text"), F.col("place") == 0)
+    return records.repartition("file_name", "place").drop("place")
 
 
 def _typed(text: Column, kind: DataType) -> Column:
@@ -109,8 +128,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, **options
 
     Null, empty text and ``NULL`` stay apart: only an empty field without quotes is null.
     """
-    # By default a quoted empty text reads as null too; naming another null marker prevents that.
-    reader = spark.read.schema(schema).options(header=True, nullValue="\0", mode="FAILFAST")
+    # By default a quoted empty text reads as null too; a marker that no file holds prevents that.
+    reader = spark.read.schema(schema).options(header=True, nullValue=uuid4().hex, mode="FAILFAST")
     return reader.options(**_QUOTING, **options).csv(path)
 
 

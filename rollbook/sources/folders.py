@@ -1,11 +1,13 @@
 """Folders that every executor can reach. Nothing here deletes or overwrites."""
 
 import tempfile
+from collections.abc import Mapping
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.session import is_local
+from rollbook.session import concurrently, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,6 +36,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Several tables stored side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(materialize, df) for df in tables.values())
+    return dict(zip(tables, concurrently(spark, *writes)))
+
+
 class Folder:
     """A folder of small control files and sub-folders, reached through Hadoop's file systems."""
 
@@ -46,11 +55,6 @@ class Folder:
     def _entry(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 
-    def mounted_path(self) -> str | None:
-        """The folder's path for the operating system, if it lies on a mounted file system."""
-        uri = self._files.makeQualified(self._folder).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
-
     def make(self) -> None:
         """Create the folder if it is absent."""
         self._files.mkdirs(self._folder)
@@ -63,6 +67,10 @@ class Folder:
         """The folder's entries in order."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._folder))
 
+    def size(self, name: str) -> int:
+        """The bytes of an entry, with everything below it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._entry(name))

@@ -1,55 +1,44 @@
 """Landing delivered texts as files, and telling from a file's path what it was called.
 
-A delivery lands as ``file_name=<escaped name>``, so that no name is hidden or leaves the folder.
+A name may be of any length and hold any character, so a delivery lands under the digest of its
+name. The names are kept in a table inside the folder, where readers of the files do not see it.
 """
 
-import os
-from collections.abc import Iterable
-from urllib.parse import quote
-from uuid import uuid4
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import join_lookup
 from rollbook.session import shuffle_partitions
 from rollbook.sources.folders import Folder
 
-_LANDED_NAME = r"/file_name=([^/]*)(?:/[^/]*)?\z"
+_NAMES = "_names"
+_LANDED_DIGEST = r"/delivery=([0-9a-f]{64})/[^/]*\z"
 
 
 def land_files(files: DataFrame, path: str) -> None:
-    """Have the executors write each ``file_text`` as a file of its own into a new folder."""
-    files = files.select("file_text", "file_name")
-    mounted = Folder(files.sparkSession, path).mounted_path()
-    if mounted:
-        _land_on_mount(files, mounted)
-    else:
-        spread = files.repartition(shuffle_partitions(files.sparkSession), "file_name")
-        spread.write.partitionBy("file_name").text(path)
-
-
-def _land_on_mount(files: DataFrame, folder: str) -> None:
-    """Write directly, since on a mounted disk Hadoop may start several processes for each file."""
-    os.makedirs(folder)
-
-    def write(rows: Iterable[Row]) -> None:
-        # Readers skip drafts, so a task that is lost and repeated leaves no partial file in view.
-        draft = f"{folder}/_draft-{uuid4().hex}"
-        for text, name in rows:
-            with open(draft, "wb") as file:
-                file.write(text.encode())
-            os.rename(draft, f"{folder}/file_name={quote(name, safe='')}")
-
-    files.foreachPartition(write)
-
-
-def delivered_name() -> Column:
-    """In a scan of files: the name that a file was landed with, or else its own."""
-
-    def unescaped(text: Column | str) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    # Paths come as URIs, which escapes a landed name a second time.
-    path = F.col("_metadata.file_path")
-    landed = unescaped(unescaped(F.regexp_extract(path, _LANDED_NAME, 1)))
-    return F.when(path.rlike(_LANDED_NAME), landed).otherwise(unescaped("_metadata.file_name"))
+    """Have the executors write each ``file_text``, and a line break, as a file in a new folder."""
+    spark = files.sparkSession
+    digested = files.withColumn("delivery", F.sha2("file_name", 256))
+    texts = digested["delivery", "file_text"].repartition(shuffle_partitions(spark), "delivery")
+    texts.write.partitionBy("delivery").text(path)
+    digested.select("delivery", "file_name").write.parquet(f"{path}/{_NAMES}")
+
+
+def landed_names(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``delivery`` digest and the ``file_name`` of everything landed in some folders."""
+    tables = [f"{folder}/{_NAMES}/*" for folder in folders if Folder(spark, folder).has(_NAMES)]
+    return spark.read.schema("delivery string, file_name string").parquet(*tables)
+
+
+def with_file_names(scan: DataFrame, names: DataFrame, *columns: Column | str) -> DataFrame:
+    """``file_name`` and other columns of a scan of files: a landed file's name, or else its own."""
+    rows = scan.select(
+        F.regexp_extract("_metadata.file_path", _LANDED_DIGEST, 1).alias("delivery"),
+        # Spark gives names as they stand in a URI, in which a plus is not a space.
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("own_name"),
+        *columns,
+    )
+    name = F.coalesce("file_name", "own_name").alias("file_name")
+    return join_lookup(rows, names, "delivery", "left").select(name, *rows.columns[2:])
