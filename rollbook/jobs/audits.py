@@ -114,5 +114,4 @@ def rejected_key_causes(
     published = Warehouse(spark, warehouse_dir).snapshot()
     if published.has(REJECTED_TABLE):
         return load_audit.rejection_causes(published.read(REJECTED_TABLE))
-    tables = cleaned_tables(spark, data_dir)
-    return load_audit.rejection_causes(master.rejected_rows(tables, master.build_master(tables)))
+    return load_audit.rejection_causes(master.rejected_rows(cleaned_tables(spark, data_dir)))

@@ -11,7 +11,7 @@ from rollbook.functions.numbers import total
 from rollbook.jobs.staging import LAST_LOAD, forget_merges, stage_tables
 from rollbook.operators.checks import enforce_key, reconcile_counts
 from rollbook.operators.frames import Tables, constant_table, labelled, union_all
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, rows_for
 from rollbook.plans import changes, cleaning, load_audit, master
 from rollbook.schemas import (
     ALLOCATED,
@@ -23,7 +23,7 @@ from rollbook.schemas import (
     column_types,
 )
 from rollbook.session import concurrently
-from rollbook.sources.folders import materialize
+from rollbook.sources.folders import materialize, materialize_all
 from rollbook.sources.layout import Layout
 from rollbook.sources.raw import read_tables, table_scan
 from rollbook.sources.sinks import full_refresh
@@ -39,12 +39,7 @@ SET_ASIDE_TABLE = "master_uuid_set_aside"
 ATTEMPTS_TABLE = "load_attempts"
 
 LOOKUP_COLUMNS = (*MASTER_KEY, "email", "gender", "category", "degree")
-MASTER_LAYOUT = Layout(
-    partition="category",
-    buckets=16,
-    sort=("gender", "degree", "opportunity_code"),
-    bloom=(*MASTER_KEY, "email"),
-)
+MASTER_LAYOUT = Layout("category", buckets=16, sort=MASTER_KEY, bloom=(*MASTER_KEY, "email"))
 
 
 class IncompleteLoadError(RuntimeError):
@@ -88,18 +83,19 @@ def run_etl(raw: Tables, warehouse: Warehouse) -> LoadReport:
     """
     with warehouse.release() as release:
         staged = stage_tables(release, raw)
-        counted = release.replace(MASTER_TABLE, master.master_with_copies(staged), MASTER_LAYOUT)
-        stored = release.narrow(MASTER_TABLE, column_types(MASTER))
+
+        def load() -> tuple[int, int]:
+            rows = MASTER_LAYOUT.ranged(master.master_with_copies(staged))
+            counted = release.replace(MASTER_TABLE, rows, MASTER_LAYOUT)
+            stored = release.narrow(MASTER_TABLE, column_types(MASTER))
+            gate = partial(enforce_key, stored, MASTER_KEY, MASTER_TABLE)
+            return concurrently(warehouse.spark, partial(_rows_and_copies, counted), gate)[0]
 
         def reject() -> tuple[int, int]:
-            rejects = master.rejected_rows(staged, stored)
-            return _rows_and_copies(release.replace(REJECTED_TABLE, rejects))
+            return _rows_and_copies(release.replace(REJECTED_TABLE, master.rejected_rows(staged)))
 
-        (loaded, loaded_copies), (rejected, rejected_copies), _ = concurrently(
-            warehouse.spark,
-            partial(_rows_and_copies, counted),
-            reject,
-            partial(enforce_key, stored, MASTER_KEY, MASTER_TABLE),
+        (loaded, loaded_copies), (rejected, rejected_copies) = concurrently(
+            warehouse.spark, load, reject
         )
         report = LoadReport(loaded, loaded_copies + rejected_copies, rejected)
         forget_merges(release, MASTER_TABLE)
@@ -112,7 +108,7 @@ def loaded_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """The warehouse. If it has no master yet, one is published straight from the raw tables."""
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.has(MASTER_TABLE):
-        rows = current_master(spark, data_dir).to(MASTER)
+        rows = MASTER_LAYOUT.ranged(current_master(spark, data_dir).to(MASTER))
         full_refresh(rows, warehouse, MASTER_TABLE, MASTER_KEY, MASTER_LAYOUT)
     return warehouse
 
@@ -174,9 +170,10 @@ def master_build_with_uuid(
         checked = master.uuid_outcomes(release.read(MASTER_TABLE))
         loads = F.col("outcome") == "loaded"
         retyped = checked.where(loads).withColumn("user_id", F.col("user_uuid"))
+        retyped = MASTER_LAYOUT.ranged(retyped.select(*MASTER_COLUMNS))
         stored, aside = concurrently(
             spark,
-            partial(release.replace, UUID_TABLE, retyped.select(*MASTER_COLUMNS), MASTER_LAYOUT),
+            partial(release.replace, UUID_TABLE, retyped, MASTER_LAYOUT),
             partial(release.replace, SET_ASIDE_TABLE, checked.where(~loads)),
         )
         written = stored.unionByName(aside.select(*MASTER_COLUMNS))
@@ -242,15 +239,24 @@ def append_enrollments(warehouse: Warehouse, enrollments: DataFrame, parents: Ta
     batch's refused rows as ``master_refused``.
     """
     with warehouse.release() as release:
-        tables = {**parents, "enrollments": cleaning.clean_enrollments(enrollments)}
+        offered = cleaning.clean_enrollments(enrollments)
+        users = master.applications(offered)
+        named = {
+            "accounts": rows_for(parents["accounts"], users, "user_id"),
+            "learners": rows_for(parents["learners"], users, "user_id"),
+            "cohorts": master.cohorts_of(parents, offered),
+        }
+        tables = {**parents, **materialize_all(named), "enrollments": offered}
         batch = materialize(master.distinct_extract(tables).drop("copies"))
         outcomes = materialize(master.append_outcomes(batch, release.read(MASTER_TABLE)))
         rows = join_lookup(batch, outcomes.drop("batch_rows"), MASTER_KEY, match_nulls=True)
         goes_in = F.col("outcome") == "appended"
         release.append(MASTER_TABLE, rows.where(goes_in).drop("outcome"))
+        # Old and new rows can only collide under a key of the batch.
+        touched = rows_for(release.read(MASTER_TABLE), outcomes, MASTER_KEY)
         concurrently(
             warehouse.spark,
-            partial(enforce_key, release.read(MASTER_TABLE), MASTER_KEY, MASTER_TABLE),
+            partial(enforce_key, touched, MASTER_KEY, MASTER_TABLE),
             partial(release.replace, REFUSED_TABLE, rows.where(~goes_in)),
         )
     return outcomes

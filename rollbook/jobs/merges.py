@@ -1,50 +1,52 @@
 """Applying the change feeds to stored tables. A batch writes only the rows that it changes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs.loads import MASTER_TABLE, REJECTED_TABLE, cleaned_tables, run_etl, staged_tables
-from rollbook.jobs.staging import LAST_LOAD, ensure_staged, merge_log
+from rollbook.jobs.staging import LAST_LOAD, ensure_staged, feed_ledger, merge_log
 from rollbook.operators.checks import enforce_key
 from rollbook.operators.frames import Tables
+from rollbook.operators.joins import rows_for
 from rollbook.plans import changes, cleaning, master
 from rollbook.plans.changes import APPLICATION, ENROLLMENT_RANK
-from rollbook.schemas import MASTER_KEY
+from rollbook.schemas import FEEDS, MASTER_KEY
 from rollbook.session import concurrently
-from rollbook.sources.feeds import arrival_batches
-from rollbook.sources.folders import materialize
+from rollbook.sources.feeds import arrival_batches, note_applied, unapplied
+from rollbook.sources.folders import materialize, materialize_all
 from rollbook.sources.raw import read_tables, table_scan
 from rollbook.sources.warehouse import Release, Warehouse
 
-FEEDS = ("enrollment_updates", "account_updates")
-
 
 def merge_in_batches(
-    warehouse: Warehouse,
-    table: str,
-    feeds: Sequence[DataFrame],
-    merge: Callable[..., object],
-    batches: int,
+    warehouse: Warehouse, table: str, feeds: Tables, merge: Callable[..., object], batches: int
 ) -> None:
-    """Call ``merge(release, *rows of each feed)`` for what has arrived since the last run.
+    """Call ``merge(release, *rows of each feed)`` for the updates that the table has not had yet.
 
-    A batch is published together with the time up to which it reaches, so a restart neither skips
-    nor repeats one.
+    A batch is published together with its update ids, so no run skips or repeats an update,
+    whatever time it carries. The pending rows are stored, so that Spark plans for their own size.
     """
-    merged_until = warehouse.snapshot().marks.get(merge_log(table))
-    for batch in arrival_batches(feeds, batches, after=merged_until):
+    spark, published = warehouse.spark, warehouse.snapshot()
+    pending = {}
+    for name, feed in feeds.items():
+        ledger = feed_ledger(table, name)
+        is_first_run = not published.has(ledger)
+        pending[ledger] = feed if is_first_run else materialize(unapplied(published, ledger, feed))
+    for batch in arrival_batches(pending.values(), batches):
+        updates = {ledger: batch.of(feed) for ledger, feed in pending.items()}
         with warehouse.release() as release:
-            merge(release, *(batch.of(feed) for feed in feeds))
-            release.marks[merge_log(table)] = batch.until
+            notes = (partial(note_applied, release, *item) for item in updates.items())
+            concurrently(spark, partial(merge, release, *updates.values()), *notes)
 
 
 def _quarantine(release: Release, table: str, updates: DataFrame) -> None:
     unusable = updates.where(changes.lacks_application()).distinct()
     if release.has(table):
-        unusable = unusable.join(release.read(table), "update_id", "left_anti")
-    release.append(table, unusable)
+        known = rows_for(release.read(table), unusable, "update_id")
+        unusable = unusable.join(known, "update_id", "left_anti")
+    release.log(table, unusable)
 
 
 def merge_enrollment_changes(
@@ -58,8 +60,9 @@ def merge_enrollment_changes(
     def merge() -> DataFrame:
         winners, log = changes.winning_enrollment_changes(updates), merge_log(table)
         if release.has(log):
-            winners = changes.outranking(winners, release.read(log), APPLICATION, ENROLLMENT_RANK)
-        winners = release.append(log, winners)
+            earlier = rows_for(release.read(log), updates, APPLICATION)
+            winners = changes.outranking(winners, earlier, APPLICATION, ENROLLMENT_RANK)
+        winners = release.log(log, winners)
         deletes = winners.where(changes.is_delete())
         release.widen(table, {"update_id": "bigint"})
         release.upsert(table, changes.surviving_enrollments(winners), APPLICATION, remove=deletes)
@@ -73,17 +76,15 @@ def merge_account_changes(release: Release, updates: DataFrame) -> None:
     """Merge a batch of account versions into the stored accounts."""
     release.widen("accounts", {"update_id": "bigint"})
     newest = changes.newest_accounts(changes.account_versions(updates))
-    stored = release.read("accounts")
+    stored = rows_for(release.read("accounts"), updates, "user_id")
     winners = changes.outranking(newest, stored, "user_id", changes.account_rank())
     # The written rows replace all others with their keys, so only they could break uniqueness.
     enforce_key(release.upsert("accounts", winners, ["user_id"]), "user_id", "accounts")
 
 
-def _stored_for_users(tables: Tables, users: DataFrame) -> Tables:
+def _stored_for_users(tables: Tables, users: DataFrame) -> dict[str, DataFrame]:
     """The tables cut down to some users and stored, so that later steps need not scan the rest."""
-    subsets = master.rows_of_users(tables, users)
-    writes = (partial(materialize, df) for df in subsets.values())
-    return {**tables, **dict(zip(subsets, concurrently(users.sparkSession, *writes)))}
+    return {**tables, **materialize_all(master.rows_of_users(tables, users))}
 
 
 def refresh_touched_users(
@@ -98,14 +99,17 @@ def refresh_touched_users(
         partial(merge_account_changes, release, account_updates),
     )
     tables = _stored_for_users(staged_tables(release), users)
-    rebuilt = release.upsert(MASTER_TABLE, master.build_master(tables), ["user_id"], remove=users)
-    rejects = master.rejected_rows(tables, rebuilt)
-    concurrently(
-        spark,
+    tables["cohorts"] = materialize(master.cohorts_of(tables, tables["enrollments"]))
+
+    def rebuild() -> None:
+        rows = release.upsert(MASTER_TABLE, master.build_master(tables), ["user_id"], remove=users)
         # The key starts with the user, so the rows of other users cannot collide with these.
-        partial(enforce_key, rebuilt, MASTER_KEY, MASTER_TABLE),
-        partial(release.upsert, REJECTED_TABLE, rejects, ["user_id"], remove=users),
-    )
+        enforce_key(rows, MASTER_KEY, MASTER_TABLE)
+
+    def reject() -> None:
+        release.upsert(REJECTED_TABLE, master.rejected_rows(tables), ["user_id"], remove=users)
+
+    concurrently(spark, rebuild, reject)
 
 
 def enrollment_upsert(
@@ -114,8 +118,8 @@ def enrollment_upsert(
     """Merge inserts, updates and deletes from the feed into the stored enrollments."""
     warehouse = Warehouse(spark, warehouse_dir)
     ensure_staged(warehouse, data_dir, "enrollments", update_id="bigint")
-    feed = table_scan(spark, data_dir, "enrollment_updates")
-    merge_in_batches(warehouse, "enrollments", [feed], merge_enrollment_changes, batches)
+    feed = read_tables(spark, data_dir, ["enrollment_updates"])
+    merge_in_batches(warehouse, "enrollments", feed, merge_enrollment_changes, batches)
     return warehouse.read("enrollments")
 
 
@@ -125,8 +129,8 @@ def account_upsert(
     """Merge new and edited accounts into the stored ones, keeping each user's newest version."""
     warehouse = Warehouse(spark, warehouse_dir)
     ensure_staged(warehouse, data_dir, "accounts", update_id="bigint")
-    feed = table_scan(spark, data_dir, "account_updates")
-    merge_in_batches(warehouse, "accounts", [feed], merge_account_changes, batches)
+    feed = read_tables(spark, data_dir, ["account_updates"])
+    merge_in_batches(warehouse, "accounts", feed, merge_account_changes, batches)
     return warehouse.read("accounts")
 
 
@@ -142,6 +146,13 @@ def account_history(
         return release.replace("account_history", history)
 
 
+def application_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each new application the account profile that was valid when it was made."""
+    enrollment_updates, account_updates = read_tables(spark, data_dir, FEEDS).values()
+    accounts = cleaning.clean_accounts(table_scan(spark, data_dir, "accounts"))
+    return changes.profiles_as_of(enrollment_updates, accounts, account_updates)
+
+
 def master_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
@@ -150,7 +161,7 @@ def master_incremental_refresh(
     # Rebuilding a few users is only right if the rest were joined from the same staging tables.
     if LAST_LOAD not in warehouse.snapshot().marks:
         run_etl(read_tables(spark, data_dir), warehouse)
-    feeds = list(read_tables(spark, data_dir, FEEDS).values())
+    feeds = read_tables(spark, data_dir, FEEDS)
     merge_in_batches(warehouse, MASTER_TABLE, feeds, refresh_touched_users, batches)
     return warehouse.read(MASTER_TABLE)
 

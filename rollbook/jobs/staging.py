@@ -13,7 +13,7 @@ from rollbook.operators.columns import add_columns, drop_columns, rename_columns
 from rollbook.operators.frames import Tables
 from rollbook.operators.rules import Rule, offending_values
 from rollbook.plans import cleaning, profiles, raw_audit
-from rollbook.schemas import MASTER_SOURCES, RAW_TABLES, STAGING_KEYS
+from rollbook.schemas import FEEDS, MASTER_SOURCES, RAW_TABLES, STAGING_KEYS
 from rollbook.session import concurrently
 from rollbook.sources.raw import read_tables, table_scan
 from rollbook.sources.sinks import delete_rows, migrate
@@ -29,14 +29,19 @@ LAST_LOAD = "last_load"
 
 
 def merge_log(table: str) -> str:
-    """The table, and the mark, that remember which changes have been merged into a table."""
+    """The table that remembers which changes have taken effect in a table."""
     return f"{table}_merged"
 
 
+def feed_ledger(table: str, feed: str) -> str:
+    """The table that lists the updates of a feed that have been offered to a table."""
+    return f"{table}_applied_{feed}"
+
+
 def forget_merges(release: Release, table: str) -> None:
     """Let all changes be merged again into a table that was rebuilt without them."""
-    release.tables.pop(merge_log(table), None)
-    release.marks.pop(merge_log(table), None)
+    for name in (merge_log(table), *(feed_ledger(table, feed) for feed in FEEDS)):
+        release.tables.pop(name, None)
 
 
 def stage_tables(release: Release, raw: Tables) -> dict[str, DataFrame]:

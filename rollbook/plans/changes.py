@@ -15,9 +15,9 @@ from rollbook.functions.text import is_blank, is_missing
 from rollbook.operators.columns import add_columns
 from rollbook.operators.duplicates import deduplicate, settle
 from rollbook.operators.frames import Names, Tables, as_list, union_all
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, rows_for
 from rollbook.operators.ranking import exact_median
-from rollbook.operators.timelines import runs
+from rollbook.operators.timelines import filed_periods, join_as_of, runs
 from rollbook.plans.cleaning import clean_accounts, clean_enrollments
 from rollbook.schemas import ENROLLMENTS
 from rollbook.sources.folders import materialize
@@ -147,6 +147,36 @@ def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def profiles_as_of(
+    updates: DataFrame, accounts: DataFrame, account_updates: DataFrame
+) -> DataFrame:
+    """Each inserted application with the period of its user's history in which it was made."""
+    new = updates.where(is_insert()).select(
+        "update_id",
+        user_key("enrollment_id").alias("user_id"),
+        F.col("changed_at").alias("applied_at"),
+    )
+    new = materialize(new.distinct())
+    versions = (rows_for(df, new, "user_id") for df in (accounts, account_updates))
+    periods = materialize(filed_periods(account_history(*versions)))
+    spans = periods.groupBy("user_id").agg(
+        F.collect_set("grid").alias("grids"), F.min("valid_from").alias("since")
+    )
+    # A user's periods leave no gaps, so whatever is not before the first of them lies in one.
+    outcome = (
+        F.when(F.isnull("since"), "no_history")
+        .when(F.col("applied_at") < F.col("since"), "before_history")
+        .otherwise("matched")
+    )
+    judged = join_lookup(new, spans, "user_id", "left").withColumn("outcome", outcome)
+    probes = judged.where("outcome = 'matched'").withColumn("grid", F.explode("grids"))
+    matched = join_as_of(probes, periods, "user_id", "applied_at")
+    return union_all([matched, judged.where("outcome != 'matched'")], fill_missing=True).select(
+        *(*new.columns, "outcome", "valid_from", "gender", "birth_date", "city", "state"),
+        F.when(F.isnotnull("valid_from"), F.isnotnull("valid_to")).alias("superseded"),
+    )
+
+
 def dwell_times(updates: DataFrame) -> DataFrame:
     """Per move from one status to another: how often it happens and how many hours it takes."""
     move = ["from_status", "to_status"]

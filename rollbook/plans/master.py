@@ -3,8 +3,8 @@
 The *extract* is the plain join, in which repeated rows multiply. The *master* is the extract with
 exact copies counted once and without the keys that hold a null or have rows that disagree.
 
-Copies and disagreements are settled on each narrow table before the join. The 22 columns, with
-their long question texts, therefore never go through a shuffle, and copies never multiply.
+Copies and disagreements are settled on each narrow table before the join. The join therefore
+never shuffles all 22 columns with their long question texts, and copies never multiply.
 """
 
 from collections.abc import Sequence
@@ -18,14 +18,17 @@ from rollbook.functions.logic import any_null
 from rollbook.operators.cleaning import iso_to_timestamp
 from rollbook.operators.duplicates import count_copies, duplicate_composite_keys, settle
 from rollbook.operators.frames import Tables
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, rows_for
 from rollbook.schemas import MASTER_COLUMNS, MASTER_KEY
-from rollbook.sources.folders import materialize
+from rollbook.sources.folders import materialize, materialize_all
 
 PROFILE = ("country", "degree", "institution", "major")
 LISTING = ("opportunity_code", "opportunity_name", "category", "tracking_questions")
 SCHEDULE = ("start_date", "end_date", "size")
 
+# The parents that grow with the platform, and the keys by which an application names them.
+_PARENT_KEYS = {"accounts": "user_id", "learners": "user_id", "cohorts": "cohort_code"}
+
 
 def applications(enrollments: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Enrollments under names that say what the columns hold, with ``apply_date`` as an instant."""
@@ -99,12 +102,9 @@ def weighted_extract(tables: Tables, columns: Sequence[str]) -> DataFrame:
     return _with_counted_parents(rows, tables, columns)
 
 
-def distinct_extract(tables: Tables, except_keys: DataFrame | None = None) -> DataFrame:
-    """The extract's different rows with their ``copies``, optionally without some master keys."""
-    rows = _coded_applications(tables)
-    if except_keys is not None:
-        rows = join_lookup(rows, except_keys.select(*MASTER_KEY), MASTER_KEY, "left_anti")
-    return _with_counted_parents(count_copies(rows), tables, MASTER_COLUMNS)
+def distinct_extract(tables: Tables) -> DataFrame:
+    """The extract's different rows with their ``copies``."""
+    return _with_counted_parents(count_copies(_coded_applications(tables)), tables, MASTER_COLUMNS)
 
 
 def master_with_copies(tables: Tables) -> DataFrame:
@@ -126,10 +126,39 @@ def build_master(tables: Tables) -> DataFrame:
     return master_with_copies(tables).drop("copies")
 
 
-def rejected_rows(tables: Tables, master: DataFrame) -> DataFrame:
-    """The extract's different rows that ``master`` lacks, with ``copies`` and a ``reason``."""
-    reason = F.when(any_null(MASTER_KEY), "null_key").otherwise("conflicting_key")
-    return distinct_extract(tables, except_keys=master).withColumn("reason", reason)
+def rejected_rows(tables: Tables) -> DataFrame:
+    """The extract's different rows that the master lacks, with ``copies`` and a ``reason``.
+
+    A key can only be disputed if it repeats among the applications, or if its user or its cohort
+    is listed twice. Counting keys finds these few, and only their rows are joined and compared.
+    """
+    rows = _coded_applications(tables)
+    keys = {"enrollments": MASTER_KEY, "learners": ["user_id"], "cohorts": ["cohort_code"]}
+    sources = {**tables, "enrollments": rows}
+    repeated = materialize_all(
+        {name: duplicate_composite_keys(sources[name], key) for name, key in keys.items()}
+    )
+    for name, key in keys.items():
+        rows = join_lookup(rows, repeated[name].toDF(*key, name), key, "left")
+    is_doubtful = F.isnull("opportunity_code") | F.coalesce(*keys).isNotNull()
+    doubtful = materialize(count_copies(rows.where(is_doubtful).drop(*keys)))
+
+    parents = {
+        **tables,
+        **{name: rows_for(tables[name], doubtful, key) for name, key in _PARENT_KEYS.items()},
+    }
+    joined = materialize(_with_counted_parents(doubtful, parents, MASTER_COLUMNS))
+    compared = join_lookup(joined, duplicate_composite_keys(joined, MASTER_KEY), MASTER_KEY, "left")
+    reason = F.when(any_null(MASTER_KEY), "null_key").when(
+        F.isnotnull("duplicate_count"), "conflicting_key"
+    )
+    return compared.withColumn("reason", reason).dropna(subset="reason").drop("duplicate_count")
+
+
+def cohorts_of(tables: Tables, enrollments: DataFrame) -> DataFrame:
+    """The cleaned cohorts that some enrollments name."""
+    named = enrollments.select(F.col("assigned_cohort").alias("cohort_code"))
+    return rows_for(tables["cohorts"], named, "cohort_code")
 
 
 def rows_of_users(tables: Tables, users: DataFrame) -> dict[str, DataFrame]:
@@ -165,7 +194,7 @@ def uuid_outcomes(master: DataFrame) -> DataFrame:
 def append_outcomes(batch: DataFrame, master: DataFrame) -> DataFrame:
     """Per key of a batch of different master rows: its ``batch_rows`` and whether it may go in."""
     keys = count_copies(batch.select(*MASTER_KEY), "batch_rows")
-    loaded = master.select(*MASTER_KEY, F.lit(True).alias("loaded"))
+    loaded = rows_for(master, batch, MASTER_KEY).select(*MASTER_KEY, F.lit(True).alias("loaded"))
     outcome = (
         F.when(any_null(MASTER_KEY), "null_key")
         .when(F.col("loaded"), "already_loaded")

@@ -1,12 +1,19 @@
-"""Cutting a change feed into batches by the time at which its rows arrived."""
+"""Cutting a change feed into batches, and telling its new rows from those already dealt with.
 
-from collections.abc import Iterable
+Progress is never a point in time, since clocks tie, jump and start at zero. It is a *ledger*: a
+table of the ids that a job has applied, which is published together with their effects.
+"""
+
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import union_all
+from rollbook.operators.frames import cached, union_all
+from rollbook.operators.joins import join_lookup, rows_for
+from rollbook.sources.warehouse import Release, Snapshot
 
 
 @dataclass(frozen=True)
@@ -18,31 +25,53 @@ class ArrivalBatch:
     until: int
 
     def of(self, feed: DataFrame) -> DataFrame:
-        """The batch's rows in a feed."""
-        rows = feed.where(F.col(self.column) <= F.timestamp_micros(F.lit(self.until)))
-        return _arrived_after(rows, self.column, self.after)
-
-
-def _arrived_after(feed: DataFrame, column: str, after: int | None) -> DataFrame:
-    return feed if after is None else feed.where(F.col(column) > F.timestamp_micros(F.lit(after)))
+        """The batch's rows in a feed. Rows without a time belong to the first batch."""
+        arrival, until = F.col(self.column), F.timestamp_micros(F.lit(self.until))
+        if self.after is None:
+            return feed.where(arrival.isNull() | (arrival <= until))
+        return feed.where((arrival > F.timestamp_micros(F.lit(self.after))) & (arrival <= until))
 
 
 def arrival_batches(
-    feeds: Iterable[DataFrame], count: int, column: str = "received_at", after: int | None = None
+    feeds: Iterable[DataFrame], count: int, column: str = "received_at"
 ) -> list[ArrivalBatch]:
-    """Cut everything that arrived later than ``after`` into ``count`` batches of similar size.
+    """Cut feeds into ``count`` batches with about as many different arrival times each.
 
-    Rows that arrived at the same instant stay together, so there can be fewer batches, or none.
+    Rows that arrived at the same instant stay together, so fewer instants give fewer batches.
     """
-    arrivals = union_all(
-        _arrived_after(feed, column, after).select(F.unix_micros(column).alias("arrival"))
-        for feed in feeds
-    )
+    arrival = F.zeroifnull(F.unix_micros(column)).alias("arrival")
+    instants = union_all(feed.select(arrival) for feed in feeds).distinct()
     fractions = [(place + 1) / count for place in range(count)]
-    cuts, last = arrivals.agg(
+    cuts, last = instants.agg(
         F.percentile_approx("arrival", fractions, 100 * count), F.max("arrival")
     ).first()
     if last is None:
         return []
     ends = [*sorted({cut for cut in cuts[:-1] if cut < last}), last]
-    return [ArrivalBatch(column, start, end) for start, end in zip([after, *ends], ends)]
+    return [ArrivalBatch(column, start, end) for start, end in zip([None, *ends], ends)]
+
+
+def unapplied(snapshot: Snapshot, ledger: str, updates: DataFrame) -> DataFrame:
+    """The updates whose id is not in the ledger.
+
+    Only the ledger's entries in the updates' range of ids are read, which skips nearly all of its
+    files as long as ids grow with time.
+    """
+    if not snapshot.has(ledger):
+        return updates
+    lowest, highest = updates.agg(F.min("update_id"), F.max("update_id")).first()
+    in_range = snapshot.read(ledger).where(F.col("update_id").between(lowest, highest))
+    return join_lookup(updates, rows_for(in_range, updates, "update_id"), "update_id", "left_anti")
+
+
+def note_applied(release: Release, ledger: str, updates: DataFrame) -> None:
+    """Enter the updates in the ledger."""
+    release.log(ledger, updates.select("update_id"))
+
+
+@contextmanager
+def first_deliveries(release: Release, ledger: str, updates: DataFrame) -> Iterator[DataFrame]:
+    """Each update that is new to the ledger, once, after entering it there."""
+    with cached(unapplied(release, ledger, updates).distinct()) as fresh:
+        note_applied(release, ledger, fresh)
+        yield fresh

@@ -1,4 +1,8 @@
-"""Alerts for new applications that have had no decision by their deadline."""
+"""Alerts for new applications that have had no decision by their deadline.
+
+An alert waits until a decision in time could only come as a late change. Files may still land in
+any order, so all decisions are kept, and one that turns up after its alert withdraws that alert.
+"""
 
 from datetime import timedelta
 from functools import partial
@@ -10,29 +14,27 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollbook.functions.dates import micros, shifted, time_slot
 from rollbook.functions.logic import is_true
 from rollbook.functions.text import is_missing
-from rollbook.operators.frames import record
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.frames import cached, record
+from rollbook.operators.joins import join_lookup, rows_for
 from rollbook.plans.changes import APPLICATION, is_delete, is_insert, lacks_application
 from rollbook.schemas import REJECTED, WITHDRAWN
 from rollbook.session import concurrently
 from rollbook.sources.warehouse import Release, Warehouse
-from rollbook.streaming.feeds import ARRIVAL_SLACK, LATE_AFTER, each_update_once, is_late
+from rollbook.streaming.feeds import LATE_AFTER, is_late
 from rollbook.streaming.replay import replay
-from rollbook.streaming.sinks import declare, publishing
+from rollbook.streaming.sinks import declare, publishing_changes
 
 TIME_TO_DECIDE = timedelta(hours=336)
 
 ALERTS = "undecided_alerts"
 OPEN = "undecided_applications"
-DECISIONS = "recent_decisions"
+DECISIONS = "application_decisions"
 _DECISION = {"enrollment_id": "string", "learner_id": "string", "changed_at": "timestamp"}
 _INSERT = {"update_id": "bigint", **_DECISION, "deadline": "timestamp"}
 TABLES = {ALERTS: _INSERT, OPEN: _INSERT, DECISIONS: _DECISION}
 
-# Marks, in epoch microseconds: the latest change seen, and the deadlines dealt with so far.
+# The mark with the time of the latest change, in epoch microseconds.
 LATEST_CHANGE = "undecided_latest_change"
-ALERTED_BEFORE = "undecided_alerted_before"
-_NEVER = -(2**62)
 
 
 def _is_decision() -> Column:
@@ -61,54 +63,33 @@ def undecided(inserts: DataFrame, decisions: DataFrame) -> DataFrame:
     return join_lookup(slotted, nearest, key, "left_anti", only_if=in_time).drop("slot")
 
 
-def _still_open(release: Release) -> DataFrame:
-    alerted_before = release.marks.get(ALERTED_BEFORE, _NEVER)
-    return release.read(OPEN).where(F.unix_micros("deadline") >= alerted_before)
-
-
-def _raise_alerts(release: Release, applications: DataFrame, now: int) -> None:
-    """Alert the deadlines so long before ``now`` that a decision in time would be late."""
-    before = max(now - micros(LATE_AFTER), release.marks.get(ALERTED_BEFORE, _NEVER))
-    release.append(ALERTS, applications.where(F.unix_micros("deadline") < before))
-    release.marks[ALERTED_BEFORE] = before
-
-
 def track_decisions(release: Release, updates: DataFrame) -> None:
-    """Take in a batch, alert what is overdue, and keep only what can still matter."""
-    clocks = (F.max(F.unix_micros(time)) for time in ("changed_at", "received_at"))
-    changed, received = updates.agg(*clocks).first()
+    """Take in a batch, alert what has become overdue, and withdraw what has been decided."""
+    [changed] = updates.agg(F.max(F.unix_micros("changed_at"))).first()
     if changed is None:
         return
-    release.marks[LATEST_CHANGE] = max(changed, release.marks.get(LATEST_CHANGE, _NEVER))
-    complete_until = received - micros(ARRIVAL_SLACK)
+    release.marks[LATEST_CHANGE] = now = max(changed, release.marks.get(LATEST_CHANGE, changed))
+    is_overdue = F.unix_micros("deadline") < now - micros(LATE_AFTER)
 
+    decided = release.log(DECISIONS, updates.where(_is_decision()).select(*_DECISION))
     new = updates.where(is_insert()).withColumn("deadline", shifted("changed_at", TIME_TO_DECIDE))
-    inserts = _still_open(release).unionByName(new.select(*_INSERT))
-    decisions = release.read(DECISIONS).unionByName(
-        updates.where(_is_decision()).select(*_DECISION)
-    )
-    # An insert that is yet to come and not late cannot have happened before this.
-    needed = F.unix_micros("changed_at") >= complete_until - micros(LATE_AFTER)
-    remaining, _ = concurrently(
-        release.spark,
-        partial(release.replace, OPEN, undecided(inserts, decisions)),
-        partial(release.replace, DECISIONS, decisions.where(needed)),
-    )
-    _raise_alerts(release, remaining, min(release.marks[LATEST_CHANGE], complete_until))
-
-
-def close_feed(warehouse: Warehouse) -> None:
-    """Raise the alerts that were held back for files that might yet land out of order."""
-    with warehouse.release() as release:
-        if LATEST_CHANGE in release.marks:
-            _raise_alerts(release, _still_open(release), release.marks[LATEST_CHANGE])
+    inserts = release.read(OPEN).unionByName(new.select(*_INSERT))
+    decisions = rows_for(release.read(DECISIONS), updates, APPLICATION)
+    alerted = rows_for(release.read(ALERTS), decided, APPLICATION)
+    withdrawn = alerted.subtract(undecided(alerted, decided))
+    with cached(undecided(inserts, decisions)) as waiting:
+        concurrently(
+            release.spark,
+            partial(release.replace, OPEN, waiting.where(~is_overdue)),
+            partial(release.upsert, ALERTS, waiting.where(is_overdue), ["update_id"], withdrawn),
+        )
 
 
 def alerts_writer(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each overdue application once to ``undecided_alerts``."""
     declare(warehouse, TABLES)
-    usable = each_update_once(updates.where(~is_late() & ~lacks_application()))
-    return publishing(usable, warehouse, ALERTS, track_decisions)
+    usable = updates.where(~is_late() & ~lacks_application())
+    return publishing_changes(usable, warehouse, ALERTS, track_decisions)
 
 
 def stream_unassigned_applications(
@@ -118,5 +99,4 @@ def stream_unassigned_applications(
     warehouse = Warehouse(spark, warehouse_dir)
     writer = partial(alerts_writer, warehouse=warehouse)
     replay(warehouse, ALERTS, data_dir, ["enrollment_updates"], writer, batches)
-    close_feed(warehouse)
     return warehouse.read(ALERTS)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollbook.operators.duplicates import deduplicate
 from rollbook.operators.frames import cached
+from rollbook.operators.joins import join_lookup, rows_for
 from rollbook.operators.linking import text_digest
 from rollbook.plans.cleaning import clean_campaigns
 from rollbook.plans.marketing import campaign_totals
@@ -15,7 +17,7 @@ from rollbook.session import concurrently
 from rollbook.sources.csv_files import malformed_records, parse_records, sound_records, split_lines
 from rollbook.sources.warehouse import Release, Warehouse
 from rollbook.streaming.replay import replay
-from rollbook.streaming.sinks import added_up, declare, publishing
+from rollbook.streaming.sinks import added_up, declare, ledger_of, publishing
 
 TOTALS = "campaign_totals"
 QUARANTINE = "campaign_totals_quarantine"
@@ -23,6 +25,7 @@ KEY = {"ad_account_name": "string", "result_type": "string", "report_month": "da
 TABLES = {
     TOTALS: {**KEY, "campaign_rows": "bigint", "spend": "decimal(28,6)", "results": "bigint"},
     QUARANTINE: {"file_name": "string", "record": "string"},
+    ledger_of(TOTALS): {"digest": "binary"},
 }
 
 
@@ -38,7 +41,7 @@ def add_campaign_files(release: Release, files: DataFrame) -> None:
         concurrently(
             release.spark,
             partial(release.replace, TOTALS, added_up(release.read(TOTALS), deltas, list(KEY))),
-            partial(release.append, QUARANTINE, malformed_records(records)),
+            partial(release.log, QUARANTINE, malformed_records(records)),
         )
 
 
@@ -48,8 +51,15 @@ def campaign_writer(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     A file may be sent again at any time, so the 32-byte digest of each text is kept for good.
     """
     declare(warehouse, TABLES)
-    new_files = files.withColumn("digest", text_digest("file_text")).dropDuplicates(["digest"])
-    return publishing(new_files.drop("digest"), warehouse, TOTALS, add_campaign_files)
+
+    def add_new_files(release: Release, batch: DataFrame) -> None:
+        seen = rows_for(release.read(ledger_of(TOTALS)), batch, "digest")
+        with cached(join_lookup(deduplicate(batch, "digest"), seen, "digest", "left_anti")) as new:
+            release.log(ledger_of(TOTALS), new.select("digest"))
+            add_campaign_files(release, new.drop("digest"))
+
+    digested = files.withColumn("digest", text_digest("file_text"))
+    return publishing(digested, warehouse, TOTALS, add_new_files)
 
 
 def stream_campaign_exports(

@@ -1,21 +1,24 @@
 """Live daily figures on the enrollment feed: new applications, and the feed's own quality."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.dates import utc_day
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.rules import breaks_any
 from rollbook.plans.changes import is_insert, lacks_application
 from rollbook.plans.raw_audit import enrollment_rules
+from rollbook.sources.feeds import first_deliveries
 from rollbook.sources.raw import table_scan
-from rollbook.sources.warehouse import Warehouse
-from rollbook.streaming.feeds import each_update_once, is_late
+from rollbook.sources.warehouse import Release, Warehouse
+from rollbook.streaming.feeds import is_late
 from rollbook.streaming.replay import replay
-from rollbook.streaming.sinks import mirroring
+from rollbook.streaming.sinks import added_up, declare, ledger_of, publishing, publishing_changes
 
 DAILY_APPLICATIONS = "daily_applications"
 FEED_QUALITY = "feed_quality"
@@ -25,21 +28,27 @@ ALERT_PERCENT = 2
 SLOW_DELIVERY = timedelta(hours=24)
 
 
+def _ones(flags: Mapping[str, Column]) -> list[Column]:
+    return [F.when(flag, 1).otherwise(0).alias(name) for name, flag in flags.items()]
+
+
 def applications_writer(
     updates: DataFrame, opportunities: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Keep ``daily_applications`` current: inserts per day and category, the late ones apart."""
+    key = {"apply_day": "date", "category": "string"}
+    flags = {"applications": ~is_late(), "late_applications": is_late()}
+    declare(warehouse, {DAILY_APPLICATIONS: {**key, **dict.fromkeys(flags, "bigint")}})
     categories = opportunities.select(F.col("opportunity_id").alias("learner_id"), "category")
-    counts = (
-        each_update_once(updates.where(is_insert()))
-        .join(categories, "learner_id", "left")
-        .groupBy(utc_day("changed_at").alias("apply_day"), "category")
-        .agg(
-            F.count_if(~is_late()).alias("applications"),
-            F.count_if(is_late()).alias("late_applications"),
+
+    def count(release: Release, inserts: DataFrame) -> None:
+        deltas = join_lookup(inserts, categories, "learner_id", "left").select(
+            utc_day("changed_at").alias("apply_day"), "category", *_ones(flags)
         )
-    )
-    return mirroring(counts, warehouse, DAILY_APPLICATIONS)
+        totals = added_up(release.read(DAILY_APPLICATIONS), deltas, list(key))
+        release.replace(DAILY_APPLICATIONS, totals)
+
+    return publishing_changes(updates.where(is_insert()), warehouse, DAILY_APPLICATIONS, count)
 
 
 def quality_writer(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -51,15 +60,19 @@ def quality_writer(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         "missing_keys": lacks_application(),
         "malformed": breaks_any(enrollment_rules()),
     }
-    changes = each_update_once(updates).withColumns(flags).select(day, *flags)
-    figures = (
-        updates.select(day, F.lit(True).alias("deliveries"))
-        .unionByName(changes, allowMissingColumns=True)
-        .groupBy("received_day")
-        .agg(*(F.count_if(flag).alias(flag) for flag in ("deliveries", *flags)))
-        .withColumn("alert", F.col("malformed") * 100 > F.col("changes") * ALERT_PERCENT)
-    )
-    return mirroring(figures, warehouse, FEED_QUALITY)
+    counts = dict.fromkeys(["deliveries", *flags], "bigint")
+    declare(warehouse, {FEED_QUALITY: {"received_day": "date", **counts, "alert": "boolean"}})
+    alert = F.col("malformed") * 100 > F.col("changes") * ALERT_PERCENT
+
+    def count(release: Release, batch: DataFrame) -> None:
+        with first_deliveries(release, ledger_of(FEED_QUALITY), batch) as changes:
+            deltas = batch.select(day, F.lit(1).alias("deliveries")).unionByName(
+                changes.select(day, *_ones(flags)), allowMissingColumns=True
+            )
+            totals = added_up(release.read(FEED_QUALITY).drop("alert"), deltas, ["received_day"])
+            release.replace(FEED_QUALITY, totals.withColumn("alert", alert))
+
+    return publishing(updates, warehouse, FEED_QUALITY, count)
 
 
 def stream_daily_applications(

@@ -1,5 +1,6 @@
 """Watching folders, and what every job on a change feed needs to know about time."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,34 +8,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.dates import shifted
-from rollbook.sources.landing import delivered_name
-
-# How far out of the order of ``received_at`` a feed's files may land.
-ARRIVAL_SLACK = timedelta(days=1)
+from rollbook.sources.landing import landed_names, with_file_names
 
 # A change that is received more than this after it happened is late.
 LATE_AFTER = timedelta(hours=168)
 
 
 def watch_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that land anywhere below a folder."""
+    """The rows of the Parquet files that land anywhere below a folder, in any order."""
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``file_text`` of the files that land anywhere below a folder."""
-    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(delivered_name().alias("file_name"), F.col("value").alias("file_text"))
-
+def watch_files(spark: SparkSession, folder: str, landings: Sequence[str] = ()) -> DataFrame:
+    """``file_name`` and ``file_text`` of the files that land anywhere below a folder.
 
-def each_update_once(updates: DataFrame) -> DataFrame:
-    """The feed without redeliveries.
-
-    The watermark follows the time of arrival and not that of the change. So no change is dropped
-    for being old, yet ids need only be remembered for ``ARRIVAL_SLACK``.
+    ``landings`` are those of its sub-folders that ``land_files`` has written.
     """
-    slack = f"{ARRIVAL_SLACK.total_seconds():.0f} seconds"
-    return updates.withWatermark("received_at", slack).dropDuplicates(["update_id", "received_at"])
+    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    return with_file_names(files, landed_names(spark, landings), F.col("value").alias("file_text"))
 
 
 def is_late(limit: timedelta = LATE_AFTER) -> Column:

@@ -12,11 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.identifiers import user_key
 from rollbook.functions.text import is_blank
-from rollbook.operators.frames import cached
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, rows_for
+from rollbook.sources.folders import materialize
 from rollbook.sources.raw import table_scan
 from rollbook.sources.warehouse import Release, Warehouse
-from rollbook.streaming.feeds import each_update_once
 from rollbook.streaming.replay import replay
 from rollbook.streaming.sinks import declare, publishing
 
@@ -33,15 +32,16 @@ def match_accounts(release: Release, events: DataFrame) -> None:
     """Settle new changes, and the held changes of users whose account has just arrived.
 
     ``events`` has the columns of ``CHANGE``; one without an ``update_id`` is an account's arrival.
+    A change that is delivered again only replaces its own row.
     """
 
     def earliest(df: DataFrame, time: str) -> DataFrame:
         return df.groupBy("user_id").agg(F.min(time).alias("account_received_at"))
 
-    arrived = release.append(ARRIVALS, earliest(events.where(F.isnull("update_id")), "received_at"))
-    held = join_lookup(release.read(MATCHES), arrived.select("user_id"), "user_id", "left_semi")
-    changes = held.select(*CHANGE).unionByName(events.where(F.isnotnull("update_id")))
-    arrivals = earliest(release.read(ARRIVALS), "account_received_at")
+    arrived = release.log(ARRIVALS, earliest(events.where(F.isnull("update_id")), "received_at"))
+    held = rows_for(release.read(MATCHES), arrived, "user_id")
+    changes = held.select(*CHANGE).unionByName(events.where(F.isnotnull("update_id"))).distinct()
+    arrivals = earliest(rows_for(release.read(ARRIVALS), events, "user_id"), "account_received_at")
     outcome = (
         F.when(F.isnull("account_received_at"), "waiting")
         .when(F.col("account_received_at") <= F.col("received_at"), "ready")
@@ -60,14 +60,14 @@ def matching_writer(
     """Keep ``late_account_matches`` current for the users that ``accounts`` lacks."""
     declare(warehouse, TABLES)
     user = user_key("enrollment_id")
-    changes = each_update_once(enrollment_updates.where(~is_blank(user)))
+    changes = enrollment_updates.where(~is_blank(user))
     events = changes.select("update_id", user.alias("user_id"), "received_at").unionByName(
         account_updates.select("user_id", "received_at"), allowMissingColumns=True
     )
 
     def match(release: Release, batch: DataFrame) -> None:
-        with cached(join_lookup(batch, accounts.select("user_id"), "user_id", "left_anti")) as new:
-            match_accounts(release, new)
+        known = rows_for(accounts.select("user_id"), batch, "user_id")
+        match_accounts(release, materialize(join_lookup(batch, known, "user_id", "left_anti")))
 
     return publishing(events, warehouse, MATCHES, match)
 

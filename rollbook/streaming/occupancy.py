@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.jobs.merges import merge_enrollment_changes
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import rows_for
 from rollbook.plans.changes import APPLICATION, surviving_enrollments
 from rollbook.plans.cleaning import clean_enrollments
 from rollbook.schemas import ALLOCATED, COMPLETED, DROPPED_OUT, STARTED
+from rollbook.sources.folders import materialize
 from rollbook.sources.raw import table_scan
 from rollbook.sources.warehouse import Release, Warehouse
 from rollbook.streaming.replay import replay
@@ -40,10 +41,11 @@ def move_head_counts(release: Release, updates: DataFrame) -> None:
     """Merge a batch and move the counts by the rows it replaced and added, without recounting."""
     before = release.read(LIVE_ENROLLMENTS)
     winners = merge_enrollment_changes(release, updates, LIVE_ENROLLMENTS)
-    replaced = join_lookup(before, winners.select(*APPLICATION), APPLICATION, "left_semi")
-    deltas = head_counts(replaced, -1).unionByName(head_counts(surviving_enrollments(winners)))
-    counts = added_up(release.read(OCCUPANCY), deltas, ["assigned_cohort"])
-    release.replace(OCCUPANCY, counts.where(F.col("placements") > 0))
+    leaving = head_counts(rows_for(before, winners, APPLICATION), -1)
+    deltas = materialize(leaving.unionByName(head_counts(surviving_enrollments(winners))))
+    cohort = ["assigned_cohort"]
+    counts = added_up(rows_for(release.read(OCCUPANCY), deltas, cohort), deltas, cohort)
+    release.upsert(OCCUPANCY, counts.where(F.col("placements") > 0), cohort, remove=deltas)
 
 
 def occupancy_writer(

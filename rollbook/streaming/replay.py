@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.schemas import DELIVERED_FILES, INPUTS
-from rollbook.session import SHUFFLE_PARTITIONS, concurrently, is_local, temporary_settings
+from rollbook.session import (
+    SHUFFLE_PARTITIONS,
+    concurrently,
+    few_listing_tasks,
+    is_local,
+    temporary_settings,
+    unset_among,
+)
 from rollbook.sources.feeds import ArrivalBatch, arrival_batches
-from rollbook.sources.folders import Folder
-from rollbook.sources.landing import land_files
+from rollbook.sources.folders import Folder, materialize
+from rollbook.sources.landing import land_files, landed_names
 from rollbook.sources.raw import table_scan
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.feeds import watch_feed, watch_files
@@ -18,51 +25,52 @@ from rollbook.streaming.sinks import job_folder
 
 
 class Inbox:
-    """The watched folder of one archive, with a sub-folder per batch named after its end."""
+    """The watched folder of one archive, with a numbered sub-folder per batch.
+
+    What has landed is itself the record of progress: ``pending`` holds the archive's other rows,
+    whatever times they carry.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str, folder: str) -> None:
-        self.archive = table_scan(spark, data_dir, name)
-        self._holds_files = INPUTS[name] == DELIVERED_FILES
+        self._spark, self._schema, self._folder = spark, INPUTS[name], Folder(spark, folder)
+        self._holds_files = self._schema == DELIVERED_FILES
         self.arrival_column = "landed_at" if self._holds_files else "received_at"
-        self._folder = Folder(spark, folder)
         self._folder.make()
-        landed = [int(entry) for entry in self._folder.names() if not entry.startswith("_")]
-        self.landed_until = max(landed, default=None)
-
-    def land(self, until: int) -> None:
-        """Add the archive's rows up to an arrival time, all at once, leaving out those it has."""
-        if self.landed_until is not None and until <= self.landed_until:
-            return
-        rows = ArrivalBatch(self.arrival_column, self.landed_until, until).of(self.archive)
+        self.pending = table_scan(spark, data_dir, name)
+        if self._batches():
+            self.pending = materialize(self._not_landed(self.pending))
+
+    def _batches(self) -> list[str]:
+        return [f"{self._folder.path}/{name}" for name in self._folder.names() if name.isdigit()]
+
+    def _not_landed(self, archive: DataFrame) -> DataFrame:
+        if self._holds_files:
+            names = landed_names(self._spark, self._batches())
+            return archive.join(names, "file_name", "left_anti")
+        return archive.exceptAll(self._spark.read.schema(self._schema).parquet(*self._batches()))
+
+    def land(self, batch: ArrivalBatch) -> None:
+        """Add a batch of the pending rows, all at once."""
         draft = self._folder.draft_name()
         if self._holds_files:
-            land_files(rows, f"{self._folder.path}/{draft}")
+            land_files(batch.of(self.pending), f"{self._folder.path}/{draft}")
         else:
-            rows.write.parquet(f"{self._folder.path}/{draft}")
-        self._folder.reveal(draft, str(until))
-        self.landed_until = until
+            batch.of(self.pending).write.parquet(f"{self._folder.path}/{draft}")
+        self._folder.reveal(draft, str(len(self._batches())))
 
     def watch(self) -> DataFrame:
         """The folder as a stream."""
-        spark = self.archive.sparkSession
         if self._holds_files:
-            return watch_files(spark, self._folder.path)
-        return watch_feed(spark, self._folder.path, self.archive.schema)
+            return watch_files(self._spark, self._folder.path, self._batches())
+        return watch_feed(self._spark, self._folder.path, self._schema)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start a job from its checkpoint, let it process what has landed, and stop it."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings = {
-        # No job here emits rows when only the watermark moves, so batches without data are wasted.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # By default Spark starts one task per new file only to look at its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
-    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        # State is saved in one file per partition and batch, and Spark's default is 200 of them.
-        settings[SHUFFLE_PARTITIONS] = cores
-    with temporary_settings(spark, settings):
+    # A cached batch keeps all of its partitions, and Spark's default is 200 even on one machine.
+    per_core = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    settings = unset_among(spark, per_core) if is_local(spark) else {}
+    with few_listing_tasks(spark), temporary_settings(spark, settings):
         writer.trigger(availableNow=True).start().awaitTermination()
 
 
@@ -80,15 +88,11 @@ def replay(
     """
     spark, folder = warehouse.spark, job_folder(warehouse, job)
     inboxes = [Inbox(spark, data_dir, name, f"{folder}/{name}") for name in archives]
-    reached = [inbox.landed_until for inbox in inboxes]
-    after = None if None in reached else min(reached)
-    pending = arrival_batches(
-        (inbox.archive for inbox in inboxes), batches, inboxes[0].arrival_column, after
-    )
-    job_writer = writer(*(inbox.watch() for inbox in inboxes))
-    for batch in pending:
-        concurrently(spark, *(partial(inbox.land, batch.until) for inbox in inboxes))
-        catch_up(spark, job_writer)
-    if not pending:
-        # An earlier call may have been stopped between landing its last batch and processing it.
-        catch_up(spark, job_writer)
+    pending = (inbox.pending for inbox in inboxes)
+    # An earlier call may have been stopped between landing its last batch and processing it.
+    for batch in arrival_batches(pending, batches, inboxes[0].arrival_column) or [None]:
+        if batch:
+            concurrently(spark, *(partial(inbox.land, batch) for inbox in inboxes))
+        with few_listing_tasks(spark):
+            streams = [inbox.watch() for inbox in inboxes]
+        catch_up(spark, writer(*streams))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.operators.frames import cached
+from rollbook.sources.feeds import first_deliveries
 from rollbook.sources.warehouse import Release, Warehouse
 
 
@@ -50,30 +51,38 @@ def publishing(
 
     def write(batch: DataFrame, number: int) -> None:
         with _in_session(batch, warehouse.spark) as moved, cached(moved) as rows:
-            # Spark saves a batch's state only if every row is read, even of a skipped batch.
+            # Once the rows are in the cache, Spark plans joins with them by their real size.
             rows.write.format("noop").mode("append").save()
             with warehouse.release() as release:
                 if number > release.marks.get(mark, -1):
                     apply(release, rows)
                     release.marks[mark] = number
 
-    return _checkpointed(stream.writeStream.foreachBatch(write), warehouse, job)
+    checkpoint = f"{job_folder(warehouse, job)}/checkpoint"
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
-def mirroring(aggregates: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
-    """A writer that keeps a table equal to a small streaming aggregation."""
-    declare(warehouse, {table: dict(aggregates.dtypes)})
+def ledger_of(job: str) -> str:
+    """The table that lists the updates or files which a streaming job has taken in."""
+    return f"{job}_seen"
 
-    def write(rows: DataFrame, _number: int) -> None:
-        with warehouse.release() as release:
-            release.replace(table, rows)
 
-    writer = aggregates.writeStream.outputMode("complete").foreachBatch(write)
-    return _checkpointed(writer, warehouse, table)
+def publishing_changes(
+    updates: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    apply: Callable[[Release, DataFrame], object],
+) -> DataStreamWriter:
+    """Like :func:`publishing`, but with each ``update_id`` once, however late or often it comes.
+
+    A watermark would have to discard whatever lands after it. A ledger of ids discards nothing.
+    """
 
+    def apply_once(release: Release, batch: DataFrame) -> None:
+        with first_deliveries(release, ledger_of(job), batch) as changes:
+            apply(release, changes)
 
-def _checkpointed(writer: DataStreamWriter, warehouse: Warehouse, job: str) -> DataStreamWriter:
-    return writer.option("checkpointLocation", f"{job_folder(warehouse, job)}/checkpoint")
+    return publishing(updates, warehouse, job, apply_once)
 
 
 def added_up(totals: DataFrame, deltas: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.operators.frames import Tables, cached, labelled
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, rows_for
 from rollbook.plans.cleaning import clean_enrollments
 from rollbook.plans.master import applications
 from rollbook.schemas import STAGING_KEYS
 from rollbook.session import concurrently
 from rollbook.sources.raw import read_tables
 from rollbook.sources.warehouse import Release, Warehouse
-from rollbook.streaming.feeds import each_update_once
 from rollbook.streaming.replay import replay
-from rollbook.streaming.sinks import declare, publishing
+from rollbook.streaming.sinks import declare, publishing_changes
 
 ACCEPTED = "accepted_changes"
 QUARANTINED = "quarantined_changes"
@@ -35,12 +34,12 @@ PARENT_KEYS = {"opportunities": "opportunity_id", "cohorts": "cohort_code", "acc
 
 def with_verdicts(updates: DataFrame, parents: Tables) -> DataFrame:
     """Cleaned and typed changes, each with the first reason to refuse it or ``accepted``."""
-    rows = applications(
+    rows = batch = applications(
         clean_enrollments(updates),
         keep=["update_id", "change_type", F.isnotnull("apply_date").alias("has_date")],
     )
     for name, key in PARENT_KEYS.items():
-        keys = parents[name].select(key)
+        keys = rows_for(parents[name].select(key), batch, key)
         known = labelled(keys if name in STAGING_KEYS else keys.distinct(), **{f"in_{name}": True})
         rows = join_lookup(rows, known, key, "left")
     verdict = (
@@ -62,11 +61,11 @@ def staging_writer(updates: DataFrame, parents: Tables, warehouse: Warehouse) ->
         with cached(with_verdicts(batch, parents)) as rows:
             concurrently(
                 release.spark,
-                partial(release.append, ACCEPTED, rows.where(accepted)),
-                partial(release.append, QUARANTINED, rows.where(~accepted)),
+                partial(release.log, ACCEPTED, rows.where(accepted)),
+                partial(release.log, QUARANTINED, rows.where(~accepted)),
             )
 
-    return publishing(each_update_once(updates), warehouse, ACCEPTED, route)
+    return publishing_changes(updates, warehouse, ACCEPTED, route)
 
 
 def stream_enrollment_staging(

@@ -14,13 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollbook.functions.dates import shifted
 from rollbook.functions.identifiers import user_key
 from rollbook.functions.text import is_blank
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import rows_for
 from rollbook.operators.timelines import merge_sessions
 from rollbook.plans.changes import is_insert
 from rollbook.sources.warehouse import Release, Warehouse
-from rollbook.streaming.feeds import each_update_once, is_late
+from rollbook.streaming.feeds import is_late
 from rollbook.streaming.replay import replay
-from rollbook.streaming.sinks import declare, publishing
+from rollbook.streaming.sinks import declare, publishing_changes
 
 VISITS = "application_visits"
 COLUMNS = {
@@ -32,12 +32,17 @@ COLUMNS = {
 VISIT_GAP = timedelta(minutes=30)
 
 
-def extend_visits(release: Release, applications: DataFrame) -> None:
-    """Merge one-application visits into the stored visits that they can reach."""
+def extend_visits(release: Release, inserts: DataFrame) -> None:
+    """Merge new applications into the stored visits that they can reach."""
+    applications = inserts.select(
+        user_key("enrollment_id").alias("user_id"),
+        F.col("changed_at").alias("first_at"),
+        F.col("changed_at").alias("last_at"),
+        F.lit(1).alias("applications"),
+    )
     reach = applications.agg(shifted(F.min("first_at"), -VISIT_GAP)).scalar()
     recent = release.read(VISITS).where(F.col("last_at") >= reach)
-    users = applications.select("user_id").distinct()
-    reopened = join_lookup(recent, users, "user_id", "left_semi")
+    reopened = rows_for(recent, applications, "user_id")
     pieces = reopened.unionByName(applications)
     visits = merge_sessions(pieces, "user_id", "first_at", "last_at", "applications", VISIT_GAP)
     release.upsert(VISITS, visits, ["user_id", "first_at"], remove=reopened)
@@ -46,15 +51,8 @@ def extend_visits(release: Release, applications: DataFrame) -> None:
 def visits_writer(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``application_visits`` current from the inserts that are not late."""
     declare(warehouse, {VISITS: COLUMNS})
-    user = user_key("enrollment_id")
-    inserts = each_update_once(updates.where(is_insert() & ~is_late() & ~is_blank(user)))
-    applications = inserts.select(
-        user.alias("user_id"),
-        F.col("changed_at").alias("first_at"),
-        F.col("changed_at").alias("last_at"),
-        F.lit(1).alias("applications"),
-    )
-    return publishing(applications, warehouse, VISITS, extend_visits)
+    inserts = updates.where(is_insert() & ~is_late() & ~is_blank(user_key("enrollment_id")))
+    return publishing_changes(inserts, warehouse, VISITS, extend_visits)
 
 
 def stream_application_visits(

@@ -3,11 +3,11 @@
 from datetime import date
 from pathlib import Path
 
-import pytest
-
 from rollbook.jobs import exports, staging
+from rollbook.session import temporary_settings
 from rollbook.sources import csv_files
-from rollbook.sources.folders import Folder
+from rollbook.streaming import campaigns
+from rollbook.workbench.storage import raw_cohort_records
 from tests.odd_tables import FILE_NAMES
 from tests.support import assert_rows, rows, table, utc, write_inputs
 
@@ -28,6 +28,7 @@ CLEANED_REPORT = [
     "East,Unknown,done,campaign,50,0,0,Reach,4000,0.250000,1.000000,0.000000,2025-03-02",
     "West, padded ,done,campaign,1,1,1,Leads,1,1.000000,1.000000,1.000000,",
 ]
+LONG_NAME = "отчёт" * 40
 
 
 def deliver(folder: Path, name: str, lines: list[str]) -> str:
@@ -51,6 +52,7 @@ def test_records_must_have_closed_quotes_every_field_and_fitting_numbers(spark):
     verdicts = {
         '"a,""b""",1,0.25': ('a,"b"', 1),
         '"","2",': (None, 2),
+        'say "hi" now,4,': ('say "hi" now', 4),
         "NULL,,1e1": ("NULL", None),
         '"' + long_text.replace('"', '""') + '",3,': (long_text, 3),
         **dict.fromkeys(["a,1", "a,1,1,", '"a,1,1', 'a"b,1,1', "a,1.5,1", "a,2147483648,1"]),
@@ -62,17 +64,15 @@ def test_records_must_have_closed_quotes_every_field_and_fitting_numbers(spark):
     assert {row[1]: None if row[-1] else row[2:4] for row in parsed} == verdicts
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_landed_files_keep_their_names_on_any_file_system(spark, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(Folder, "mounted_path", lambda folder: None)
-    names = [*FILE_NAMES, "../up.csv", ".hidden", "a*[b].csv"]
+def test_landed_files_keep_their_names(spark):
+    names = [*FILE_NAMES, "../up.csv", ".hidden", "a*[b].csv", LONG_NAME]
     files = table(spark, "file_name string, file_text string", [(n, f"h\r\n{n}") for n in names])
     assert_rows(csv_files.read_lines(spark, exports.landed(files)), zip(names, names))
 
 
 def test_export_changes_no_value(spark, tmp_path):
     texts = [None, "", " ", "NULL", "#first", 'q"uote', "a,b", "back\\", "cr\rlf\r\nend\n", "é😀"]
+    texts.append("\0")
     df = table(spark, "text string, day date", [(text, date(1, 1, 1)) for text in texts])
     assert_rows(csv_files.csv_export(df, str(tmp_path / "out"), multi_line=True), df)
 
@@ -111,3 +111,50 @@ def test_an_older_cohort_file_merged_later_does_not_win(spark, warehouse, tmp_pa
         [(2, "conflict_in_file"), (3, "conflict_in_file"), (4, "null_code")],
     )
     assert_rows(warehouse.read("cohorts_quarantine"), [("a.csv", "broken")])
+
+
+def awkward_files(record: str) -> list[tuple]:
+    """Three files with two sound records and two lines of only white space each."""
+    body = [record, "", "  ", "\t", record]
+    return [
+        (LONG_NAME, utc("2025-08-01"), "\n".join(["", *body])),
+        ("blank.csv", utc("2025-08-02"), "\r\n".join(["\ufeff ", *body, ""])),
+        ("echo.csv", utc("2025-08-03"), "\n".join([record, *body]) + "\r"),
+    ]
+
+
+def white_space_lines(files: list[tuple]) -> list[tuple]:
+    return [(name, line) for name, _, _ in files for line in ("  ", "\t")]
+
+
+def test_all_cohort_jobs_agree_on_what_a_record_is(spark, warehouse, tmp_path):
+    files = awkward_files("Cohort#,B1,0,0,5")
+    names = [file[:1] for file in files]
+    data_dir = write_inputs(tmp_path / "in", cohort_exports=files)
+    assert_rows(raw_cohort_records(spark, data_dir).select("file_name"), names * 2)
+    loaded = exports.cohort_export_ingest(spark, data_dir, warehouse.root)
+    assert_rows(loaded.select("file_name"), names * 2)
+    assert_rows(warehouse.read("cohort_files"), [(*name, 2, 2) for name in names])
+    merged = exports.cohort_export_upsert(spark, data_dir, warehouse.root)
+    assert_rows(merged.select("cohort_code", "file_name"), [("B1", "echo.csv")])
+    for quarantine in ("cohort_files_quarantine", "cohorts_quarantine"):
+        assert_rows(warehouse.read(quarantine), white_space_lines(files))
+
+
+def test_all_campaign_jobs_agree_on_what_a_record_is(spark, warehouse, tmp_path):
+    files = awkward_files(AD_REPORT[1])
+    data_dir = write_inputs(tmp_path / "in", campaign_exports=files)
+    assert exports.campaign_export_cleanup(spark, data_dir, warehouse.root).count() == 6
+    counts = exports.export_footer_reconciliation(spark, data_dir)
+    assert_rows(counts.select("campaign_rows", "malformed_rows"), [(2, 2)] * 3)
+    totals = campaigns.stream_campaign_exports(spark, data_dir, warehouse.root)
+    assert_rows(totals.select("campaign_rows"), [(6,)])
+    for quarantine in ("campaign_files_quarantine", campaigns.QUARANTINE):
+        assert_rows(warehouse.read(quarantine), white_space_lines(files))
+
+
+def test_a_file_that_is_read_in_splits_loses_only_its_header(spark, tmp_path):
+    lines = [f"line {number}" for number in range(300)]
+    inbox = deliver(tmp_path / "inbox", "large.csv", lines)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert_rows(csv_files.read_lines(spark, inbox), [("large.csv", line) for line in lines[1:]])

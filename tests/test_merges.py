@@ -7,7 +7,7 @@ from rollbook.jobs import merges, staging
 from rollbook.schemas import MASTER_COLUMNS
 from rollbook.sources.feeds import arrival_batches
 from rollbook.sources.raw import table_scan
-from tests.support import assert_matches_sql, assert_rows, query, stop_at
+from tests.support import assert_matches_sql, assert_rows, query, stop_at, table, utc
 
 REJECTED_AFTER_FEEDS = """
 WITH staged_accounts AS {{account_upsert}}, staged_enrollments AS {{enrollment_upsert}}
@@ -27,7 +27,15 @@ def test_batches_cover_the_feed_once_and_in_order(spark, odd_dir):
     sizes = [batch.of(feed).count() for batch in batches]
     assert len(sizes) == 3 and min(sizes) > 0 and sum(sizes) == feed.count()
     assert [batch.after for batch in batches] == [None, batches[0].until, batches[1].until]
-    assert arrival_batches([feed], 3, after=batches[-1].until) == []
+    assert arrival_batches([feed.limit(0)], 3) == []
+
+
+@pytest.mark.parametrize("sizes", [(1, 1, 1), (1, 1, 500), (500, 1, 1), (1,) * 30 + (70,)])
+def test_three_instants_give_three_batches_however_rows_crowd(spark, sizes):
+    days = [(utc(f"2025-07-{day:02d}"),) for day, n in enumerate(sizes, 1) for _ in range(n)]
+    feed = table(spark, "received_at timestamp", days)
+    counts = [batch.of(feed).count() for batch in arrival_batches([feed], 3)]
+    assert len(counts) == 3 and min(counts) > 0 and sum(counts) == len(days)
 
 
 def test_old_enrollment_changes_undo_neither_updates_nor_deletes(spark, warehouse, odd_dir):

@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from rollbook.catalog import all_jobs
 from rollbook.definitions import definition
 from rollbook.schemas import ENROLLMENT_UPDATES
+from rollbook.sources.raw import read_tables
 from rollbook.sources.warehouse import Warehouse
-from rollbook.streaming import alerts, campaigns, daily_counts, visits
+from rollbook.streaming import alerts, campaigns, daily_counts, validation, visits
 from rollbook.streaming.feeds import watch_feed
 from rollbook.streaming.replay import catch_up
 from tests.odd_tables import FILE_NAMES
@@ -91,7 +92,28 @@ def test_alert_waits_for_slow_decisions_and_is_raised_once(warehouse, live_feed)
     assert rows(warehouse.read(alerts.ALERTS).select("update_id")) == [(1,)]
     send(writer, change(6, 41 * day, kind="update"))
     assert warehouse.read(alerts.ALERTS).count() == 1
-    assert warehouse.read(alerts.OPEN).isEmpty() and warehouse.read(alerts.DECISIONS).isEmpty()
+    assert warehouse.read(alerts.OPEN).isEmpty()
+
+
+def test_alerts_heed_files_that_land_a_month_out_of_order(warehouse, live_feed):
+    updates, send = live_feed
+    writer, day = alerts.alerts_writer(updates, warehouse), timedelta(days=1)
+    decision = {"kind": "update", "status": "Rejected"}
+    decided_ahead = change(2, day, opportunity="p", **decision)
+    send(writer, change(1, 0 * day), decided_ahead, change(3, 31 * day))
+    assert rows(warehouse.read(alerts.ALERTS).select("update_id")) == [(1,)]
+    earlier = [change(4, 0 * day, opportunity="p"), change(5, 0 * day, opportunity="q")]
+    send(writer, *earlier, change(6, day, **decision))
+    assert rows(warehouse.read(alerts.ALERTS).select("update_id")) == [(5,)]
+
+
+def test_staging_takes_a_file_a_month_out_of_order(spark, warehouse, live_feed, empty_dir):
+    updates, send = live_feed
+    writer = validation.staging_writer(updates, read_tables(spark, empty_dir), warehouse)
+    send(writer, change(1, timedelta(days=30)))
+    send(writer, change(2, timedelta(days=31)))
+    send(writer, change(3, timedelta(0)), change(3, timedelta(0)), change(1, timedelta(days=30)))
+    assert rows(warehouse.read(validation.QUARANTINED).select("update_id")) == [(1,), (2,), (3,)]
 
 
 def test_malformed_records_are_quarantined_under_their_file_name(spark, warehouse, tmp_path):
