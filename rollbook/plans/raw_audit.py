@@ -4,16 +4,21 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import read_epoch_date
-from rollbook.functions.identifiers import COHORT_TAG, OPPORTUNITY_PREFIX, USER_PREFIX
+from rollbook.functions.identifiers import (
+    COHORT_TAG,
+    OPPORTUNITY_PREFIX,
+    USER_PREFIX,
+    without_token,
+)
 from rollbook.functions.numbers import total
 from rollbook.functions.text import SENTINEL
 from rollbook.operators import joins, rules
 from rollbook.operators.duplicates import count_copies, duplicate_keys
-from rollbook.operators.frames import Tables, labelled, union_all
+from rollbook.operators.frames import Tables, aggregate_to_rows, labelled, record, union_all
 from rollbook.operators.rules import Rule
 from rollbook.schemas import CAMPAIGN_LABELS, CAMPAIGN_MEASURES
 
@@ -125,6 +130,10 @@ class Relationship:
     key: str
     token: str | None = None
 
+    def child_key(self) -> Column:
+        """The parent key that a child row names."""
+        return without_token(self.column, self.token) if self.token else F.col(self.column)
+
     def orphans(self, tables: Tables) -> DataFrame:
         """The column's original text for every child row without a parent."""
         child, parent = tables[self.child], tables[self.parent]
@@ -141,6 +150,10 @@ class Relationship:
         """The rows with ``child_table`` and ``child_column`` in front."""
         return labelled(df, child_table=self.child, child_column=self.column)
 
+    def own(self, df: DataFrame) -> DataFrame:
+        """Those of some labelled rows that are about this relationship."""
+        return df.where((df.child_table == self.child) & (df.child_column == self.column))
+
 
 RELATIONSHIPS = (
     Relationship("enrollments", "enrollment_id", "accounts", "user_id", USER_PREFIX),
@@ -169,30 +182,51 @@ def orphan_counts(tables: Tables) -> DataFrame:
     return union_all(link.label(link.counts(tables)) for link in RELATIONSHIPS)
 
 
-def _table_counts(table: str, df: DataFrame, as_of: date) -> DataFrame:
-    """Violations per rule of one table. All row rules share one scan."""
+def _row_counts(table: str, df: DataFrame, as_of: date) -> DataFrame:
+    """A table's surplus rows and broken row rules. Each different row is checked once."""
     checks = [*row_rules(table, as_of), *(rules.missing(col) for col in df.columns)]
-    rows_checked, copies = total("copies").alias("rows_checked"), F.col("copies")
-    surplus = count_copies(df).agg(rows_checked, total(copies - 1).alias("violations"))
-    counts = [
-        rules.count_violations(df, checks),
-        labelled(surplus, rule="surplus_row", column_name="*"),
-    ]
-    for col in UNIQUE_COLUMNS[table]:
-        violations = total(copies, F.isnotnull(col) & (copies > 1)).alias("violations")
-        repeated = count_copies(df.select(col)).agg(rows_checked, violations)
-        counts.append(labelled(repeated, rule="repeated", column_name=col))
-    return labelled(union_all(counts), table_name=table)
+    violations = {(table, rule.name, rule.column): total("copies", rule.broken) for rule in checks}
+    violations[table, "surplus_row", "*"] = total(F.col("copies") - 1)
+    rows = total("copies")
+    return _as_report(count_copies(df), {key: (rows, count) for key, count in violations.items()})
+
+
+def _key_counts(tables: Tables) -> DataFrame:
+    """Repeated and orphaned keys of all tables, from one shuffle of their key columns.
+
+    Each unique column is a *domain* of values, into which the columns that refer to it fall too.
+    """
+    domains = [(table, col) for table, cols in UNIQUE_COLUMNS.items() for col in cols]
+    uses = [(table, F.col(col), domain) for domain, (table, col) in enumerate(domains)]
+    parents = [domains.index((link.parent, link.key)) for link in RELATIONSHIPS]
+    uses += [(link.child, link.child_key(), parent) for link, parent in zip(RELATIONSHIPS, parents)]
+    cells = {table: [] for table, _, _ in uses}
+    for use, (table, key, domain) in enumerate(uses):
+        cells[table].append(record(domain=domain, key=key, use=use))
+    stacked = union_all(tables[table].select(F.inline(F.array(*cells[table]))) for table in cells)
+    rows_by_use = (F.count_if(F.col("use") == use).alias(f"use_{use}") for use in range(len(uses)))
+    by_key = stacked.groupBy("domain", "key").agg(*rows_by_use)
+
+    figures, is_filled = {}, F.isnotnull("key")
+    for use, (table, col) in enumerate(domains):
+        rows = F.col(f"use_{use}")
+        figures[table, "repeated", col] = total(rows), total(rows, is_filled & (rows > 1))
+    for use, (link, parent) in enumerate(zip(RELATIONSHIPS, parents), len(domains)):
+        orphans = joins.orphan_rows(f"use_{use}", f"use_{parent}")
+        figures[link.child, "orphan", link.column] = total(f"use_{use}"), orphans
+    return _as_report(by_key, figures)
+
+
+def _as_report(df: DataFrame, figures: dict[tuple[str, ...], tuple[Column, Column]]) -> DataFrame:
+    labels = [dict(zip(("table_name", "rule", "column_name"), key)) for key in figures]
+    aggregates = dict(zip(("rows_checked", "violations"), zip(*figures.values())))
+    return aggregate_to_rows(df, labels, aggregates)
 
 
 def audit_raw(tables: Tables, as_of: date) -> DataFrame:
-    """One row per table, rule and column of the six raw tables, also where nothing offends."""
-    orphaned = orphan_counts(tables).select(
-        F.col("child_table").alias("table_name"),
-        F.lit("orphan").alias("rule"),
-        F.col("child_column").alias("column_name"),
-        F.col("child_rows").alias("rows_checked"),
-        F.col("orphan_rows").alias("violations"),
-    )
-    counts = [_table_counts(name, df, as_of) for name, df in tables.items()]
-    return union_all([*counts, orphaned]).withColumn("passed", F.col("violations") == 0)
+    """One row per table, rule and column of the six raw tables, also where nothing offends.
+
+    Each table is scanned twice: once whole, and once for its key columns.
+    """
+    counts = [*(_row_counts(name, df, as_of) for name, df in tables.items()), _key_counts(tables)]
+    return union_all(counts).withColumn("passed", F.col("violations") == 0)
