@@ -19,11 +19,14 @@ from rollbook.sources.folders import materialize
 # In shorter names, one edit more often gives another name than a typo.
 MIN_TYPO_LENGTH = 8
 
-# Longer texts are taken for descriptions that may mention an institution, not for names.
-MAX_NAME_WORDS = 12
+# Words that initials may leave out.
+SMALL_WORDS = ["and", "at", "de", "for", "in", "of", "the"]
 
-# Single words up to this length may be an institution's initials.
-MAX_INITIALS = 6
+# Words that sentences about an institution have and its name has not.
+PROSE_WORDS = "am attend attended from graduated i is my so studied student study was went".split()
+
+# A word that numbers an institution: one with a digit, or a small Roman numeral.
+_NUMBER = r"\p{Nd}+|(?<!\S)[ivx]+(?!\S)"
 
 # Abbreviations that are common in institution names.
 ABBREVIATIONS = {
@@ -64,12 +67,18 @@ def account_clusters(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _with_standard_spelling(names: DataFrame, col: str) -> DataFrame:
-    """Add each name's typo group: its commonest ``standard_name`` and its ``group_names``."""
-    comparable = names.where(F.length(col) >= MIN_TYPO_LENGTH)
-    members = connected_components(links_by_one_edit(comparable, col))
+def _with_standard_spelling(
+    names: DataFrame, col: str, compared: Column | None = None
+) -> DataFrame:
+    """Add each name's typo group: its commonest ``standard_name`` and its ``group_names``.
+
+    ``compared`` is a text to compare in the name's place.
+    """
+    spelt = names.withColumn("spelling", F.col(col) if compared is None else compared)
+    comparable = spelt.where(F.length(col) >= MIN_TYPO_LENGTH)
+    members = connected_components(links_by_one_edit(comparable, "spelling"))
     grouped = (
-        names.withColumn("node", text_digest(col))
+        spelt.select(*names.columns, text_digest("spelling").alias("node"))
         .join(members, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
@@ -101,62 +110,125 @@ def _plain_words(text: Column) -> Column:
     )
 
 
-def _by_initials(candidates: DataFrame, entities: DataFrame) -> DataFrame:
-    """Give initials to the entity that has most of the learners among all with those initials."""
-    initials = F.regexp_replace("entity", r"(\S)\S* ?", "$1")
-    options = entities.where(F.col("entity").contains(" ")).groupBy(initials.alias("plain"))
-    favourites = options.agg(
-        F.max_by("entity", "learner_rows").alias("entity"),
-        ratio(F.max("learner_rows"), F.sum("learner_rows")).alias("confidence"),
+def _words() -> Column:
+    return F.split("plain", " ")
+
+
+def _prose_words(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word: word.isin(PROSE_WORDS)))
+
+
+def _contained_names(forms: DataFrame) -> DataFrame:
+    """Each ``text`` entity with the ``start`` and ``size`` of every other ``entity`` named in it.
+
+    A name is looked for only where its first two words stand, and only at its own length.
+    """
+
+    def pair_at(start: Column | int) -> Column:
+        return F.array_join(F.slice("words", start, 2), " ")
+
+    described = forms.withColumns({"form": text_digest("plain"), "words": _words()})
+    described = described.withColumn("length", F.size("words")).where("length > 1")
+    shapes = described.select(pair_at(1).alias("pair"), F.col("length").alias("size")).distinct()
+    pairs = F.transform(F.sequence(F.lit(1), F.size("words") - 1), pair_at)
+    places = described.select("form", "length", F.posexplode(pairs).alias("start", "pair"))
+    start, size, length = F.col("start"), F.col("size"), F.col("length")
+    fits = (start + size <= length) & (size < length)
+    fitting = join_lookup(places, shapes, "pair", only_if=fits)
+    spans = fitting.groupBy("form").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+
+    def with_digest(span: Column) -> Column:
+        phrase = F.array_join(F.slice("words", span["start"] + 1, span["size"]), " ")
+        return span.withField("form", text_digest(phrase))
+
+    phrases = described.join(spans, "form").select(
+        text_digest("entity").alias("text"),
+        "length",
+        _prose_words(F.col("words")).alias("text_prose"),
+        F.transform("spans", with_digest).alias("spans"),
     )
-    return favourites.where(F.col("confidence") > 0.5).join(candidates, "plain", "left_semi")
+    phrases = phrases.select("text", "length", "text_prose", F.inline("spans"))
+    names = described.select("form", "entity", _prose_words(F.col("words")).alias("name_prose"))
+    return join_lookup(phrases, names, "form").where(F.col("text") != text_digest("entity"))
 
 
-def _by_mention(descriptions: DataFrame, names: DataFrame) -> DataFrame:
-    """Give a description to the first, and there longest, name of several words that it holds."""
-    words, start = F.split("plain", " "), F.col("start")
-    phrases = (
-        descriptions.select(text_digest("plain").alias("description"), words.alias("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
-        .withColumn("words", F.slice("words", start, MAX_NAME_WORDS))
-        .withColumn("size", F.explode(F.sequence(F.lit(2), F.size("words"))))
-        .withColumn("plain", F.array_join(F.slice("words", 1, F.col("size")), " "))
-        .drop("words")
+def _by_mention(forms: DataFrame) -> DataFrame:
+    """Give a description to the first, and there longest, name in it that is no description itself.
+
+    A text around a name describes it, and is not just a longer name, if the other words are prose
+    or outnumber the name's own.
+    """
+    describes = (F.col("text_prose") > F.col("name_prose")) | (F.col("length") > 2 * F.col("size"))
+    mentions = materialize(_contained_names(forms).where(describes))
+    descriptions = mentions.select(F.col("text").alias("named")).distinct()
+    named = mentions.withColumn("named", text_digest("entity"))
+    of_names = join_lookup(named, descriptions, "named", "left_anti")
+    first = deduplicate(of_names, "text", [-F.col("start"), "size"]).select("text", "entity")
+    members = forms.select("plain", text_digest("entity").alias("text"))
+    return join_lookup(members, first, "text").drop("text")
+
+
+def _by_initials(names: DataFrame) -> DataFrame:
+    """Each form that spells some entities' initials, and the one with most of their learners."""
+    entities = names.groupBy("entity").agg(F.sum("learner_rows").alias("learner_rows"))
+    words = F.split("entity", " ")
+    spellings = (
+        F.array_join(F.transform(chosen, lambda word: F.left(word, F.lit(1))), "")
+        for chosen in (words, F.filter(words, lambda word: ~word.isin(SMALL_WORDS)))
+    )
+    options = (
+        entities.where(F.col("entity").rlike(r"\S\S"))
+        .withColumn("initials", F.explode(F.array_distinct(F.array(*spellings))))
+        .where(F.length("initials") > 1)
+    )
+    favourites = options.groupBy("initials").agg(
+        F.max_by("entity", "learner_rows").alias("entity"),
+        ratio(F.max("learner_rows"), F.sum("learner_rows")).alias("confidence"),
+    )
+    # Initials are one word, or single letters that had dots between them.
+    spelt = names.where(~F.col("plain").contains(" ") | ~F.col("plain").rlike(r"\S\S"))
+    spelt = spelt.select("plain", F.replace("plain", F.lit(" "), F.lit("")).alias("initials"))
+    is_clear = F.col("confidence") > 0.5
+    return spelt.join(favourites, "initials").select(
+        "plain",
+        F.when(is_clear, F.col("entity")).alias("entity"),
+        F.when(is_clear, "initials").alias("method"),
+        F.when(is_clear, F.col("confidence")).alias("confidence"),
     )
-    mentions = join_lookup(phrases, names.select("plain", "entity"), "plain").drop("plain")
-    first = deduplicate(mentions, "description", [-start, "size"])
-    resolved = descriptions.join(first, text_digest("plain") == F.col("description"))
-    return resolved.select("plain", "entity")
 
 
 def institution_entities(learners: DataFrame) -> DataFrame:
-    """Resolve every raw ``institution`` text to an entity.
+    """Resolve every raw ``institution`` text to an entity, trying every method on every text.
 
     An entity is named by its commonest spelling, in mixed case if there is one.
     ``method`` tells how: ``name`` (equal but for case, accents, punctuation and abbreviations),
-    ``typo``, ``initials``, ``mention`` (inside a pasted description), or ``unresolved`` for short
-    or long texts that fit no entity and so stay one of their own. For initials, ``confidence`` is
-    the entity's share of the learners among all entities with those initials.
+    ``typo`` (never across different numbers), ``initials`` (with or without small words),
+    ``mention`` (inside a description), or ``unresolved`` for prose, symbols and disputed initials
+    that fit no entity and so stay one of their own. For initials, ``confidence`` is the entity's
+    share of the learners among all entities with those initials.
     """
     texts = materialize(
         _written_names(learners, F.col("institution"), "institution").withColumn(
             "plain", F.array_join(_plain_words(F.col("institution")), " ")
         )
     )
-    forms = texts.groupBy("plain").agg(F.sum("learner_rows").alias("learner_rows"))
-    word_count = F.size(F.split("plain", " "))
-    is_short = (word_count == 1) & (F.length("plain") <= MAX_INITIALS)
-    is_long = word_count > MAX_NAME_WORDS
-
-    spelt = _with_standard_spelling(forms.where(~is_short & ~is_long), "plain")
-    names = materialize(spelt.withColumnRenamed("standard_name", "entity"))
-    entities = names.groupBy("entity").agg(F.sum("learner_rows").alias("learner_rows"))
-    method = F.when(F.col("plain") == F.col("entity"), "name").otherwise("typo")
-    matches = [
-        names.select("plain", "entity", method.alias("method")),
-        labelled(_by_initials(forms.where(is_short), entities), method="initials"),
-        labelled(_by_mention(forms.where(is_long), names), method="mention"),
-    ]
+    worded = texts.where(F.col("plain") != "")
+    forms = worded.groupBy("plain").agg(F.sum("learner_rows").alias("learner_rows"))
+    # With its numbers written twice, a name is at least two edits from one with other numbers.
+    numbers = F.array_join(F.regexp_extract_all("plain", F.lit(_NUMBER), 0), " ")
+    spelt = _with_standard_spelling(forms, "plain", F.concat_ws("#", "plain", numbers))
+    forms = materialize(spelt.withColumnRenamed("standard_name", "entity"))
+
+    mentions = materialize(labelled(_by_mention(forms), method="mention"))
+    names = forms.join(mentions, "plain", "left_anti")
+    initials = materialize(_by_initials(names))
+    method = (
+        F.when(F.col("plain") != F.col("entity"), "typo")
+        .when(_prose_words(_words()) == 0, "name")
+        .alias("method")
+    )
+    own = names.join(initials, "plain", "left_anti").select("plain", "entity", method)
+    matches = [own, initials, mentions]
     resolved = materialize(
         join_lookup(texts, union_all(matches, fill_missing=True), "plain", "left")
         .withColumn("entity", F.coalesce("entity", F.nullif("plain", F.lit("")), "institution"))

@@ -57,3 +57,37 @@ def test_applications_are_counted_under_the_entity_and_none_is_lost(spark, odd_d
     assert [tuple(map(sum, zip(*found.values())))] == query(odd_dir, counts)
     north = [figures for name, figures in found.items() if name and name.endswith("cole Nord")]
     assert north == query(odd_dir, counts + " WHERE institution LIKE '_cole Nord'")
+
+
+def entities_of(spark, counts: dict[str, int]) -> dict[str, tuple[str, str]]:
+    texts = [(text,) for text, count in counts.items() for _ in range(count)]
+    found = institution_entities(table(spark, "institution string", texts)).collect()
+    return {row.institution: (row.entity_name, row.method) for row in found}
+
+
+def test_every_method_is_tried_on_texts_of_any_length(spark):
+    twelve = "Royal Free School for Applied Marine and Coastal Sciences of Upper Vanel"
+    thirteen = "New Open College for Advanced Mining and Desert Studies of Lower West Ulm"
+    expected = {
+        "4th District School Oro": (50, "4th District School Oro", "name"),
+        "5th District School Oro": (40, "5th District School Oro", "name"),
+        "45th District School Oro": (1, "45th District School Oro", "name"),
+        "5th Distrct School Oro": (1, "5th District School Oro", "typo"),
+        "Vanel Lyceum II": (3, "Vanel Lyceum II", "name"),
+        "Vanel Lyceum III": (2, "Vanel Lyceum III", "name"),
+        twelve: (2, twelve, "name"),
+        twelve.replace("Marine", "Marime"): (1, twelve, "typo"),
+        thirteen: (2, thirteen, "name"),
+        thirteen.replace("Mining", "Minng"): (1, thirteen, "typo"),
+        f"I attended {thirteen}": (1, thirteen, "mention"),
+        "NOCAMDSLWU": (1, thirteen, "initials"),
+        "Oro University": (1, "Oro University", "name"),
+        "North Oro University": (1, "North Oro University", "name"),
+        "I study at Oro University": (5, "Oro University", "mention"),
+        f"I study at Oro University{FILLER}": (1, "Oro University", "mention"),
+        ORO: (1, ORO, "name"),
+        "OIT": (1, ORO, "initials"),
+        "O.I.T.": (1, ORO, "initials"),
+    }
+    found = entities_of(spark, {text: count for text, (count, *_) in expected.items()})
+    assert found == {text: tuple(result) for text, (_, *result) in expected.items()}
