@@ -165,14 +165,16 @@ def foreign_key_candidates(
         for name, df in tables.items()
     }
     columns = [(name, col) for name, df in texts.items() for col in df.columns]
-    if len(columns) > 64:
-        raise ValueError(f"a mask has room for 64 text columns, not {len(columns)}")
+    words = (
+        F.expr(f"bit_or(if(column_id div 64 = {word}, shiftleft(1L, column_id % 64), 0))")
+        for word in range(len(columns) // 64 + 1)
+    )
     masks = (
         profiling.numbered_cells(texts)
         .withColumn("column_value", user_key("column_value"))
         .where(~is_missing(F.col("column_value")))
         .groupBy("column_value")
-        .agg(F.expr("bit_or(shiftleft(1L, column_id))").alias("mask"))
+        .agg(F.array(*words).alias("mask"))
         .groupBy("mask")
         .count()
     )
@@ -184,7 +186,9 @@ def foreign_key_candidates(
         if child[0] != key[0]
     ]
     fields = ", ".join([*(f"{name} string" for name in names), "child int", "parent int"])
-    in_child, in_parent = F.getbit("mask", "child") == 1, F.getbit("mask", "parent") == 1
+    in_child, in_parent = (
+        F.expr(f"getbit(mask[{side} div 64], {side} % 64) = 1") for side in ("child", "parent")
+    )
     return (
         masks.select("mask", "count", F.inline(constant_records(pairs, fields)))
         .groupBy(*names)

@@ -63,16 +63,15 @@ def _as_rules(accepted: DataFrame, test: Column) -> DataFrame:
     return accepted.groupBy(*COLUMN, "rows_checked", "rule", "trait").agg(
         F.concat(subject, test).alias("condition"),
         (F.col("rows_checked") - F.sum("rows")).alias("violations"),
-        F.count("*").alias("outcomes"),
     )
 
 
-def _listing_rules(values: DataFrame, rare: float, max_listed: int) -> DataFrame:
+def _listing_rules(values: DataFrame, rare: float) -> DataFrame:
     """Accept the outcomes that are not rare, of which there are at most 1 / ``rare``."""
     common = _outcomes(values, LISTED_TRAITS, rare).where(ratio("rows", "rows_checked") >= rare)
     literal = F.format_string("'%s'", F.regexp_replace("outcome", r"['\\]", r"\\$0"))
     test = F.format_string(" IN (%s)", F.array_join(F.sort_array(F.collect_list(literal)), ", "))
-    return _as_rules(common, test).where(F.col("outcomes") <= max_listed)
+    return _as_rules(common, test)
 
 
 def _range_rules(outcomes: DataFrame, rare: float) -> DataFrame:
@@ -87,9 +86,7 @@ def _range_rules(outcomes: DataFrame, rare: float) -> DataFrame:
     return _as_rules(central, test)
 
 
-def suggest_rules(
-    tables: Tables, min_support: float = 0.95, rare: float = 0.005, max_listed: int = 12
-) -> DataFrame:
+def suggest_rules(tables: Tables, min_support: float = 0.95, rare: float = 0.005) -> DataFrame:
     """Rules that at least ``min_support`` of a column's rows keep, with their exact violations.
 
     ``condition`` is SQL that sound rows satisfy, ready for ``rules.satisfying``. It is null for the
@@ -133,7 +130,7 @@ def suggest_rules(
     ranges = [_outcomes(texts, TEXT_RANGES, rare), _outcomes(numbers, NUMBER_RANGES, rare)]
     candidates = [
         columns.select(*COLUMN, F.inline(whole_column)),
-        _listing_rules(texts, rare, max_listed),
+        _listing_rules(texts, rare),
         _range_rules(union_all(ranges), rare),
     ]
     needed_support = F.when(F.col("rule") == "unique", 1 - rare).otherwise(min_support)

@@ -33,3 +33,9 @@ def test_conditions_count_the_stated_violations(spark, odd_dir):
         checks = [rules.satisfying(row.rule, row.column_name, row.condition) for row in own]
         counted = rules.count_violations(df, checks).drop("rows_checked")
         assert_rows(counted, [(row.rule, row.column_name, row.violations) for row in own])
+
+
+def test_a_domain_of_thirty_values_is_suggested(spark):
+    df = table(spark, "region string", [(f"region {n % 30}",) for n in range(300)])
+    [rule] = suggest_rules({"things": df}).where("rule = 'domain'").collect()
+    assert rule.violations == 0 and rule.condition.count("'region ") == 30
