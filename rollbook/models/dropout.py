@@ -1,12 +1,13 @@
 """Who is likely to drop out: logistic regression on profile, opportunity and schedule."""
 
+import logging
 from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import completed_years, utc_day
@@ -14,15 +15,19 @@ from rollbook.functions.numbers import ratio
 from rollbook.jobs.loads import current_master
 from rollbook.operators.frames import constant_table
 from rollbook.operators.joins import join_lookup
+from rollbook.operators.ranking import with_total_before
 from rollbook.plans.journeys import finished_applications
 from rollbook.schemas import MASTER_KEY
 from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LEARN_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
-# The mark that holds the folder of the current model, and the table with its quality.
+# The marks with the current model's folder and with how its fit ended, and its table of quality.
 MODEL = "dropout_model"
+FIT = "dropout_model_fit"
 QUALITY = "dropout_model_quality"
 
 LABELS = ("category", "opportunity_code", "degree", "country", "institution")
@@ -32,7 +37,7 @@ BANDS = ("lead_band", "length_band", "age_band")
 HASHED_FEATURES = 2**16
 # The pull of each coefficient toward zero; a label needs a few dozen rows to overcome it.
 RIDGE = 10.0
-SCORE_STEPS = 100_000
+MAX_ITERATIONS = 500
 
 
 def _band(value: Column, width: int, low: int, high: int) -> Column:
@@ -65,8 +70,9 @@ def fit(learning: DataFrame) -> LogisticRegressionModel:
     """Fit on :func:`examples`. One featureless row of each outcome keeps any input learnable."""
     prior = constant_table(learning.sparkSession, [{"label": 0}, {"label": 1}], "label int")
     rows = learning.select(*LABELS, *BANDS, F.col("dropped").cast("int").alias("label"))
+    ridge = RIDGE / (learning.count() + 2)
     regression = LogisticRegression(
-        regParam=RIDGE / (learning.count() + 2), standardization=False, maxIter=40, tol=1e-5
+        regParam=ridge, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-5
     )
     return regression.fit(_hashed(rows.unionByName(prior, allowMissingColumns=True)))
 
@@ -87,19 +93,16 @@ def with_baseline(rows: DataFrame, learning: DataFrame) -> DataFrame:
 
 
 def areas_under_roc(scored: DataFrame, scores: list[str]) -> DataFrame:
-    """Per ``scorer``, the chance that it ranks a dropout above a completion.
-
-    Scores are counted in ``SCORE_STEPS`` steps, so no more than that many rows are ever ordered.
-    """
-    steps = (
+    """Per ``scorer``, the exact chance that it ranks a dropout above a completion."""
+    ties = (
         scored.unpivot("dropped", scores, "scorer", "score")
-        .groupBy("scorer", F.floor(F.col("score") * SCORE_STEPS).alias("step"))
+        .groupBy("scorer", "score")
         .agg(F.count_if("dropped").alias("dropouts"), F.count_if(~F.col("dropped")).alias("others"))
     )
-    others_so_far = F.sum("others").over(Window.partitionBy("scorer").orderBy("step"))
-    wins = F.col("dropouts") * (others_so_far - F.col("others") / 2)
-    area = ratio(ratio(F.sum("wins"), F.sum("dropouts")), F.sum("others"))
-    return steps.withColumn("wins", wins).groupBy("scorer").agg(area.alias("area_under_roc"))
+    ranked = with_total_before(ties, "scorer", ["score"], "others", "others_below")
+    wins = F.col("dropouts") * (F.col("others_below") + F.col("others") / 2)
+    area = ratio(ratio(F.sum(wins), F.sum("dropouts")), F.sum("others"))
+    return ranked.groupBy("scorer").agg(area.alias("area_under_roc"))
 
 
 def dropout_risk_model(
@@ -114,10 +117,15 @@ def dropout_risk_model(
     learning, later = rows.where(is_early), rows.where(~is_early)
     warehouse = Warehouse(spark, warehouse_dir)
     folder = f"{warehouse.root}/{MODEL}/{uuid4().hex}"
-    fit(learning).save(folder)
+    model = fit(learning)
+    model.save(folder)
+    iterations = model.summary.totalIterations
+    if iterations >= MAX_ITERATIONS:
+        log.warning("the dropout model has not converged after %d iterations", iterations)
     scored = with_risk(later, LogisticRegressionModel.load(folder))
     quality = areas_under_roc(with_baseline(scored, learning), ["risk", "baseline"])
     with warehouse.release() as release:
         release.replace(QUALITY, quality)
         release.marks[MODEL] = folder
+        release.marks[FIT] = {"iterations": iterations, "converged": iterations < MAX_ITERATIONS}
     return scored.select(*MASTER_KEY, "dropped", "risk")

@@ -41,7 +41,8 @@ def test_dropout_risk_ranks_better_than_the_category_rate(spark, warehouse, samp
         for name, part in {"risk": scored, "baseline": later}.items()
     }
     assert areas["risk"] > areas["baseline"] + 0.02
-    assert dict(rows(warehouse.read(dropout.QUALITY))) == pytest.approx(areas, abs=1e-4)
+    assert dict(rows(warehouse.read(dropout.QUALITY))) == pytest.approx(areas, abs=1e-12)
+    assert warehouse.snapshot().marks[dropout.FIT]["converged"]
 
 
 def test_dropout_risk_ignores_later_outcomes_and_accepts_unseen_values(spark, warehouse, empty_dir):
