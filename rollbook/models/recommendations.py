@@ -58,17 +58,21 @@ def recommend(users: DataFrame, suggestions: DataFrame, places: int) -> DataFram
     Whatever ranks below the first ``places`` plus the number taken for a source is beaten by enough
     others, so reading each source's list that far gives exactly the best of the whole catalogue.
     """
+    sources = F.explode(F.array_append("items", F.lit(None).cast("string"))).alias("source")
     wanted = (
-        users.repartition(shuffle_partitions(users.sparkSession), "user_id")
-        .withColumn("source", F.explode(F.array_append("items", F.lit(None).cast("string"))))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("items") + places)))
+        users.select("user_id", (F.size("items") + places).alias("depth"), "items")
+        .select("user_id", "depth", sources)
+        .repartition(shuffle_partitions(users.sparkSession), "user_id", "source")
+        .select("user_id", "source", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
     )
+    pair = ["user_id", "opportunity_code"]
+    taken = users.select("user_id", F.explode("items").alias("opportunity_code"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "opportunity_code")
     return (
         join_lookup(wanted, suggestions, ["source", "rank"], match_nulls=True)
-        .where(~F.array_contains("items", F.col("opportunity_code")))
-        .groupBy("user_id", "opportunity_code")
+        .groupBy(*pair)
         .agg(F.max("score").alias("score"))
+        .join(taken, pair, "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .select("user_id", "place", "opportunity_code", "score")

@@ -2,17 +2,19 @@
 
 import re
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.catalog import all_jobs
+from rollbook.models.recommendations import recommend
 from rollbook.operators.joins import join_lookup
 from rollbook.operators.ranking import sample_per_group
 from rollbook.plans import cleaning, master
 from rollbook.schemas import RAW_TABLES
 from rollbook.session import temporary_settings
 from rollbook.sources.raw import read_tables
-from tests.support import assert_rows, final_plan, sample_dir
+from tests.support import assert_rows, final_plan, sample_dir, table
 
 JOBS = all_jobs()
 
@@ -32,8 +34,8 @@ def large(spark):
         yield sample_dir("sf0.001")
 
 
-def scans(plan: str, table: str) -> list[str]:
-    return re.findall(rf"FileScan.*/{table}\.parquet.*", plan)
+def scans(plan: str, name: str) -> list[str]:
+    return re.findall(rf"FileScan.*/{name}\.parquet.*", plan)
 
 
 def test_cleaning_is_one_pass_without_shuffle_or_python(spark):
@@ -112,3 +114,33 @@ def test_master_splits_a_user_with_a_third_of_the_enrollments(spark):
         user_joins = re.findall(r"SortMergeJoin(\S*) \[user_id", final_plan(split))
     assert user_joins == ["(skew=true)"] * 2
     assert_rows(split, master.build_master(tables))
+
+
+def test_raw_audit_scans_no_table_more_than_twice(spark, large):
+    plan = final_plan(JOBS["failed_raw_checks"](spark, large))
+    assert [len(scans(plan, name)) for name in RAW_TABLES] == [2] * len(RAW_TABLES)
+
+
+def test_a_user_lies_in_one_or_two_master_files_per_category(spark, warehouse, large):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        JOBS["etl_master_refresh"](spark, large, warehouse.root)
+    [(files, most)] = duckdb.sql(
+        f"""WITH master AS (SELECT *, filename FROM '{warehouse.root}/master/**/*.parquet'),
+            ranges AS (
+                SELECT filename, _bucket, min(user_id) AS low, max(user_id) AS high
+                FROM master GROUP BY ALL
+            )
+            SELECT (SELECT count(*) FROM ranges), max(files) FROM (
+                SELECT count(DISTINCT ranges.filename) AS files FROM master JOIN ranges
+                ON user_id BETWEEN low AND high GROUP BY user_id, ranges._bucket
+            )"""
+    ).fetchall()
+    assert files >= 16 and most <= 2
+
+
+def test_recommendations_expand_rows_that_carry_no_basket(spark, large):
+    users = table(spark, "user_id string, items array<string>", [("u", ["a", "b"])])
+    fields = "source string, opportunity_code string, score double, rank int"
+    plan = final_plan(recommend(users, table(spark, fields, [("a", "c", 0.5, 1)]), 10))
+    [expansion] = re.findall(r"Generate explode\(sequence.*", plan)
+    assert "items" not in expansion
