@@ -13,10 +13,23 @@ from rollbook.schemas import CAMPAIGN_LABELS
 PRICED_PER_THOUSAND = "Reach"
 
 
+def _unit() -> Column:
+    return F.when(F.col("result_type") == PRICED_PER_THOUSAND, 1000).otherwise(1)
+
+
+def _is_misstated(percent: int) -> Column:
+    """Whether the stated cost is off by more than ``percent``, judged in whole millionths."""
+    stated, spend = (
+        (F.col(amount) * 1_000_000).cast("decimal(18,0)")
+        for amount in ("cost_per_result", "amount_spent_aed")
+    )
+    error = F.abs(stated * F.col("result").cast("decimal(19,0)") - spend * _unit())
+    return is_true(error > F.floor(spend * _unit() * percent / 100))
+
+
 def unit_cost(spend: str, results: str) -> Column:
     """Spend per result in the unit that the row's ``result_type`` is priced in."""
-    unit = F.when(F.col("result_type") == PRICED_PER_THOUSAND, 1000).otherwise(1)
-    return ratio(spend, results) * unit
+    return ratio(spend, results) * _unit()
 
 
 def campaign_totals() -> list[Column]:
@@ -37,7 +50,7 @@ def campaign_summary(campaigns: DataFrame) -> DataFrame:
     )
 
 
-def cost_outliers(campaigns: DataFrame, factor: float = 3, tolerance: float = 0.01) -> DataFrame:
+def cost_outliers(campaigns: DataFrame, factor: float = 3, percent: int = 1) -> DataFrame:
     """Campaigns that cost over ``factor`` times their type's median or misstate their unit cost."""
     paid = campaigns.where((F.col("amount_spent_aed") > 0) & (F.col("result") > 0)).select(
         "ad_account_name",
@@ -45,14 +58,15 @@ def cost_outliers(campaigns: DataFrame, factor: float = 3, tolerance: float = 0.
         "result_type",
         "cost_per_result",
         unit_cost("amount_spent_aed", "result").alias("unit_cost"),
+        _is_misstated(percent).alias("misstated"),
     )
     medians = exact_median(paid, "result_type", "unit_cost", "median_cost")
     cost = F.col("unit_cost")
     return (
         join_lookup(paid, medians, "result_type", match_nulls=True)
         .withColumn("expensive", cost > F.col("median_cost") * factor)
-        .withColumn("misstated", is_true(F.abs(F.col("cost_per_result") - cost) > cost * tolerance))
         .where(F.col("expensive") | F.col("misstated"))
+        .select(*paid.columns[:-1], "median_cost", "expensive", "misstated")
     )
 
 
