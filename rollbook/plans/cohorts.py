@@ -13,25 +13,33 @@ from rollbook.plans.master import applications
 from rollbook.sources.folders import materialize
 
 
-def fill_rates(cohorts: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Each cohort's places against its learners in cleaned enrollments, and when it filled up."""
-    sizes = (
+def sizes(cohorts: DataFrame) -> DataFrame:
+    """Each ``cohort_code`` with its greatest ``size``, or null if none is above zero."""
+    return (
         cohorts.where(F.isnotnull("cohort_code"))
         .groupBy("cohort_code")
         .agg(F.max(F.when(F.col("size") > 0, F.col("size"))).alias("size"))
     )
-    arrivals = materialize(
-        applications(enrollments)
-        .where(F.isnotnull("cohort_code") & ~is_blank(F.col("user_id")))
+
+
+def arrivals(placements: DataFrame) -> DataFrame:
+    """One row per cohort and user among applications, with the user's earliest ``arrival``."""
+    return (
+        placements.where(F.isnotnull("cohort_code") & ~is_blank(F.col("user_id")))
         .groupBy("cohort_code", "user_id")
         .agg(F.min("apply_date").alias("arrival"))
         .drop("user_id")
     )
-    head_counts = arrivals.groupBy("cohort_code").count()
-    last_seats = nth_earliest(arrivals, "cohort_code", "arrival", sizes, "size")
+
+
+def fill_rates(cohorts: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Each cohort's places against its learners in cleaned enrollments, and when it filled up."""
+    places, learners = sizes(cohorts), materialize(arrivals(applications(enrollments)))
+    head_counts = learners.groupBy("cohort_code").count()
+    last_seats = nth_earliest(learners, "cohort_code", "arrival", places, "size")
     assigned, size = F.zeroifnull("count"), F.col("size")
     return (
-        sizes.join(head_counts, "cohort_code", "left")
+        places.join(head_counts, "cohort_code", "left")
         .join(last_seats, "cohort_code", "left")
         .select(
             "cohort_code",
