@@ -1,14 +1,15 @@
 """The rows behind each audit finding."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.functions.dates import DAY_FIRST, DAY_FIRST_DASHED, ISO_DATE
+from rollbook.functions.dates import DAY_FIRST, DAY_FIRST_DASHED, ISO_DATE, read_instant
 from rollbook.functions.identifiers import COHORT_TAG, USER_PREFIX
 from rollbook.functions.text import SENTINEL
-from rollbook.jobs.loads import current_master, master_extract
-from rollbook.operators import checks
+from rollbook.jobs.loads import MASTER_TABLE, current_master, loaded_warehouse, master_extract
+from rollbook.operators import checks, rules
 from rollbook.plans import load_audit, raw_audit
-from rollbook.plans.cleaning import clean_cohorts
+from rollbook.plans.cleaning import clean_cohorts, clean_enrollments, unreadable_instant
 from rollbook.plans.raw_audit import CODE_LENGTH, NOT_IN_A_CODE
 from rollbook.schemas import CAMPAIGN_MEASURES, EXPORT_TIME, MASTER_KEY, RAW_TABLES
 from rollbook.sources.raw import read_tables, table_scan
@@ -218,22 +219,38 @@ FROM {{etl_master_refresh}}
 """
 
 
-def rows_left_out_of_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joined rows against the master's rows."""
-    return checks.reconcile_counts(master_extract(spark, data_dir), current_master(spark, data_dir))
-
-
-MASTER_SCORECARD_SQL = """
-SELECT count(*) AS total_rows, 0::BIGINT AS nulls_in_critical, 0::BIGINT AS duplicate_rows,
-       count(*) FILTER (end_date < start_date) AS invalid_dates,
-       count(*) FILTER (greatest(birth_date, apply_date) > TIMESTAMP '2025-07-01') AS future_dates
-FROM {{etl_master_refresh}}
+def rows_left_out_of_master(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The joined rows against the rows of the stored master."""
+    stored = loaded_warehouse(spark, data_dir, warehouse_dir).read(MASTER_TABLE)
+    return checks.reconcile_counts(master_extract(spark, data_dir), stored)
+
+
+ENROLLMENT_SCORECARD_SQL = """
+WITH keys AS (
+    SELECT count(*) AS copies FROM {{clean_enrollments}}
+    GROUP BY enrollment_id, learner_id, assigned_cohort
+)
+SELECT count(*) AS total_rows,
+       count(*) - count(enrollment_id || learner_id || assigned_cohort) AS nulls_in_critical,
+       (SELECT count(*) FROM keys WHERE copies > 1) AS duplicate_rows,
+       count(apply_date) FILTER ({{instant(apply_date)}} IS NULL) AS invalid_dates,
+       count(*) FILTER ({{instant(apply_date)}} > TIMESTAMP '2025-07-01') AS future_dates
+FROM {{clean_enrollments}}
 """
 
 
-def master_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard of the master itself, after copies and disputed keys have gone."""
-    return load_audit.scorecard(current_master(spark, data_dir), EXPORT_TIME)
+def enrollment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard of the cleaned enrollments, before the load settles their keys."""
+    applied_at = read_instant(F.col("apply_date"))
+    date_rules = [
+        unreadable_instant("apply_date").named("invalid_dates"),
+        rules.future("apply_date", EXPORT_TIME, applied_at).named("future_dates"),
+    ]
+    enrollments = clean_enrollments(table_scan(spark, data_dir, "enrollments"))
+    key = ["enrollment_id", "learner_id", "assigned_cohort"]
+    return checks.quality_summary(enrollments, key, date_rules)
 
 
 DEFECTS_IN_MASTER_SQL = """
