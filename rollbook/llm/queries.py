@@ -47,32 +47,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is toxic, with its telling terms and its nearest example."""
+    """How likely each document is toxic, with its telling terms and its nearest examples."""
     docs = read_table(spark, data_dir, "documents")
     scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
-    nearest = F.get("evidence", 0)
-    return scored.select(
-        "doc_id",
-        is_held_out().alias("held_out"),
-        "score",
-        "predicted",
-        F.array_join("terms", " ").alias("terms"),
-        nearest["example_id"].alias("nearest_example"),
-        nearest["cosine"].alias("nearest_cosine"),
-    )
+    held_out = is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "terms", "evidence")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, and the one with the fewest edits."""
+    """Whether each document contains benchmark items, which ones, and with how many edits."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    closest = F.array_min(F.transform("matches", lambda m: F.array(m["edits"], m["item_id"])))
-    return find_contamination(docs, benchmark).select(
-        "doc_id",
-        "contaminated",
-        F.size("matches").alias("n_items"),
-        closest[1].alias("closest_item"),
-        closest[0].alias("closest_edits"),
-    )
+    found = find_contamination(docs, benchmark)
+    return found.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
