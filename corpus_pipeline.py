@@ -18,11 +18,12 @@ from rollbook.llm.toxicity import drop_toxic, fit_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble those among them which ``labels`` marks as toxic.
+    """Drop the documents that resemble the ``documents`` which ``labels`` marks as toxic.
 
     Null and empty texts stay, repeated rows share their fate, and without labels everything stays.
     """
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return drop_toxic(docs, model)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
