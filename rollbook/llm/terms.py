@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import total
-from rollbook.llm.arrays import SparseRows, ranges
+from rollbook.llm.arrays import SparseRows
 from rollbook.llm.execution import Columns, map_batches, text_or_empty
 from rollbook.llm.words import Words, as_numpy
 
@@ -27,9 +27,9 @@ STEM_LENGTHS = range(3, 9)
 # The least G statistic of a term. Chance reaches it about once in a hundred thousand terms.
 MIN_SIGNIFICANCE = 18.0
 
-# A term must be among this many strongest of some positive text. Otherwise many near copies of one
-# such text would bring all of its words into the vocabulary.
-TERMS_PER_TEXT = 3
+# How many times as common a term must be in positive texts as in others. Among many examples,
+# even everyday words differ significantly.
+MIN_LIFT = 4
 
 BACKGROUND_WEIGHT = 0.2
 
@@ -65,24 +65,16 @@ def select_terms(examples: DataFrame, max_terms: int, max_postings: int) -> list
     fields = "term string, texts long, positive long"
     counts = map_batches(examples.select("text", "label"), _candidate_counts, fields)
     counts = counts.groupBy("term").agg(*(F.sum(n).alias(n) for n in ("texts", "positive")))
+    share_of_others = (F.col("texts") - F.col("positive")) / (n_texts - n_positive)
     strongest = (
-        counts.where(F.col("positive") * n_texts > F.col("texts") * n_positive)
+        counts.where(F.col("positive") / n_positive >= MIN_LIFT * share_of_others)
         .withColumn("strength", _g_statistic(n_texts, n_positive))
         .where(F.col("strength") >= MIN_SIGNIFICANCE)
         .orderBy(F.desc("strength"), F.desc(F.length("term")), "term")
         .take(max_terms)
     )
     postings = np.cumsum([row.texts for row in strongest])
-    terms = [row.term for row, needed in zip(strongest, postings) if needed <= max_postings]
-
-    def leading(texts: pa.Array) -> Iterator[Columns]:
-        found = term_counts(texts, terms)
-        counts = np.minimum(np.diff(found.offsets), TERMS_PER_TEXT)
-        yield {"place": np.unique(found.columns[ranges(found.offsets[:-1], counts)])}
-
-    named = map_batches(examples.where("label = 1").select("text"), leading, "place int")
-    places = {row.place for row in named.distinct().collect()}
-    return [term for place, term in enumerate(terms) if place in places]
+    return [row.term for row, needed in zip(strongest, postings) if needed <= max_postings]
 
 
 def _candidate_counts(texts: pa.Array, labels: pa.Array) -> Iterator[Columns]:

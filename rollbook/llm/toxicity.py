@@ -11,15 +11,15 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import SparseRows, offsets_of
+from rollbook.llm.arrays import SparseRows, extended, gram_hashes, offsets_of, ranges, scrambled
 from rollbook.llm.block_max import BlockMaxIndex
 from rollbook.llm.execution import Columns, batch_function, map_batches, stored, text_or_empty
 from rollbook.llm.rows import with_fields
 from rollbook.llm.terms import TermWeights, select_terms
-from rollbook.llm.words import as_numpy
+from rollbook.llm.words import Words, as_numpy
 
 THRESHOLD = 0.3
 NEIGHBOURS = 9
@@ -30,6 +30,9 @@ _LEAST_DISTANCE = 0.01
 # Votes are kept this far from 0 and 1, where their log-odds would be infinite.
 _VOTE_MARGIN = 0.02
 
+# Near copies among the examples are found by so many bands of two minima over their shingles.
+_SHINGLE_WORDS, _BANDS = 5, 8
+
 _RESULT_FIELDS = (
     "score double, terms array<string>, "
     "evidence array<struct<example_id long, cosine double, toxic_share double>>"
@@ -51,13 +54,16 @@ class ToxicityModel:
     neighbours: int
     curve: tuple[float, float] = (1.0, 0.0)
 
+    def nearest(self, vectors: SparseRows, k: int) -> tuple[np.ndarray, ...]:
+        """Per vector its ``k`` nearest entries, their cosines, sizes and toxic examples."""
+        different, places = np.unique(vectors.first_equal_rows(), return_inverse=True)
+        entries, cosines = (part[places] for part in self.index.nearest(vectors.take(different), k))
+        return entries, cosines, *(np.append(n, 0)[entries] for n in (self.sizes, self.toxic))
+
     def assess(self, texts: pa.Array) -> Columns:
         """Each text's ``score``, the selected ``terms`` in it, and its neighbours."""
         vectors = self.weights.vectors(texts)
-        different, places = np.unique(vectors.first_equal_rows(), return_inverse=True)
-        entries, cosines = self.index.nearest(vectors.take(different), self.neighbours)
-        entries, cosines = entries[places], cosines[places]
-        sizes, toxic = (np.append(counts, 0)[entries] for counts in (self.sizes, self.toxic))
+        entries, cosines, sizes, toxic = self.nearest(vectors, self.neighbours)
         slope, intercept = self.curve
         scores = _sigmoid(slope * _vote_log_odds(cosines, sizes, toxic) + intercept)
 
@@ -85,35 +91,27 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
-    Up to ``max_examples`` labelled ids are drawn by their hash. With ``max_terms`` and
-    ``max_postings`` this bounds the model, by default to about 50 MB. Document frequencies are
-    counted over all of ``docs``. Labels with a null are ignored, an id with both labels is toxic,
-    and an id with several texts gives its greatest.
+    Up to ``max_examples`` labelled ids are drawn by their hash, and near copies with one label
+    count once. With ``max_terms`` and ``max_postings`` this bounds the model, by default to about
+    50 MB. Document frequencies are counted over all of ``docs``. Labels with a null are ignored,
+    an id with both labels is toxic, and an id with several texts gives its greatest.
     """
-    known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
-    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
-    drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = stored(
-        docs.select("doc_id", text_or_empty().alias("text"))
-        .join(F.broadcast(drawn), "doc_id")
-        .groupBy("doc_id", F.col("label").cast("int").alias("label"))
-        .agg(F.max("text").alias("text"))
-    )
+    examples = stored(_without_near_copies(stored(_examples(docs, labels, max_examples))))
     weights = TermWeights.over(docs, select_terms(examples, max_terms, max_postings))
     ids, is_toxic, vectors = _collect_vectors(examples, weights)
 
     first_equal = vectors.first_equal_rows()
     chosen = _alike_together(vectors, np.unique(first_equal))
-    entries = vectors.take(chosen)
     model = ToxicityModel(
         weights,
-        BlockMaxIndex(entries, len(weights.weights)),
+        BlockMaxIndex(vectors.take(chosen), len(weights.weights)),
         example_ids=ids[chosen],
         sizes=np.bincount(first_equal)[chosen],
         toxic=np.bincount(first_equal, is_toxic)[chosen],
         neighbours=neighbours,
     )
-    return replace(model, curve=_calibration(model, entries))
+    votes = _left_out_votes(examples, model, dict(zip(ids.tolist(), ids[first_equal].tolist())))
+    return replace(model, curve=_platt_curve(*votes))
 
 
 def score_toxicity(
@@ -140,6 +138,42 @@ def _assessment(docs: DataFrame, model: ToxicityModel) -> Column:
     return batch_function(lambda texts: shared.value.assess(texts), _RESULT_FIELDS)(text_or_empty())
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
+    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
+    drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    return (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", F.col("label").cast("int").alias("label"))
+        .agg(F.max(text_or_empty()).alias("text"))
+    )
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that share no MinHash band with an earlier one of the same label.
+
+    Many copies of one toxic text would otherwise make each of its words look like abuse.
+    """
+
+    def banded(texts: pa.Array, ids: pa.Array, labels: pa.Array) -> Iterator[Columns]:
+        words = Words.of(texts)
+        counts = np.maximum(words.counts - _SHINGLE_WORDS + 1, 0)
+        shingles = gram_hashes(words.hashes, _SHINGLE_WORDS)[ranges(words.offsets[:-1], counts)]
+        rows = np.flatnonzero(counts)
+        starts = offsets_of(counts)[rows]
+        for multipliers in scrambled(np.arange(2 * _BANDS)).reshape(-1, 2) | 1:
+            pair = (np.minimum.reduceat(shingles * odd, starts) for odd in multipliers)
+            band = extended(*pair).astype(np.int64)
+            yield {"doc_id": ids.take(rows), "label": labels.take(rows), "band": band}
+
+    fields = "doc_id long, label int, band long"
+    bands = map_batches(examples.select("text", "doc_id", "label"), banded, fields)
+    earliest = F.min("doc_id").over(Window.partitionBy("label", "band"))
+    copies = bands.withColumn("earliest", earliest).where("doc_id > earliest").select("doc_id")
+    return examples.join(F.broadcast(copies.distinct()), "doc_id", "left_anti")
+
+
 def _collect_vectors(
     examples: DataFrame, weights: TermWeights
 ) -> tuple[np.ndarray, np.ndarray, SparseRows]:
@@ -176,28 +210,47 @@ def _vote_log_odds(cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) ->
     return np.log((votes + _VOTE_MARGIN) / (1 - votes + _VOTE_MARGIN))
 
 
-def _calibration(model: ToxicityModel, entries: SparseRows) -> tuple[float, float]:
-    """Platt's slope and intercept, from the vote that each example gets when it is left out."""
-    found, cosines = model.index.nearest(entries, model.neighbours + 1)
-    own = found == np.arange(len(entries))[:, None]
-    sizes, toxic = (np.append(counts, 0)[found] for counts in (model.sizes, model.toxic))
-    sizes = sizes - own
-    sizes[np.cumsum(sizes > 0, axis=1) > model.neighbours] = 0
-    votes = [_vote_log_odds(cosines, sizes, np.clip(toxic - own * y, 0, sizes)) for y in (0, 1)]
-    inputs = np.stack([np.concatenate(votes), np.ones(2 * len(entries))], axis=1)
-    outcomes = np.repeat([0, 1], len(entries))
-    counts = np.concatenate([model.sizes - model.toxic, model.toxic])
-
-    # A penalty draws the curve towards the raw vote, which decides when there are few examples.
-    # Steps that assume the greatest possible curvature never overshoot.
-    prior = curve = np.array([1.0, 0.0])
-    step = np.linalg.inv((inputs.T * counts / 4) @ inputs + np.eye(2))
-    while True:
-        errors = counts * (outcomes - _sigmoid(inputs @ curve))
-        change = step @ (inputs.T @ errors + prior - curve)
-        curve = curve + change
-        if np.abs(change).max() < 1e-6:
-            return float(curve[0]), float(curve[1])
+def _left_out_votes(
+    examples: DataFrame, model: ToxicityModel, entry_ids: dict[int, int]
+) -> list[np.ndarray]:
+    """The vote that each example gets from all others, and its label, in a fixed order."""
+    shared = examples.sparkSession.sparkContext.broadcast((model, entry_ids))
+
+    def voted(texts: pa.Array, ids: pa.Array, labels: pa.Array) -> Iterator[Columns]:
+        voters, own_ids = shared.value
+        k = voters.neighbours
+        entries, cosines, sizes, toxic = voters.nearest(voters.weights.vectors(texts), k + 1)
+        own = [[own_ids[doc_id]] for doc_id in ids.to_pylist()]
+        is_own = (entries >= 0) & (voters.example_ids[entries] == own)
+        sizes, toxic = sizes - is_own, toxic - is_own * as_numpy(labels)[:, None]
+        sizes[np.cumsum(sizes > 0, axis=1) > k] = 0
+        yield {"vote": _vote_log_odds(cosines, sizes, toxic), "label": labels}
+
+    votes = map_batches(examples.select("text", "doc_id", "label"), voted, "vote double, label int")
+    ordered = votes.toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
+    return [column.to_numpy() for column in ordered.columns]
+
+
+def _platt_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The slope and intercept of a logistic regression, by Newton steps that halve until they help.
+
+    A penalty draws the curve towards the raw vote, which decides when there are few examples.
+    """
+    inputs = np.stack([votes, np.ones(len(votes))], axis=1)
+    prior = curve = step = np.array([1.0, 0.0])
+
+    def loss(at: np.ndarray) -> float:
+        misfit = np.logaddexp(0, (1 - 2 * labels) * (inputs @ at)).sum()
+        return misfit + ((at - prior) ** 2).sum() / 2
+
+    while np.abs(step).max() > 1e-6:
+        chances = _sigmoid(inputs @ curve)
+        curvature = (inputs.T * chances * (1 - chances)) @ inputs + np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (labels - chances) + prior - curve)
+        while loss(curve + step) > loss(curve):
+            step = step / 2
+        curve = curve + step
+    return float(curve[0]), float(curve[1])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

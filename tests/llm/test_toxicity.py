@@ -95,6 +95,15 @@ def test_new_forms_of_an_abusive_stem_are_caught_and_odd_rows_are_not(spark, lab
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_plain_words_abusive(spark, labelled):
+    random = Random(3)
+    rant = f"{prose(random, 150)} grunk zorbish"
+    copies = [(n, f"{prose(random, 3)} {rant}") for n in range(1000, 1120)]
+    docs = labelled[0].select("doc_id", "text").union(documents(spark, copies))
+    labels = labelled[1].union(table(spark, LABELS, [(n, 1) for n, _ in copies]))
+    assert {term[:3] for term in fit_toxicity(docs, labels).weights.terms} == {"gru", "zor"}
+
+
 def test_the_model_keeps_to_its_bounds(labelled):
     model = fit_toxicity(*labelled, max_examples=100, max_terms=1)
     assert model.sizes.sum() == 100 and len(model.weights.terms) == 1
