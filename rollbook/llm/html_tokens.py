@@ -20,11 +20,12 @@ _CLOSED_BY_SIBLING = {"dd", "dt", "li", "option", "td", "th", "tr"}
 _FURNITURE_NAMES = set(
     "aside button dialog footer form header menu nav select svg template".split()
 )
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sharing
-    sidebar social sponsor sponsored subscribe widget""".split()
+_ADVERT_WORDS = set("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies copyright dialog disclaimer discussion foot footer header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup related replies reply share sharing side sidebar
+    social subscribe teaser topbar widget""".split()
 )
 
 _MARKUP = re.compile(
@@ -139,7 +140,8 @@ def _element(name: str, attribute_text: str, parent: Element) -> Element:
     names = [word.lower() for word in _NAME_WORD.findall(naming)]
     style = attributes.get("style", "").replace(" ", "")
     is_hidden = "hidden" in attributes or "display:none" in style
-    is_named_furniture = name not in INLINE and not _FURNITURE_WORDS.isdisjoint(names)
+    # Within a line, a class such as "comment" is more often the colouring of source code.
+    is_named_furniture = bool((_ADVERT_WORDS if name in INLINE else _FURNITURE_WORDS) & set(names))
     return Element(
         name,
         parent,
@@ -159,8 +161,8 @@ def _settle(elements: list[Element]) -> None:
         element.parent.has_title |= element.has_title
     for element in inner:
         # A form around the whole page, or a wrapper with a class such as "has-sidebar".
-        is_wrapper = element.has_title and 2 * element.words > root.words
-        if is_wrapper or element.name in ("html", "body"):
+        is_central = 2 * element.words > root.words or element.name in ("article", "main")
+        if (element.has_title and is_central) or element.name in ("html", "body"):
             element.is_furniture = False
         element.is_furniture |= element.parent.is_furniture and not _is_headline(element)
 

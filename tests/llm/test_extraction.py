@@ -34,6 +34,8 @@ PAGES = {
     + BODY.replace("<p>No.", f'<div class="ad"><p>{NOISE}</p></div><form>Join us</form><p>No.'),
     "comments as articles": f"<main><article>{BODY}</article><section id=comments>"
     f"<article>{NOISE * 5}</article></section></main>",
+    "article with a misleading class": f'<article class="comments-open">{BODY}'
+    f'<span class="sponsored">Buy</span></article><aside>{NOISE * 5}',
     "unnamed text beside an article": f"<article>{BODY}</article><div><p>{NOISE}</p></div>",
     "headline in a header": "<article>"
     + BODY.replace("<h1>Title</h1>", "<header><h1>Title</h1><p>Share this</p></header>"),
