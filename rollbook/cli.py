@@ -38,9 +38,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and write or print its result."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, output, show = (options.pop(option) for option in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
