@@ -123,6 +123,12 @@ def csv_ingest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return parse_records(read_lines(spark, path), schema)
 
 
+def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. Only such CSV has to be read with one task per file."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """Read CSV that a program wrote, by position, and fail on a record that does not fit.
 

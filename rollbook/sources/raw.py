@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import schemas
-from rollbook.sources.csv_files import read_csv_table
+from rollbook.sources.csv_files import has_line_breaks_in_fields, read_csv_table
 from rollbook.sources.folders import Folder
 
 
@@ -13,7 +13,8 @@ def table_scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     schema, folder = schemas.INPUTS[name], Folder(spark, data_dir)
     if not folder.has(f"{name}.parquet") and folder.has(f"{name}.csv"):
-        return read_csv_table(spark, f"{data_dir}/{name}.csv", schema, multiLine=True)
+        path = f"{data_dir}/{name}.csv"
+        return read_csv_table(spark, path, schema, multiLine=has_line_breaks_in_fields(spark, path))
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 

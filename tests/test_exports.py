@@ -6,6 +6,7 @@ from pathlib import Path
 from rollbook.jobs import exports, staging
 from rollbook.session import temporary_settings
 from rollbook.sources import csv_files
+from rollbook.sources.raw import table_scan
 from rollbook.streaming import campaigns
 from rollbook.workbench.storage import raw_cohort_records
 from tests.odd_tables import FILE_NAMES
@@ -84,6 +85,15 @@ def test_jobs_also_run_on_tables_exported_as_csv(spark, tmp_path):
     assert_rows(staging.clean_learners(spark, data_dir), expected)
 
 
+def test_a_csv_table_without_line_breaks_in_fields_is_read_in_splits(spark, tmp_path):
+    lines = ["\ufeffId,Country,Degree,School,Major", *['Learner#u,"a ""b""","",,c'] * 200]
+    data_dir = deliver(tmp_path / "export", "learners.csv", lines)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        learners = table_scan(spark, data_dir, "learners")
+        assert learners.rdd.getNumPartitions() > 1
+        assert_rows(learners, [("Learner#u", 'a "b"', "", None, "c")] * 200)
+
+
 def test_no_cohort_file_is_loaded_twice(warehouse, tmp_path):
     inbox = deliver(tmp_path / "inbox", "1.csv", ["header", "Cohort#,B1,0,TBD,5", "broken"])
     exports.ingest_cohort_files(inbox, warehouse)
