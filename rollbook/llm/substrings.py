@@ -70,10 +70,10 @@ class Partitioning:
     crowded: np.ndarray
     n_groups: int
 
-    def groups_of(self, suffixes: Suffixes) -> np.ndarray:
+    def groups_of(self, words: Words, suffixes: Suffixes) -> np.ndarray:
         """Each suffix's group, or -1 if all of its prefixes are crowded."""
         groups = np.full(len(suffixes.leaves), -1)
-        for length, prefixes in enumerate(_prefixes(suffixes, self.anchor_words), 1):
+        for length, prefixes in enumerate(_prefixes(words, suffixes, self.anchor_words), 1):
             if length >= self.shortest:
                 waiting = np.flatnonzero(groups < 0)
                 fitting = waiting[~self._is_crowded(prefixes[waiting])]
@@ -137,10 +137,11 @@ def plan_partitioning(
     stride = max(group_size // 256, 1)
 
     def counted(text: pa.Array, docs: pa.Array, ties: pa.Array) -> Iterator[Columns]:
-        found = Suffixes.of(Words.of(text), as_numpy(docs), as_numpy(ties), window, anchor_words)
+        words = Words.of(text)
+        found = Suffixes.of(words, as_numpy(docs), as_numpy(ties), window, anchor_words)
         places = scrambled(found.leaves["doc"] ^ found.leaves["tie"] ^ found.origins << 32)
         chosen = found.take(places % stride == 0)
-        for length, prefixes in enumerate(_prefixes(chosen, anchor_words), 1):
+        for length, prefixes in enumerate(_prefixes(words, chosen, anchor_words), 1):
             yield {"length": np.full(len(prefixes), length), "prefix": prefixes.astype(np.int64)}
 
     prefixes = map_batches(texts, counted, "length int, prefix long")
@@ -157,12 +158,12 @@ def plan_partitioning(
     return Partitioning(window, anchor_words, shortest, crowded, n_groups)
 
 
-def _prefixes(suffixes: Suffixes, longest: int) -> Iterator[np.ndarray]:
+def _prefixes(words: Words, suffixes: Suffixes, longest: int) -> Iterator[np.ndarray]:
     """The hashes of the suffixes' prefixes of 1 to ``longest`` words."""
     anchors = suffixes.anchors
     prefixes = np.zeros(len(anchors), dtype=np.uint64)
     for step in range(longest):
-        prefixes = extended(prefixes, suffixes.words.hashes[anchors + step])
+        prefixes = extended(prefixes, words.hashes[anchors + step])
         yield prefixes
 
 
@@ -170,19 +171,20 @@ def _packets(
     plan: Partitioning, texts: pa.Array, docs: pa.Array, ties: pa.Array
 ) -> Iterator[Columns]:
     """The repeats within a batch, and per group the leaves with a window that is new in it."""
+    words = Words.of(texts)
     suffixes = Suffixes.of(
-        Words.of(texts), as_numpy(docs), as_numpy(ties), plan.window, plan.anchor_words
+        words, as_numpy(docs), as_numpy(ties), plan.window, plan.anchor_words
     ).in_corpus_order()
     repeated = suffixes.repeated_windows()
     spans = np.rec.fromarrays(list(suffixes.spans(repeated).values()), dtype=_SPAN).tobytes()
     courier = plan.group_of(as_numpy(docs[:1]) ^ as_numpy(ties[:1]))
     yield {"group": courier, "size": [0], "leaves": [None], "words": [None], "spans": [spans]}
 
-    groups = plan.groups_of(suffixes)
+    groups = plan.groups_of(words, suffixes)
     whole = (groups >= 0) & _has_any(suffixes, ~repeated)
     yield _packets_by_group(suffixes.take(whole), groups[whole])
     windows = suffixes.single_windows(np.repeat(groups < 0, suffixes.leaves["windows"]) & ~repeated)
-    *_, contents = _prefixes(windows, plan.window)
+    *_, contents = _prefixes(words, windows, plan.window)
     yield _packets_by_group(windows, plan.group_of(contents))
 
 

@@ -10,10 +10,11 @@ of the window, and the words before the anchors agree too. Hashes only pick the
 comparisons are between the words themselves.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 from rollbook.llm.arrays import (
@@ -24,7 +25,7 @@ from rollbook.llm.arrays import (
     ranges,
     run_starts,
 )
-from rollbook.llm.words import Words
+from rollbook.llm.words import Words, as_numpy
 
 # A leaf's document, the word of it at which the first of the leaf's windows starts, the number of
 # words from there to the anchor, and the number of windows.
@@ -34,19 +35,23 @@ LEAF = np.dtype(
 
 
 class SuffixTree:
-    """The compacted trie of the ``lengths`` symbols from each of ``starts``, built top-down.
+    """The compacted trie of the ``lengths`` words from each of ``starts``, built top-down.
 
     Node 0 is the root. ``parents`` and ``depths`` describe the internal nodes, and ``holders``
     gives the node from which each suffix hangs. A suffix drops out of the work once it is alone.
+    With a ``direction`` of -1 the words are read backwards.
     """
 
-    def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+    def __init__(
+        self, words: pa.Array, starts: np.ndarray, lengths: np.ndarray, direction: int = 1
+    ) -> None:
         parents, depths, sizes = np.zeros((3, len(starts) + 1), dtype=np.int64)
         self.holders = np.zeros(len(starts), dtype=np.int64)
         sharing, n_nodes = np.arange(len(starts)), 1
         for depth in range(lengths.max(initial=0)):
             sharing = sharing[lengths[sharing] > depth]
-            steps = self.holders[sharing] << 32 | symbols[starts[sharing] + depth]
+            next_words = pc.dictionary_encode(words.take(starts[sharing] + direction * depth))
+            steps = self.holders[sharing] << 32 | as_numpy(next_words.indices)
             edges, edge_of, counts = np.unique(steps, return_inverse=True, return_counts=True)
             above, shared = edges >> 32, counts > 1
             # If all suffixes of a node take the same step, the node only gets deeper.
@@ -69,11 +74,14 @@ class SuffixTree:
 
 @dataclass(frozen=True)
 class Suffixes:
-    """``leaves`` whose first windows start at the positions ``origins`` of ``words``."""
+    """``leaves`` whose first windows start at the positions ``origins`` of ``words``.
+
+    Each word ends in a space, so the bytes of a run of words are a text that gives them back.
+    """
 
     leaves: np.ndarray
     origins: np.ndarray
-    words: Words
+    words: pa.LargeBinaryArray
     window: int
 
     @classmethod
@@ -92,7 +100,8 @@ class Suffixes:
         leaves["doc"], leaves["tie"] = docs[texts], ties[texts]
         leaves["start"], leaves["lead"] = origins - words.offsets[texts], anchors[heads] - origins
         leaves["windows"] = np.diff(heads, append=len(starts))
-        return cls(leaves, origins, words, window)
+        spaced = pc.binary_replace_slice(words.vocabulary, 1 << 31, 1 << 31, " ")
+        return cls(leaves, origins, spaced.cast(pa.large_binary()).take(words.ids), window)
 
     @property
     def anchors(self) -> np.ndarray:
@@ -106,7 +115,7 @@ class Suffixes:
 
     def take(self, chosen: np.ndarray) -> "Suffixes":
         """Some of the leaves."""
-        return Suffixes(self.leaves[chosen], self.origins[chosen], self.words, self.window)
+        return replace(self, leaves=self.leaves[chosen], origins=self.origins[chosen])
 
     def in_corpus_order(self) -> "Suffixes":
         """The leaves by document and position, and those of a repeated row only once."""
@@ -119,15 +128,15 @@ class Suffixes:
         owners, steps = owners_of(counts)[chosen], ranges(0, counts)[chosen]
         leaves = self.leaves[owners]
         leaves["start"], leaves["lead"], leaves["windows"] = leaves["start"] + steps, 0, 1
-        return Suffixes(leaves, self.origins[owners] + steps, self.words, self.window)
+        return replace(self, leaves=leaves, origins=self.origins[owners] + steps)
 
     def repeated_windows(self) -> np.ndarray:
         """A mask over all windows of all leaves: whether an earlier leaf has an equal window."""
-        symbols, leads, counts = self.words.ids, self.leaves["lead"], self.leaves["windows"]
-        tree = SuffixTree(symbols, self.anchors, self.lengths - leads)
+        leads, counts = self.leaves["lead"], self.leaves["windows"]
+        tree = SuffixTree(self.words, self.anchors, self.lengths - leads)
         deep = np.flatnonzero(tree.depths[tree.holders] >= self.window - leads)
         first_windows, leads, counts = offsets_of(counts), leads[deep], counts[deep]
-        backwards = SuffixTree(symbols[::-1], len(symbols) - self.anchors[deep], leads)
+        backwards = SuffixTree(self.words, self.anchors[deep] - 1, leads, direction=-1)
 
         repeated = np.zeros(first_windows[-1], dtype=bool)
         for lead in range(leads.max(initial=0) + 1):
@@ -150,23 +159,27 @@ class Suffixes:
 
     def packed(self, offsets: np.ndarray) -> dict[str, list[bytes]]:
         """The ``leaves`` and ``words`` between consecutive offsets, compressed for a shuffle."""
-        carried = self.words.ids[ranges(self.origins, self.lengths)]
-        texts = Words(carried, self.words.vocabulary, offsets_of(self.lengths)).texts()
-        lines = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        _, byte_offsets, data = self.words.buffers()
+        edges = np.frombuffer(byte_offsets, np.int64)[[self.origins, self.origins + self.lengths]]
+        text = data.to_pybytes()
+        passages = [text[start:end] for start, end in zip(*edges.tolist())]
         compress = zstandard.ZstdCompressor(level=1).compress
         parts = [slice(start, end) for start, end in zip(offsets, offsets[1:])]
         return {
             "leaves": [compress(self.leaves[part].tobytes()) for part in parts],
-            "words": [compress(b"\n".join(lines[part])) for part in parts],
+            "words": [compress(b"".join(passages[part])) for part in parts],
         }
 
     @classmethod
     def unpacked(cls, leaves: list[bytes], words: list[bytes], window: int) -> "Suffixes":
         """The leaves of one or more packets."""
-        lines = [line for packet in words for line in zstandard.decompress(packet).split(b"\n")]
-        carried = Words.of(pa.array(lines, pa.string()))
-        records = np.frombuffer(b"".join(map(zstandard.decompress, leaves)), LEAF)
-        return cls(records, carried.offsets[:-1], carried, window)
+        records, text = (b"".join(map(zstandard.decompress, parts)) for parts in (leaves, words))
+        edges = np.append(0, np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")) + 1)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(text)]
+        carried = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        found = np.frombuffer(records, LEAF)
+        origins = offsets_of(found["windows"])[:-1] + np.arange(len(found)) * (window - 1)
+        return cls(found, origins, carried, window)
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:

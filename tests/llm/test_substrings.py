@@ -5,6 +5,7 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollbook.llm import queries
@@ -56,7 +57,7 @@ def assert_matches_brute_force(spark, records, window, **options):
 def test_suffixes_share_a_node_as_deep_as_their_common_prefix():
     symbols = np.random.default_rng(1).integers(0, 2, 60)
     starts = np.arange(len(symbols))
-    tree = SuffixTree(symbols, starts, len(symbols) - starts)
+    tree = SuffixTree(pa.array(symbols), starts, len(symbols) - starts)
     for depth in range(12):
         nodes = tree.nodes_at(depth, starts)
         for a, b in combinations(starts, 2):
@@ -103,8 +104,10 @@ def test_only_crowded_prefixes_are_made_longer(spark):
     assert plan.shortest == 1 and len(plan.crowded) == plan.anchor_words
 
 
-def test_no_rows_give_no_rows(spark):
-    assert remove_repeats(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("texts", [[], [None], ["", "short"]])
+def test_a_corpus_without_a_window_loses_nothing(spark, texts):
+    cut = remove_repeats(documents(spark, enumerate(texts)))
+    assert_rows(cut.select("kept_text", "n_removed"), [(text or "", 0) for text in texts])
 
 
 def test_report_matches_its_definition(spark):
