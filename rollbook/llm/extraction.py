@@ -3,8 +3,9 @@
 After Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation" (2009). Labelled pages give the share p of the tokens of each kind that lie in the
 main text. A word scores p and a tag scores log p, so words always count for a region and tags
-against it, and one scan finds the region with the greatest sum. Furniture in the middle of that
-region, such as an advert, costs as much as one tag and adds no text.
+against it, and one scan finds the region with the greatest sum. A token's kind is its place in the
+page, its element and that element's class. Furniture in the middle of the region, such as an
+advert, costs as much as one tag and adds no text.
 """
 
 import math
@@ -19,9 +20,14 @@ from rollbook.llm.execution import Columns, batch_function, map_batches, text_or
 from rollbook.llm.html_tokens import INLINE, Token, blocks, tokenize
 from rollbook.llm.rows import draw, with_fields
 
-# The shares assumed before any page is seen, and the number of tokens that an assumption is worth.
-_ZONE_SHARES = {"inside": 0.95, "outside": 0.01}
-_WORD_SHARE, _LINKED_WORD_SHARE, _PROSE_TAG_SHARE, _LAYOUT_TAG_SHARE = 0.9, 0.1, 0.8, 0.04
+# The shares assumed before any page is seen, per place, and how many tokens they are worth.
+_SORTS = ("word", "linked word", "prose tag", "layout tag")
+_ASSUMED_SHARES = {
+    "inside": (0.95, 0.95, 0.95, 0.95),
+    "outside": (0.01, 0.01, 0.01, 0.01),
+    "dense": (0.9, 0.1, 0.9, 0.7),
+    "sparse": (0.2, 0.01, 0.3, 0.02),
+}
 _PRIOR_TOKENS = 5
 
 # The elements that running text is made of.
@@ -41,7 +47,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 20_000) -> DataFrame:
     def labelled(batch: pa.Array) -> Iterator[Columns]:
         contents = []
         for tokens in map(tokenize, batch.to_pylist()):
-            declared = [token for token in tokens if token.element.zone == "inside"]
+            declared = [token for token in _shown(tokens) if token.element.zone == "inside"]
             contents.append("\n".join(text for _, _, text in blocks(declared)))
         yield {"html": batch, "content": contents}
 
@@ -60,12 +66,16 @@ def learn_weights(labelled: DataFrame, max_kinds: int = 50_000) -> TokenCounts:
     def counted(htmls: pa.Array, contents: pa.Array) -> Iterator[Columns]:
         inside, seen = Counter(), Counter()
         for tokens, content in zip(map(tokenize, htmls.to_pylist()), contents.to_pylist()):
-            region = _region_of(tokens, content)
-            for place, token in enumerate(tokens if region else ()):
-                amount = 1 if token.tag else token.words
-                for kind in {*_kinds(token, ""), *_kinds(token, token.element.zone)}:
-                    seen[kind] += amount
-                    inside[kind] += amount * (place in region)
+            shown = _shown(tokens)
+            region = _region_of(shown, content)
+            # Furniture shows what the same parts look like on pages that do not mark them.
+            examples = [*shown, *(token for token in tokens if not token.is_shown)]
+            for number, token in enumerate(examples if region else ()):
+                element, amount = token.element, 1 if token.tag else token.words
+                for place in filter(None, [element.density, token.is_shown and element.zone]):
+                    for kind in _kinds(token, place):
+                        seen[kind] += amount
+                        inside[kind] += amount * (number in region)
         yield {"kind": list(seen), "inside": list(inside.values()), "seen": list(seen.values())}
 
     pairs = labelled.select(text_or_empty("html"), text_or_empty("content"))
@@ -93,7 +103,7 @@ def extract_text(pages: DataFrame, weights: TokenCounts) -> DataFrame:
 
 def main_text(html: str, weights: TokenCounts) -> str:
     """The whole blocks that the best region of one page touches."""
-    tokens = tokenize(html)
+    tokens = _shown(tokenize(html))
     best = best_region(_score(token, weights) for token in tokens)
     return "\n".join(
         text for start, end, text in blocks(tokens) if start < best.stop and end > best.start
@@ -120,25 +130,28 @@ def _region_of(tokens: list[Token], content: str) -> range:
     return range(found[run[0]][0], found[run[-1]][1]) if run else run
 
 
-def _kinds(token: Token, zone: str) -> list[str]:
+def _shown(tokens: list[Token]) -> list[Token]:
+    return [token for token in tokens if token.is_shown]
+
+
+def _sort(token: Token) -> str:
+    if token.tag:
+        return "prose tag" if token.tag.lstrip("/") in _PROSE_TAGS else "layout tag"
+    return "linked word" if token.element.in_link else "word"
+
+
+def _kinds(token: Token, place: str) -> list[str]:
     """Ever narrower descriptions of a token."""
-    element = token.element
-    sort = "tag" if token.tag else "linked word" if element.in_link else "word"
-    named = f"{zone} {sort} {(token.tag or element.block)[:40]}"
-    narrow = [named, f"{named} .{element.style_class}"]
-    return [f"{zone} {sort}", *narrow] if zone else narrow
+    placed = f"{place} {_sort(token)}"
+    named = f"{placed} {(token.tag or token.element.block)[:40]}"
+    return [placed, named, f"{named} .{token.element.style_class}"]
 
 
 def _score(token: Token, weights: TokenCounts) -> float:
     """Each kind's counts correct the share of the wider kind, as far as there are any."""
-    element = token.element
-    if element.zone:
-        share = _ZONE_SHARES[element.zone]
-    elif token.tag:
-        share = _PROSE_TAG_SHARE if token.tag.lstrip("/") in _PROSE_TAGS else _LAYOUT_TAG_SHARE
-    else:
-        share = _LINKED_WORD_SHARE if element.in_link else _WORD_SHARE
-    for kind in _kinds(token, element.zone):
+    place = token.element.zone or token.element.density
+    share = _ASSUMED_SHARES[place][_SORTS.index(_sort(token))]
+    for kind in _kinds(token, place):
         inside, seen = weights.get(kind, (0, 0))
         share = (inside + _PRIOR_TOKENS * share) / (seen + _PRIOR_TOKENS)
     share = min(max(share, 0.001), 0.999)

@@ -23,11 +23,14 @@ _FURNITURE_NAMES = set(
 _ADVERT_WORDS = set("ad ads advert advertisement adverts promo sponsor sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | set(
     """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
-    cookies copyright dialog disclaimer discussion foot footer header masthead menu modal nav navbar
+    cookies copyright dialog disclaimer foot footer header masthead menu modal nav navbar
     navigation newsletter notice pagination popup related replies reply share sharing side sidebar
     social subscribe teaser topbar widget""".split()
 )
 
+# What a paragraph counts for an element with each further container between them.
+_NESTED_SHARE = 0.35
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
     | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -47,8 +50,9 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 class Element:
     """An element, with what it has inherited and with counts over everything in it.
 
-    ``zone`` is ``inside`` or ``outside`` of the part that the page declares to be its article,
-    and empty if the page declares none.
+    ``zone`` is ``inside`` or ``outside`` of the part that the page declares to be its article, and
+    empty if it declares none. ``density`` is ``dense`` within the element that has the most
+    ``prose`` close beneath it, and ``sparse`` elsewhere.
     """
 
     name: str
@@ -59,7 +63,10 @@ class Element:
     is_furniture: bool = False
     words: int = 0
     has_title: bool = False
+    has_blocks: bool = False
+    prose: float = 0
     zone: str = ""
+    density: str = "sparse"
 
 
 class Token(NamedTuple):
@@ -70,6 +77,14 @@ class Token(NamedTuple):
     text: str = ""
     words: int = 0
 
+    @property
+    def is_shown(self) -> bool:
+        """Whether the token can be content, or is the one tag that stands for some furniture."""
+        element = self.element
+        if not element.is_furniture:
+            return True
+        return self.tag == element.name and not element.parent.is_furniture
+
     @property
     def breaks_line(self) -> bool:
         """Whether a block of text ends here."""
@@ -77,16 +92,12 @@ class Token(NamedTuple):
 
 
 def tokenize(html: str) -> list[Token]:
-    """The page without scripts, styles and comments, and each piece of furniture as one tag."""
+    """The page's tags and texts, without scripts, styles and comments."""
     elements = [Element("")]
     tokens = list(_parse(html.removeprefix("\ufeff"), elements))
-    _settle(elements)
-    return [
-        token
-        for token in tokens
-        if not token.element.is_furniture
-        or (token.tag == token.element.name and not token.element.parent.is_furniture)
-    ]
+    for mark in (_mark_furniture, _mark_zones, _mark_density):
+        mark(elements[0], elements[1:])
+    return tokens
 
 
 def blocks(tokens: list[Token]) -> Iterator[tuple[int, int, str]]:
@@ -131,6 +142,7 @@ def _text(raw: str, element: Element) -> Token:
     text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
     words = len(text.split())
     element.words += words
+    element.prose += words
     return Token(element, text=text, words=words)
 
 
@@ -153,9 +165,7 @@ def _element(name: str, attribute_text: str, parent: Element) -> Element:
     )
 
 
-def _settle(elements: list[Element]) -> None:
-    """Decide what is furniture and what is the declared article, now that sizes are known."""
-    root, *inner = elements
+def _mark_furniture(root: Element, inner: list[Element]) -> None:
     for element in reversed(inner):
         element.parent.words += element.words
         element.parent.has_title |= element.has_title
@@ -166,6 +176,8 @@ def _settle(elements: list[Element]) -> None:
             element.is_furniture = False
         element.is_furniture |= element.parent.is_furniture and not _is_headline(element)
 
+
+def _mark_zones(root: Element, inner: list[Element]) -> None:
     # The many short articles of a list of teasers are not the page's own.
     shown = [element for element in inner if not element.is_furniture and element.words]
     furniture = sum(e.words for e in inner if e.is_furniture and not e.parent.is_furniture)
@@ -179,6 +191,19 @@ def _settle(elements: list[Element]) -> None:
             return
 
 
+def _mark_density(root: Element, inner: list[Element]) -> None:
+    for element in reversed(inner):
+        if element.is_furniture or element.in_link:
+            element.prose = 0
+        element.parent.has_blocks |= element.has_blocks or element.name not in INLINE
+        is_nested = element.has_blocks and element.block != "p"
+        element.parent.prose += element.prose * (_NESTED_SHARE if is_nested else 1)
+    max([*reversed(inner), root], key=lambda element: element.prose).density = "dense"
+    for element in inner:
+        if element.parent.density == "dense":
+            element.density = "dense"
+
+
 def _is_headline(element: Element) -> bool:
     """Whether this is the title in an article's own header, which belongs to the article."""
     above = element.parent.parent

@@ -29,6 +29,8 @@ PAGES = {
     "named divs": f'<div id="cookieNotice"><p>{NOISE}</div><div class="post">{BODY}</div>'
     f"<div class='user-comments'>{f'<p>{NOISE}</p>' * 9}</div>",
     "bare divs": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>{LINKS}</div><div>(c) 2024",
+    "unnamed notice and comments": f"<div><p>{NOISE}</div><div>{BODY}</div><div>"
+    + f"<div><span>Reader</span><p>{NOISE}</p><a>Reply</a></div>" * 3,
     "table layout": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table>",
     "advert inside": "<article>"
     + BODY.replace("<p>No.", f'<div class="ad"><p>{NOISE}</p></div><form>Join us</form><p>No.'),
@@ -64,6 +66,12 @@ def test_layouts_give_the_article_with_assumed_and_with_learned_weights(sample_w
     assert main_text(PAGES[layout], {}) == main_text(PAGES[layout], sample_weights) == TEXT
 
 
+def test_a_region_runs_on_through_sections_as_long_as_words_outweigh_tags():
+    section = f"<div><p>{FIRST}</p><p>{SECOND}</p></div>"
+    html = f"<div>{section}{section}</div>{LINKS}<p>{NOISE}"
+    assert main_text(html, {}) == "\n".join([FIRST, SECOND] * 2)
+
+
 def test_blocks_are_decoded_and_tidied():
     html = """<article><p title="a > b"> A&amp;B &lt;i&gt; &#233;&#x41;&nbsp; in<b>line</b>\n 1 < 2
               <br>next<ul><li>one<li>two</ul></i></div><p><a href=x>link</a>"""
