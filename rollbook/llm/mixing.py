@@ -7,7 +7,7 @@ add up to its target and no rate may exceed ``max_copies``. The solution is expo
 documents thus move further from one copy than short ones. The dual is convex, and its gradient
 and curvature are sums over documents, so a Newton step for all sources is one aggregation.
 
-Texts are read once for their size. Nothing per source or per document reaches the driver.
+Only sizes are shuffled to make the plan, and nothing per source or per document is collected.
 """
 
 import math

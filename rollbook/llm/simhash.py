@@ -29,9 +29,11 @@ from rollbook.session import shuffle_partitions
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-BUCKET_SIZE = 1 << 16
 HASH_SEED = 42
 
+# In a larger bucket, searching costs more than dividing it.
+BUCKET_SIZE = 1 << 14
+
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
