@@ -85,7 +85,7 @@ class Texts:
 Labeller = Callable[[Texts], np.ndarray]
 
 
-def vote(bad: np.ndarray, good: np.ndarray | bool = False) -> np.ndarray:
+def vote(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
     """Votes from the conditions for each; where both hold, the vote is bad."""
     return np.where(bad, BAD, np.where(good, GOOD, ABSTAIN))
 
@@ -123,13 +123,14 @@ def symbols(texts: Texts) -> np.ndarray:
 
 def shouting(texts: Texts) -> np.ndarray:
     """Spam is written in capitals."""
-    return vote(bad=texts.share(texts.is_upper) > 0.4)
+    share = texts.share(texts.is_upper)
+    return vote(bad=share > 0.4, good=share < 0.1)
 
 
 def word_length(texts: Texts) -> np.ndarray:
     """Words have three to ten letters on average."""
     mean = texts.share(texts.letters)
-    return vote(bad=texts.is_long & ((mean < 3) | (mean > 10)))
+    return vote(bad=texts.is_long & ((mean < 3) | (mean > 10)), good=(mean > 4) & (mean < 7))
 
 
 def length(texts: Texts) -> np.ndarray:

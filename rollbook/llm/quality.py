@@ -32,7 +32,10 @@ _LEAST_WEIGHT = 1e-3
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``priors[c]`` and ``confusion[c, labeller, vote]`` for the classes bad (0) and good (1)."""
+    """``priors[c]`` and ``confusion[c, labeller, vote]`` for the classes bad (0) and good (1).
+
+    The confusion is that of the votes cast. Abstaining tells nothing, and has the entry 1.
+    """
 
     priors: np.ndarray
     confusion: np.ndarray
@@ -48,8 +51,9 @@ class LabelModel:
         while True:
             members = np.stack([1 - good, good]) * counts
             tallies = np.einsum("cp,plv->clv", members, cast) + imagined
+            tallies[..., ABSTAIN] = tallies[..., BAD] + tallies[..., GOOD]
             sizes = members.sum(axis=1) + 1
-            model = cls(sizes / sizes.sum(), tallies / tallies.sum(axis=2, keepdims=True))
+            model = cls(sizes / sizes.sum(), tallies / tallies[..., [ABSTAIN]])
             earlier, good = good, model.posterior(votes)
             if np.abs(good - earlier).max(initial=0) < tolerance:
                 return model
@@ -96,7 +100,7 @@ def fit_quality(
     docs: DataFrame,
     labellers: Mapping[str, Labeller] = LABELLERS,
     max_examples: int = 20_000,
-    dimensions: int = 1 << 16,
+    dimensions: int = 1 << 14,
 ) -> QualityModel:
     """Fit the label model to the votes on all documents, and the scorer to its labels.
 
@@ -124,7 +128,8 @@ def fit_quality(
     if examples.select("label").distinct().count() < 2:
         bad, good = label_model.priors
         return QualityModel(labellers, label_model, np.zeros(dimensions), float(np.log(good / bad)))
-    scorer = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, tol=1e-4)
+    # The lasso part of the penalty keeps the scorer from learning rare words by heart.
+    scorer = LogisticRegression(weightCol="weight", regParam=0.01, elasticNetParam=0.5, tol=1e-3)
     fitted = scorer.fit(examples)
     return QualityModel(labellers, label_model, fitted.coefficients.toArray(), fitted.intercept)
 
