@@ -95,14 +95,13 @@ def orphans_derived_key(
     return _not_in(child, key, without_token(key, token), parent, parent_key)
 
 
-def orphan_rows(children: str, parents: str) -> Column:
-    """Aggregate counts of child and parent rows per ``key`` to the number of :func:`orphans`."""
-    unmatched = F.isnotnull("key") & (F.col(parents) == 0)
-    return (
-        F.when(total(parents) == 0, total(children))
-        .when(total(parents, F.isnull("key")) == 0, total(children, unmatched))
-        .otherwise(0)
-    )
+def orphan_rows(children: str, parents: str) -> str:
+    """SQL that sums counts of child and parent rows per ``key`` to the number of orphans."""
+    return f"""CASE
+        WHEN sum({parents}) = 0 THEN sum({children})
+        WHEN sum(if(key IS NULL, {parents}, 0)) = 0
+            THEN sum(if(key IS NOT NULL AND {parents} = 0, {children}, 0))
+        ELSE 0 END"""
 
 
 def orphan_counts(
@@ -130,7 +129,7 @@ def orphan_counts(
     return by_key.agg(
         total("children").alias("child_rows"),
         total("children", F.isnull("key")).alias("null_keys"),
-        orphan_rows("children", "parents").alias("orphan_rows"),
+        F.expr(orphan_rows("children", "parents")).alias("orphan_rows"),
         orphan_values.alias("orphan_values"),
         parent_nulls.alias("parent_null_keys"),
     )

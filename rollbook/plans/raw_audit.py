@@ -14,11 +14,10 @@ from rollbook.functions.identifiers import (
     USER_PREFIX,
     without_token,
 )
-from rollbook.functions.numbers import total
 from rollbook.functions.text import SENTINEL
 from rollbook.operators import joins, rules
 from rollbook.operators.duplicates import count_copies, duplicate_keys
-from rollbook.operators.frames import Tables, aggregate_to_rows, labelled, record, union_all
+from rollbook.operators.frames import Tables, constant_records, labelled, record, union_all
 from rollbook.operators.rules import Rule
 from rollbook.schemas import CAMPAIGN_LABELS, CAMPAIGN_MEASURES
 
@@ -185,10 +184,13 @@ def orphan_counts(tables: Tables) -> DataFrame:
 def _row_counts(table: str, df: DataFrame, as_of: date) -> DataFrame:
     """A table's surplus rows and broken row rules. Each different row is checked once."""
     checks = [*row_rules(table, as_of), *(rules.missing(col) for col in df.columns)]
-    violations = {(table, rule.name, rule.column): total("copies", rule.broken) for rule in checks}
-    violations[table, "surplus_row", "*"] = total(F.col("copies") - 1)
-    rows = total("copies")
-    return _as_report(count_copies(df), {key: (rows, count) for key, count in violations.items()})
+    verdicts = F.array(*(rule.broken for rule in checks)).alias("broken")
+    figures = {
+        (table, rule.name, rule.column): ("sum(copies)", f"sum(if(broken[{place}], copies, 0))")
+        for place, rule in enumerate(checks)
+    }
+    figures[table, "surplus_row", "*"] = "sum(copies)", "sum(copies - 1)"
+    return _as_report(count_copies(df).select("copies", verdicts), figures)
 
 
 def _key_counts(tables: Tables) -> DataFrame:
@@ -204,23 +206,32 @@ def _key_counts(tables: Tables) -> DataFrame:
     for use, (table, key, domain) in enumerate(uses):
         cells[table].append(record(domain=domain, key=key, use=use))
     stacked = union_all(tables[table].select(F.inline(F.array(*cells[table]))) for table in cells)
-    rows_by_use = (F.count_if(F.col("use") == use).alias(f"use_{use}") for use in range(len(uses)))
+    rows_by_use = (F.expr(f"count_if(use = {use}) AS use_{use}") for use in range(len(uses)))
     by_key = stacked.groupBy("domain", "key").agg(*rows_by_use)
 
-    figures, is_filled = {}, F.isnotnull("key")
+    figures = {}
     for use, (table, col) in enumerate(domains):
-        rows = F.col(f"use_{use}")
-        figures[table, "repeated", col] = total(rows), total(rows, is_filled & (rows > 1))
+        repeated = f"sum(if(key IS NOT NULL AND use_{use} > 1, use_{use}, 0))"
+        figures[table, "repeated", col] = f"sum(use_{use})", repeated
     for use, (link, parent) in enumerate(zip(RELATIONSHIPS, parents), len(domains)):
         orphans = joins.orphan_rows(f"use_{use}", f"use_{parent}")
-        figures[link.child, "orphan", link.column] = total(f"use_{use}"), orphans
+        figures[link.child, "orphan", link.column] = f"sum(use_{use})", orphans
     return _as_report(by_key, figures)
 
 
-def _as_report(df: DataFrame, figures: dict[tuple[str, ...], tuple[Column, Column]]) -> DataFrame:
+def _as_report(df: DataFrame, figures: dict[tuple[str, ...], tuple[str, str]]) -> DataFrame:
+    """A row per table, rule and column, from SQL for its rows checked and its violations.
+
+    Hundreds of aggregates are much quicker to parse as one text than to build call by call.
+    """
     labels = [dict(zip(("table_name", "rule", "column_name"), key)) for key in figures]
-    aggregates = dict(zip(("rows_checked", "violations"), zip(*figures.values())))
-    return aggregate_to_rows(df, labels, aggregates)
+    legend = constant_records(labels, "table_name string, rule string, column_name string")
+    counts = ", ".join(
+        f"struct(ifnull({rows}, 0) AS rows_checked, ifnull({violations}, 0) AS violations)"
+        for rows, violations in figures.values()
+    )
+    listed = df.selectExpr(f"array({counts}) AS counts").withColumn("label", legend)
+    return listed.selectExpr("inline(arrays_zip(label, counts))").select("label.*", "counts.*")
 
 
 def audit_raw(tables: Tables, as_of: date) -> DataFrame:
