@@ -16,7 +16,12 @@ from rollbook.functions.dates import read_instant
 from rollbook.functions.identifiers import canonical_uuid, is_well_formed_uuid, user_key
 from rollbook.functions.logic import any_null
 from rollbook.operators.cleaning import iso_to_timestamp
-from rollbook.operators.duplicates import count_copies, duplicate_composite_keys, settle
+from rollbook.operators.duplicates import (
+    count_copies,
+    duplicate_composite_keys,
+    duplicate_keys,
+    settle,
+)
 from rollbook.operators.frames import Tables
 from rollbook.operators.joins import join_lookup, rows_for
 from rollbook.schemas import MASTER_COLUMNS, MASTER_KEY
@@ -130,29 +135,29 @@ def rejected_rows(tables: Tables) -> DataFrame:
     """The extract's different rows that the master lacks, with ``copies`` and a ``reason``.
 
     A key can only be disputed if it repeats among the applications, or if its user or its cohort
-    is listed twice. Counting keys finds these few, and only their rows are joined and compared.
+    is listed in two ways. Counting keys finds these few, and only their rows are compared.
     """
     rows = _coded_applications(tables)
-    keys = {"enrollments": MASTER_KEY, "learners": ["user_id"], "cohorts": ["cohort_code"]}
-    sources = {**tables, "enrollments": rows}
-    repeated = materialize_all(
-        {name: duplicate_composite_keys(sources[name], key) for name, key in keys.items()}
-    )
-    for name, key in keys.items():
-        rows = join_lookup(rows, repeated[name].toDF(*key, name), key, "left")
-    is_doubtful = F.isnull("opportunity_code") | F.coalesce(*keys).isNotNull()
-    doubtful = materialize(count_copies(rows.where(is_doubtful).drop(*keys)))
-
-    parents = {
-        **tables,
-        **{name: rows_for(tables[name], doubtful, key) for name, key in _PARENT_KEYS.items()},
+    profiles = tables["learners"].select("user_id", *PROFILE).distinct()
+    schedules = tables["cohorts"].select("cohort_code", *SCHEDULE).distinct()
+    repeated = {
+        "profiles": duplicate_keys(profiles, "user_id"),
+        "schedules": duplicate_keys(schedules, "cohort_code"),
+        "applications": duplicate_composite_keys(rows, MASTER_KEY),
     }
-    joined = materialize(_with_counted_parents(doubtful, parents, MASTER_COLUMNS))
-    compared = join_lookup(joined, duplicate_composite_keys(joined, MASTER_KEY), MASTER_KEY, "left")
-    reason = F.when(any_null(MASTER_KEY), "null_key").when(
-        F.isnotnull("duplicate_count"), "conflicting_key"
-    )
-    return compared.withColumn("reason", reason).dropna(subset="reason").drop("duplicate_count")
+    for name, counts in materialize_all(repeated).items():
+        key = counts.columns[:-1]
+        rows = join_lookup(rows, counts.toDF(*key, name), key, "left")
+    is_lost = F.isnull("opportunity_code") | F.coalesce("profiles", "schedules").isNotNull()
+    doubtful = materialize(count_copies(rows.where(is_lost | F.isnotnull("applications"))))
+
+    differing = duplicate_composite_keys(doubtful, MASTER_KEY)
+    compared = join_lookup(doubtful, differing, MASTER_KEY, "left")
+    rejected = compared.where(is_lost | F.isnotnull("duplicate_count"))
+    parents = {name: rows_for(tables[name], doubtful, key) for name, key in _PARENT_KEYS.items()}
+    joined = _with_counted_parents(rejected, {**tables, **parents}, MASTER_COLUMNS)
+    reason = F.when(any_null(MASTER_KEY), "null_key").otherwise("conflicting_key")
+    return joined.withColumn("reason", reason)
 
 
 def cohorts_of(tables: Tables, enrollments: DataFrame) -> DataFrame:
