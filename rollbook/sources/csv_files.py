@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from rollbook.functions.logic import any_of, is_true
 from rollbook.functions.text import matches
-from rollbook.session import few_listing_tasks
+from rollbook.session import few_listing_tasks, shuffle_partitions
 from rollbook.sources.landing import landed_names, with_file_names
 
 _QUOTING = {"quote": '"', "escape": '"'}
@@ -54,11 +54,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_path",
         "_metadata.file_block_start",
     )
-    place_in_split = F.row_number().over(
-        Window.partitionBy("file_path", "file_block_start").orderBy("place")
+    split = ["file_path", "file_block_start"]
+    numbered = lines.repartition(shuffle_partitions(spark), *split).withColumn(
+        "place", F.row_number().over(Window.partitionBy(*split).orderBy("place"))
     )
     is_first = (F.col("file_block_start") == 0) & (F.col("place") == 1)
-    return _records(lines.withColumn("place", place_in_split), is_first)[["file_name", "record"]]
+    return _records(numbered, is_first).select("file_name", "record")
 
 
 def split_lines(files: DataFrame) -> DataFrame:

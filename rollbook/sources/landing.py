@@ -5,12 +5,13 @@ name. The names are kept in a table inside the folder, where readers of the file
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_lookup
-from rollbook.session import shuffle_partitions
+from rollbook.session import concurrently, shuffle_partitions
 from rollbook.sources.folders import Folder
 
 _NAMES = "_names"
@@ -22,8 +23,11 @@ def land_files(files: DataFrame, path: str) -> None:
     spark = files.sparkSession
     digested = files.withColumn("delivery", F.sha2("file_name", 256))
     texts = digested["delivery", "file_text"].repartition(shuffle_partitions(spark), "delivery")
-    texts.write.partitionBy("delivery").text(path)
-    digested.select("delivery", "file_name").write.parquet(f"{path}/{_NAMES}")
+    concurrently(
+        spark,
+        partial(texts.write.partitionBy("delivery").text, f"{path}/files"),
+        partial(digested["delivery", "file_name"].write.parquet, f"{path}/{_NAMES}"),
+    )
 
 
 def landed_names(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
