@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A task spreads its master rows over several files, which would be small at the usual 64 MB.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Without this, a cached micro-batch of ten rows keeps thousands of shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
