@@ -26,7 +26,7 @@ _ASSUMED_SHARES = {
     "inside": (0.95, 0.95, 0.95, 0.95),
     "outside": (0.01, 0.01, 0.01, 0.01),
     "dense": (0.9, 0.1, 0.9, 0.7),
-    "sparse": (0.2, 0.01, 0.3, 0.02),
+    "sparse": (0.05, 0.01, 0.3, 0.02),
 }
 _PRIOR_TOKENS = 5
 

@@ -52,7 +52,7 @@ class Element:
 
     ``zone`` is ``inside`` or ``outside`` of the part that the page declares to be its article, and
     empty if it declares none. ``density`` is ``dense`` within the element that has the most
-    ``prose`` close beneath it, and ``sparse`` elsewhere.
+    ``prose`` close beneath it and within like sections beside it, and ``sparse`` elsewhere.
     """
 
     name: str
@@ -198,9 +198,11 @@ def _mark_density(root: Element, inner: list[Element]) -> None:
         element.parent.has_blocks |= element.has_blocks or element.name not in INLINE
         is_nested = element.has_blocks and element.block != "p"
         element.parent.prose += element.prose * (_NESTED_SHARE if is_nested else 1)
-    max([*reversed(inner), root], key=lambda element: element.prose).density = "dense"
+    best = max([*reversed(inner), root], key=lambda element: element.prose)
+    best.density = "dense"
     for element in inner:
-        if element.parent.density == "dense":
+        is_twin = element.parent is best.parent and element.style_class == best.style_class
+        if element.parent.density == "dense" or (is_twin and 4 * element.prose >= 3 * best.prose):
             element.density = "dense"
 
 
