@@ -51,7 +51,7 @@ MAX_PREFIXES = 1 << 20
 _SHUFFLE_BATCH_BYTES = 4 << 20
 
 _SPAN = np.dtype([("doc", "<i8"), ("tie", "<i8"), ("start", "<i4"), ("end", "<i4")])
-_PACKET_FIELDS = "group long, size int, leaves binary, words binary, spans binary"
+_PACKET_FIELDS = "group int, size int, leaves binary, words binary, spans binary"
 _RESULT_FIELDS = (
     "kept_text string, n_words long, n_removed long, repeats array<struct<start int, end int>>"
 )
@@ -114,8 +114,9 @@ def remove_repeats(
     packets = map_batches(
         texts, lambda *columns: _packets(plan.value, *columns), _PACKET_FIELDS, _SHUFFLE_BATCH_BYTES
     )
+    # Groups are equally large, so dealing them out in turn is more even than hashing them.
     spans = map_groups(
-        packets,
+        packets.repartitionById(shuffle_partitions(docs.sparkSession), "group"),
         "group",
         lambda batches: _repeats_in_group(batches, window, group_size),
         "doc long, tie long, start int, end int",
