@@ -11,6 +11,7 @@ shuffled once per batch. How the suffixes are grouped affects only the balance,
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from rollbook.llm.execution import (
     text_or_empty,
 )
 from rollbook.llm.rows import identity, named, with_fields, with_results
-from rollbook.llm.suffix_trees import Suffixes
+from rollbook.llm.suffix_trees import Suffixes, common_phrases
 from rollbook.llm.words import Words, as_numpy
 from rollbook.session import shuffle_partitions
 
@@ -50,6 +51,10 @@ MAX_PREFIXES = 1 << 20
 # Larger batches make fewer packets, which compress better.
 _SHUFFLE_BATCH_BYTES = 4 << 20
 
+# Among many groups a packet is too short to compress by itself, so all share a dictionary. It is
+# learned from a bounded sample of passages, and never changes a result.
+_PHRASE_BYTES, _PHRASE_SAMPLES, _SAMPLE_BYTES = 1 << 19, 20_000, 512
+
 _SPAN = np.dtype([("doc", "<i8"), ("tie", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _PACKET_FIELDS = "group int, size int, leaves binary, words binary, spans binary"
 _RESULT_FIELDS = (
@@ -62,6 +67,7 @@ class Partitioning:
     """A suffix is grouped by its first prefix of ``shortest`` or more words that is not crowded.
 
     If even all ``anchor_words`` are, each of its windows is grouped by all of its words.
+    ``phrases`` is the dictionary with which the suffixes are compressed on their way.
     """
 
     window: int
@@ -69,6 +75,7 @@ class Partitioning:
     shortest: int
     crowded: np.ndarray
     n_groups: int
+    phrases: bytes
 
     def groups_of(self, words: Words, suffixes: Suffixes) -> np.ndarray:
         """Each suffix's group, or -1 if all of its prefixes are crowded."""
@@ -118,7 +125,7 @@ def remove_repeats(
     spans = map_groups(
         packets.repartitionById(shuffle_partitions(docs.sparkSession), "group"),
         "group",
-        lambda batches: _repeats_in_group(batches, window, group_size),
+        lambda batches: _repeats_in_group(batches, plan.value, group_size),
         "doc long, tie long, start int, end int",
     )
     found = spans.groupBy(*identity()).agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
@@ -142,10 +149,18 @@ def plan_partitioning(
         found = Suffixes.of(words, as_numpy(docs), as_numpy(ties), window, anchor_words)
         places = scrambled(found.leaves["doc"] ^ found.leaves["tie"] ^ found.origins << 32)
         chosen = found.take(places % stride == 0)
+        samples = [passage[:_SAMPLE_BYTES] for passage in chosen.passages()]
         for length, prefixes in enumerate(_prefixes(words, chosen, anchor_words), 1):
-            yield {"length": np.full(len(prefixes), length), "prefix": prefixes.astype(np.int64)}
+            yield {
+                "length": np.full(len(prefixes), length),
+                "prefix": prefixes.astype(np.int64),
+                "sample": samples if length == anchor_words else pa.nulls(len(samples)),
+            }
+
+    prefixes = stored(map_batches(texts, counted, "length int, prefix long, sample binary"))
+    drawn = prefixes.dropna().orderBy("prefix").select("sample").take(_PHRASE_SAMPLES)
+    phrases = common_phrases([bytes(row.sample) for row in drawn], _PHRASE_BYTES)
 
-    prefixes = map_batches(texts, counted, "length int, prefix long")
     sizes = stored(prefixes.groupBy("length", "prefix").agg((F.count("*") * stride).alias("size")))
     is_crowded = F.col("size") * 8 > group_size
     levels = sizes.groupBy("length").agg(F.count_if(is_crowded), F.sum("size")).collect()
@@ -156,7 +171,7 @@ def plan_partitioning(
     n_suffixes = max((size for _, _, size in levels), default=0)
     n_groups = max(-(-n_suffixes // group_size), shuffle_partitions(texts.sparkSession))
     crowded = np.sort(listed["prefix"].to_numpy().astype(np.uint64))
-    return Partitioning(window, anchor_words, shortest, crowded, n_groups)
+    return Partitioning(window, anchor_words, shortest, crowded, n_groups, phrases)
 
 
 def _prefixes(words: Words, suffixes: Suffixes, longest: int) -> Iterator[np.ndarray]:
@@ -183,10 +198,10 @@ def _packets(
 
     groups = plan.groups_of(words, suffixes)
     whole = (groups >= 0) & _has_any(suffixes, ~repeated)
-    yield _packets_by_group(suffixes.take(whole), groups[whole])
+    yield _packets_by_group(suffixes.take(whole), groups[whole], plan.phrases)
     windows = suffixes.single_windows(np.repeat(groups < 0, suffixes.leaves["windows"]) & ~repeated)
     *_, contents = _prefixes(words, windows, plan.window)
-    yield _packets_by_group(windows, plan.group_of(contents))
+    yield _packets_by_group(windows, plan.group_of(contents), plan.phrases)
 
 
 def _has_any(suffixes: Suffixes, windows: np.ndarray) -> np.ndarray:
@@ -194,20 +209,21 @@ def _has_any(suffixes: Suffixes, windows: np.ndarray) -> np.ndarray:
     return np.bincount(owners[windows], minlength=len(suffixes.leaves)) > 0
 
 
-def _packets_by_group(suffixes: Suffixes, groups: np.ndarray) -> Columns:
+def _packets_by_group(suffixes: Suffixes, groups: np.ndarray, phrases: bytes) -> Columns:
     names, sizes = np.unique(groups, return_counts=True)
-    packed = suffixes.take(np.argsort(groups, kind="stable")).packed(offsets_of(sizes))
+    packed = suffixes.take(np.argsort(groups, kind="stable")).packed(offsets_of(sizes), phrases)
     return {"group": names, "size": sizes, **packed, "spans": pa.nulls(len(names))}
 
 
 def _repeats_in_group(
-    batches: Iterator[pa.RecordBatch], window: int, group_size: int
+    batches: Iterator[pa.RecordBatch], plan: Partitioning, group_size: int
 ) -> Iterator[Columns]:
     """The spans that a group's tree finds, and those that were sent along with its leaves.
 
     Copies of one window cannot be split by any prefix. When they make a group outgrow its size,
     its tree is built early and only the leaves with a first occurrence are kept.
     """
+    unpacked = partial(Suffixes.unpacked, window=plan.window, phrases=plan.phrases)
     held, size, limit = {"leaves": [], "words": []}, 0, 2 * group_size
     for packet in (packet for batch in batches for packet in batch.to_pylist()):
         if not packet["size"]:
@@ -215,17 +231,17 @@ def _repeats_in_group(
             yield {name: spans[name].copy() for name in _SPAN.names}
             continue
         if size > limit:
-            suffixes = Suffixes.unpacked(**held, window=window).in_corpus_order()
+            suffixes = unpacked(**held).in_corpus_order()
             repeated = suffixes.repeated_windows()
             yield suffixes.spans(repeated)
             first = suffixes.take(_has_any(suffixes, ~repeated))
             size = len(first.leaves)
-            held, limit = first.packed(np.array([0, size])), max(limit, 2 * size)
+            held, limit = first.packed(np.array([0, size]), plan.phrases), max(limit, 2 * size)
         for name, parts in held.items():
             parts.append(packet[name])
         size += packet["size"]
     if size:
-        suffixes = Suffixes.unpacked(**held, window=window).in_corpus_order()
+        suffixes = unpacked(**held).in_corpus_order()
         yield suffixes.spans(suffixes.repeated_windows())
 
 

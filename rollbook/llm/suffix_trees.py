@@ -15,7 +15,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
+from zstandard import (
+    ZstdCompressionDict,
+    ZstdCompressor,
+    ZstdDecompressor,
+    ZstdError,
+    train_dictionary,
+)
 
 from rollbook.llm.arrays import (
     gram_hashes,
@@ -157,23 +163,31 @@ class Suffixes:
         first, last = overlapping_runs(starts, ends, docs, ties)
         return {"doc": docs[first], "tie": ties[first], "start": starts[first], "end": ends[last]}
 
-    def packed(self, offsets: np.ndarray) -> dict[str, list[bytes]]:
-        """The ``leaves`` and ``words`` between consecutive offsets, compressed for a shuffle."""
+    def passages(self) -> list[bytes]:
+        """The text that each leaf carries."""
         _, byte_offsets, data = self.words.buffers()
         edges = np.frombuffer(byte_offsets, np.int64)[[self.origins, self.origins + self.lengths]]
         text = data.to_pybytes()
-        passages = [text[start:end] for start, end in zip(*edges.tolist())]
-        compress = zstandard.ZstdCompressor(level=1).compress
+        return [text[start:end] for start, end in zip(*edges.tolist())]
+
+    def packed(self, offsets: np.ndarray, phrases: bytes) -> dict[str, list[bytes]]:
+        """The ``leaves`` and ``words`` between consecutive offsets, compressed for a shuffle."""
+        passages = self.passages()
+        of_leaves = ZstdCompressor(level=1)
+        of_words = ZstdCompressor(dict_data=ZstdCompressionDict(phrases), write_dict_id=False)
         parts = [slice(start, end) for start, end in zip(offsets, offsets[1:])]
         return {
-            "leaves": [compress(self.leaves[part].tobytes()) for part in parts],
-            "words": [compress(b"".join(passages[part])) for part in parts],
+            "leaves": [of_leaves.compress(self.leaves[part].tobytes()) for part in parts],
+            "words": [of_words.compress(b"".join(passages[part])) for part in parts],
         }
 
     @classmethod
-    def unpacked(cls, leaves: list[bytes], words: list[bytes], window: int) -> "Suffixes":
+    def unpacked(
+        cls, leaves: list[bytes], words: list[bytes], window: int, phrases: bytes
+    ) -> "Suffixes":
         """The leaves of one or more packets."""
-        records, text = (b"".join(map(zstandard.decompress, parts)) for parts in (leaves, words))
+        records = b"".join(map(ZstdDecompressor().decompress, leaves))
+        text = b"".join(map(ZstdDecompressor(ZstdCompressionDict(phrases)).decompress, words))
         edges = np.append(0, np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")) + 1)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(text)]
         carried = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
@@ -182,6 +196,14 @@ class Suffixes:
         return cls(found, origins, carried, window)
 
 
+def common_phrases(passages: list[bytes], size: int) -> bytes:
+    """A compression dictionary of at most ``size`` bytes, or none if the passages are too few."""
+    try:
+        return train_dictionary(size, passages, k=64, d=6, split_point=1.0).as_bytes()
+    except ZstdError:
+        return b""
+
+
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     """For ``width`` hashes from each position, where the first with the least upper half is."""
     least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1

@@ -12,7 +12,8 @@ from rollbook.llm import queries
 from rollbook.llm.execution import text_or_empty
 from rollbook.llm.rows import identity, named
 from rollbook.llm.substrings import plan_partitioning, remove_repeats
-from rollbook.llm.suffix_trees import SuffixTree
+from rollbook.llm.suffix_trees import Suffixes, SuffixTree
+from rollbook.llm.words import Words
 from rollbook.session import temporary_settings
 from tests.llm.corpus import (
     assert_extras_survive,
@@ -104,6 +105,19 @@ def test_only_crowded_prefixes_are_made_longer(spark):
     assert plan.shortest == 1 and len(plan.crowded) == plan.anchor_words
 
 
+def test_shared_phrases_shrink_packets_of_one_leaf_and_change_no_word(spark):
+    random = Random(5)
+    docs = documents(spark, [(n, prose(random, 2000)) for n in range(10)])
+    plan = plan_partitioning(docs.select(text_or_empty(), *named(identity())), 20, 400, 100)
+    words = Words.of(pa.array([f"{prose(random, 1000)} déjà \0 {'x' * 2000} {prose(random, 30)}"]))
+    suffixes = Suffixes.of(words, np.array([7]), np.array([0]), 20, plan.anchor_words)
+    singly = np.arange(len(suffixes.leaves) + 1)
+    plain, shared = (suffixes.packed(singly, phrases) for phrases in (b"", plan.phrases))
+    assert sum(map(len, shared["words"])) < 0.9 * sum(map(len, plain["words"]))
+    restored = Suffixes.unpacked(**shared, window=20, phrases=plan.phrases)
+    assert restored.passages() == suffixes.passages() and (restored.leaves == suffixes.leaves).all()
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["", "short"]])
 def test_a_corpus_without_a_window_loses_nothing(spark, texts):
     cut = remove_repeats(documents(spark, enumerate(texts)))
