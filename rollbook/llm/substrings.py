@@ -158,9 +158,6 @@ def plan_partitioning(
             }
 
     prefixes = stored(map_batches(texts, counted, "length int, prefix long, sample binary"))
-    drawn = prefixes.dropna().orderBy("prefix").select("sample").take(_PHRASE_SAMPLES)
-    phrases = common_phrases([bytes(row.sample) for row in drawn], _PHRASE_BYTES)
-
     sizes = stored(prefixes.groupBy("length", "prefix").agg((F.count("*") * stride).alias("size")))
     is_crowded = F.col("size") * 8 > group_size
     levels = sizes.groupBy("length").agg(F.count_if(is_crowded), F.sum("size")).collect()
@@ -171,9 +168,16 @@ def plan_partitioning(
     n_suffixes = max((size for _, _, size in levels), default=0)
     n_groups = max(-(-n_suffixes // group_size), shuffle_partitions(texts.sparkSession))
     crowded = np.sort(listed["prefix"].to_numpy().astype(np.uint64))
+    phrases = _learn_phrases(prefixes.select("sample").dropna(), n_suffixes // stride)
     return Partitioning(window, anchor_words, shortest, crowded, n_groups, phrases)
 
 
+def _learn_phrases(samples: DataFrame, n_samples: int) -> bytes:
+    """The samples are thinned where they lie, so what is collected does not grow with the tasks."""
+    drawn = samples.sample(fraction=_PHRASE_SAMPLES / max(n_samples, _PHRASE_SAMPLES), seed=0)
+    return common_phrases([bytes(row.sample) for row in drawn.take(_PHRASE_SAMPLES)], _PHRASE_BYTES)
+
+
 def _prefixes(words: Words, suffixes: Suffixes, longest: int) -> Iterator[np.ndarray]:
     """The hashes of the suffixes' prefixes of 1 to ``longest`` words."""
     anchors = suffixes.anchors
