@@ -10,12 +10,14 @@ from rollbook.jobs.staging import LAST_LOAD, ensure_staged, feed_ledger, merge_l
 from rollbook.operators.checks import enforce_key
 from rollbook.operators.frames import Tables
 from rollbook.operators.joins import rows_for
+from rollbook.operators.sieves import Sieve
 from rollbook.plans import changes, cleaning, master
 from rollbook.plans.changes import APPLICATION, ENROLLMENT_RANK
 from rollbook.schemas import FEEDS, MASTER_KEY
 from rollbook.session import concurrently
 from rollbook.sources.feeds import arrival_batches, note_applied, unapplied
 from rollbook.sources.folders import materialize, materialize_all
+from rollbook.sources.layout import COMPRESSION
 from rollbook.sources.raw import read_tables, table_scan
 from rollbook.sources.warehouse import Release, Warehouse
 
@@ -60,7 +62,7 @@ def merge_enrollment_changes(
     def merge() -> DataFrame:
         winners, log = changes.winning_enrollment_changes(updates), merge_log(table)
         if release.has(log):
-            earlier = rows_for(release.read(log), updates, APPLICATION)
+            earlier = Sieve.of(updates, APPLICATION).suspects(release.read(log))
             winners = changes.outranking(winners, earlier, APPLICATION, ENROLLMENT_RANK)
         winners = release.log(log, winners)
         deletes = winners.where(changes.is_delete())
@@ -76,7 +78,7 @@ def merge_account_changes(release: Release, updates: DataFrame) -> None:
     """Merge a batch of account versions into the stored accounts."""
     release.widen("accounts", {"update_id": "bigint"})
     newest = changes.newest_accounts(changes.account_versions(updates))
-    stored = rows_for(release.read("accounts"), updates, "user_id")
+    stored = Sieve.of(updates, "user_id").suspects(release.read("accounts"))
     winners = changes.outranking(newest, stored, "user_id", changes.account_rank())
     # The written rows replace all others with their keys, so only they could break uniqueness.
     enforce_key(release.upsert("accounts", winners, ["user_id"]), "user_id", "accounts")
@@ -84,7 +86,7 @@ def merge_account_changes(release: Release, updates: DataFrame) -> None:
 
 def _stored_for_users(tables: Tables, users: DataFrame) -> dict[str, DataFrame]:
     """The tables cut down to some users and stored, so that later steps need not scan the rest."""
-    return {**tables, **materialize_all(master.rows_of_users(tables, users))}
+    return {**tables, **materialize_all(master.rows_of_users(tables, users), COMPRESSION)}
 
 
 def refresh_touched_users(

@@ -7,6 +7,7 @@ from rollbook.functions.identifiers import without_token
 from rollbook.functions.logic import all_of
 from rollbook.functions.numbers import total
 from rollbook.operators.frames import Names, as_list, other_columns, union_all
+from rollbook.operators.sieves import Sieve
 
 
 def join_lookup(
@@ -52,6 +53,11 @@ def rows_for(stored: DataFrame, batch: DataFrame, on: Names) -> DataFrame:
     return join_lookup(stored, batch.select(*as_list(on)).distinct(), on, "left_semi")
 
 
+def sieved_rows_for(stored: DataFrame, batch: DataFrame, on: Names) -> DataFrame:
+    """:func:`rows_for` a batch of any size: little more than the wanted rows is ever shuffled."""
+    return rows_for(Sieve.of(batch, on).suspects(stored), batch, on)
+
+
 def join_derived_key(
     left: DataFrame, right: DataFrame, on: str, key_expr: Column, how: str = "inner"
 ) -> DataFrame:

@@ -24,6 +24,7 @@ from rollbook.operators.duplicates import (
 )
 from rollbook.operators.frames import Tables
 from rollbook.operators.joins import join_lookup, rows_for
+from rollbook.operators.sieves import Sieve
 from rollbook.schemas import MASTER_COLUMNS, MASTER_KEY
 from rollbook.sources.folders import materialize, materialize_all
 
@@ -167,10 +168,16 @@ def cohorts_of(tables: Tables, enrollments: DataFrame) -> DataFrame:
 
 
 def rows_of_users(tables: Tables, users: DataFrame) -> dict[str, DataFrame]:
-    """The cleaned accounts, learners and enrollments of some ``user_id`` values."""
+    """The cleaned accounts of some ``user_id`` values, and the learners and enrollments to join.
+
+    The last two are only sieved. Their few rows of other users find no account in the join.
+    """
     keyed = tables["enrollments"].withColumn("user_id", user_key("enrollment_id"))
     by_user = {"accounts": tables["accounts"], "learners": tables["learners"], "enrollments": keyed}
-    return {name: join_lookup(df, users, "user_id", "left_semi") for name, df in by_user.items()}
+    sieve = Sieve.of(users, "user_id")
+    sieved = {name: sieve.suspects(df) for name, df in by_user.items()}
+    sieved["enrollments"] = sieved["enrollments"].drop("user_id")
+    return {**sieved, "accounts": join_lookup(sieved["accounts"], users, "user_id", "left_semi")}
 
 
 def uuid_outcomes(master: DataFrame) -> DataFrame:

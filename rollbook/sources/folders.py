@@ -29,17 +29,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rollbook/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a table once and read it from the shared folder, where it outlives any executor."""
     folder = new_folder(df.sparkSession, "intermediate")
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def materialize_all(
+    tables: Mapping[str, DataFrame], compression: str | None = None
+) -> dict[str, DataFrame]:
     """Several tables stored side by side."""
     spark = next(iter(tables.values())).sparkSession
-    writes = (partial(materialize, df) for df in tables.values())
+    writes = (partial(materialize, df, compression) for df in tables.values())
     return dict(zip(tables, concurrently(spark, *writes)))
 
 

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Ids and instants as text hardly shrink under Snappy, which has no entropy coding.
+COMPRESSION = "zstd"
+
 BUCKET = "_bucket"
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.columns import SchemaChangeError
 from rollbook.operators.joins import join_lookup
+from rollbook.operators.sieves import Sieve
 from rollbook.sources.folders import Folder, new_folder
 from rollbook.sources.layout import BUCKET, Layout
 
@@ -30,6 +31,9 @@ log = logging.getLogger(__name__)
 # Upserts and log entries each get a folder until there are this many, and are then folded.
 MAX_UPSERTS = 16
 
+# Upserts of fewer bytes have so few keys that Spark broadcasts them, and need no sieve.
+FEW_UPSERT_BYTES = 2**20
+
 _PART = "_part"
 _REMOVED = "_removed"
 
@@ -98,17 +102,33 @@ class Snapshot:
         table = self._table(name)
         rows = self._scan(name, table.folders).where(condition)
         if table.upserts:
-            newest = self._scan(name, table.upserts).groupBy(*table.key)
-            rows = join_lookup(
-                rows.where(F.isnull(_REMOVED)),
-                newest.agg(F.max(_PART).alias("_newest")),
-                table.key,
-                "left_anti",
-                match_nulls=True,
-                only_if=F.col(_PART) < F.col("_newest"),
-            )
+            rows = self._unreplaced(name, rows.where(F.isnull(_REMOVED)))
         return rows.select(*table.columns)
 
+    def _unreplaced(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows whose key no later upsert names.
+
+        A sieve clears most rows. The keys of the rest show which few it suspected wrongly, and a
+        second sieve fetches those, so neither kept nor replaced rows are shuffled whole.
+        """
+        table, files = self._table(name), Folder(self.spark, f"{self.warehouse.root}/{name}")
+        changed = self._scan(name, table.upserts)
+        newest = changed.groupBy(*table.key).agg(F.max(_PART).alias("_newest"))
+
+        def current(df: DataFrame) -> DataFrame:
+            older = F.col(_PART) < F.col("_newest")
+            return join_lookup(df, newest, table.key, "left_anti", match_nulls=True, only_if=older)
+
+        if sum(map(files.size, table.upserts)) < FEW_UPSERT_BYTES:
+            return current(rows)
+        version = [*table.key, _PART]
+        parts = F.lit([folder.removeprefix(f"{_PART}=") for folder in table.folders])
+        earlier = F.explode(F.filter(parts, lambda part: part < F.col(_PART)))
+        replaced = Sieve.of(changed.select(*table.key, earlier.alias(_PART)), version)
+        suspects = replaced.suspects(rows)
+        spared = Sieve.of(current(suspects.select(*version)), version)
+        return replaced.others(rows).unionByName(current(spared.suspects(suspects)))
+
 
 class Release(Snapshot):
     """Changes that only their author sees until they are published.
