@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import ratio
+from rollbook.functions.numbers import ratio, total
 from rollbook.jobs.loads import current_master
 from rollbook.operators.baskets import (
     baskets_by_owner,
@@ -18,8 +18,8 @@ from rollbook.operators.baskets import (
     weighted_baskets,
 )
 from rollbook.operators.frames import record
-from rollbook.operators.joins import join_lookup
-from rollbook.session import shuffle_partitions
+from rollbook.operators.joins import fits_broadcast, join_lookup
+from rollbook.operators.sieves import Sieve
 from rollbook.sources.folders import materialize
 from rollbook.sources.warehouse import Warehouse
 
@@ -31,6 +31,9 @@ QUALITY = "recommendation_quality"
 # Added to an opportunity's applicants, so that a share of only a few counts for less.
 SHRINKAGE = 20
 
+# About as many candidates as one task can group and rank in memory.
+CANDIDATES_PER_TASK = 500_000
+
 
 def ranked_suggestions(baskets: DataFrame) -> DataFrame:
     """Per ``source`` opportunity, every ``opportunity_code`` with its ``score`` and ``rank``.
@@ -57,22 +60,31 @@ def recommend(users: DataFrame, suggestions: DataFrame, places: int) -> DataFram
 
     Whatever ranks below the first ``places`` plus the number taken for a source is beaten by enough
     others, so reading each source's list that far gives exactly the best of the whole catalogue.
+
+    Users are dealt out before their lists are read, so each task ranks the candidates that it made.
+    Rank 0 stands for the source itself, which marks it as taken.
     """
+    depth = F.size("items") + places
+    candidates = users.agg(total((F.size("items").cast("bigint") + 1) * (depth + 1))).first()[0]
+    cores = users.sparkSession.sparkContext.defaultParallelism
     sources = F.explode(F.array_append("items", F.lit(None).cast("string"))).alias("source")
     wanted = (
-        users.select("user_id", (F.size("items") + places).alias("depth"), "items")
+        users.repartition(max(cores, candidates // CANDIDATES_PER_TASK + 1), "user_id")
+        .select("user_id", depth.alias("depth"), "items")
         .select("user_id", "depth", sources)
-        .repartition(shuffle_partitions(users.sparkSession), "user_id", "source")
-        .select("user_id", "source", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+        .select("user_id", "source", F.explode(F.sequence(F.lit(0), "depth")).alias("rank"))
     )
-    pair = ["user_id", "opportunity_code"]
-    taken = users.select("user_id", F.explode("items").alias("opportunity_code"))
+    if fits_broadcast(suggestions):
+        suggestions = F.broadcast(suggestions)
+    source, is_taken = F.col("source"), F.col("rank") == 0
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "opportunity_code")
     return (
-        join_lookup(wanted, suggestions, ["source", "rank"], match_nulls=True)
-        .groupBy(*pair)
-        .agg(F.max("score").alias("score"))
-        .join(taken, pair, "left_anti")
+        join_lookup(wanted, suggestions, ["source", "rank"], "left", match_nulls=True)
+        .withColumn("opportunity_code", F.coalesce("opportunity_code", F.when(is_taken, source)))
+        .where(F.isnotnull("opportunity_code"))
+        .groupBy("user_id", "opportunity_code")
+        .agg(F.max("score").alias("score"), F.bool_or(is_taken).alias("taken"))
+        .where(~F.col("taken"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .select("user_id", "place", "opportunity_code", "score")
@@ -89,8 +101,10 @@ def count_hits(
         users, "user_id", "left_semi"
     )
     baseline = recommend(users.join(later, "user_id", "left_semi"), popular, places)
+    sieve = Sieve.of(later, pair)
     for name, offered in {"model": lists, "baseline": baseline}.items():
-        known = known.join(offered.select(*pair, F.col("place").alias(name)), pair, "left")
+        hits = sieve.suspects(offered).select(*pair, F.col("place").alias(name))
+        known = known.join(hits, pair, "left")
     return known.agg(
         F.count("*").alias("later_pairs"),
         F.count("model").alias("model_hits"),

@@ -9,6 +9,14 @@ from rollbook.functions.numbers import total
 from rollbook.operators.frames import Names, as_list, other_columns, union_all
 from rollbook.operators.sieves import Sieve
 
+# The largest table, measured as CSV text, that is broadcast to spare far more rows a shuffle.
+BROADCAST_BYTES = 32 * 2**20
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table is small enough to be broadcast by force. This reads the table."""
+    return df.agg(total(F.octet_length(F.to_csv(F.struct("*"))))).first()[0] <= BROADCAST_BYTES
+
 
 def join_lookup(
     fact: DataFrame,

@@ -6,6 +6,7 @@ from uuid import UUID
 import pytest
 
 from rollbook.jobs import loads
+from rollbook.models.recommendations import recommend
 from rollbook.operators import sieves
 from rollbook.plans import master
 from rollbook.session import temporary_settings
@@ -85,3 +86,13 @@ def test_cutting_tables_down_to_some_users_shuffles_no_other_users(spark, platfo
     for df in master.rows_of_users(loads.cleaned_tables(spark, platform), users).values():
         assert df.count() == 100
         assert rows_with("user_id", shuffles(df)) <= 100
+
+
+def test_recommendations_shuffle_users_and_not_their_candidates(spark):
+    users = table(spark, "user_id string, items array<string>", [(u, ["a", "2"]) for u in USERS])
+    fields = "source string, opportunity_code string, score double, rank int"
+    suggestions = table(spark, fields, [("a", str(rank), 1 / rank, rank) for rank in range(1, 9)])
+    lists = recommend(users, suggestions, 2)
+    best = [(1, "1", 1.0), (2, "3", 1 / 3)]
+    assert_rows(lists, [(user, *entry) for user in USERS for entry in best])
+    assert rows_with("user_id", shuffles(lists)) == len(USERS)
