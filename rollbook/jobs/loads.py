@@ -83,16 +83,18 @@ def run_etl(raw: Tables, warehouse: Warehouse) -> LoadReport:
     """
     with warehouse.release() as release:
         staged = stage_tables(release, raw)
+        repeats = master.repeated_keys(staged)
 
         def load() -> tuple[int, int]:
-            rows = MASTER_LAYOUT.ranged(master.master_with_copies(staged))
+            rows = master.ranged_master(staged, repeats, MASTER_LAYOUT)
             counted = release.replace(MASTER_TABLE, rows, MASTER_LAYOUT)
             stored = release.narrow(MASTER_TABLE, column_types(MASTER))
             gate = partial(enforce_key, stored, MASTER_KEY, MASTER_TABLE)
             return concurrently(warehouse.spark, partial(_rows_and_copies, counted), gate)[0]
 
         def reject() -> tuple[int, int]:
-            return _rows_and_copies(release.replace(REJECTED_TABLE, master.rejected_rows(staged)))
+            rows = master.rejected_rows(staged, repeats)
+            return _rows_and_copies(release.replace(REJECTED_TABLE, rows))
 
         (loaded, loaded_copies), (rejected, rejected_copies) = concurrently(
             warehouse.spark, load, reject
@@ -108,7 +110,8 @@ def loaded_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """The warehouse. If it has no master yet, one is published straight from the raw tables."""
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.has(MASTER_TABLE):
-        rows = MASTER_LAYOUT.ranged(current_master(spark, data_dir).to(MASTER))
+        tables = cleaned_tables(spark, data_dir)
+        rows = master.ranged_master(tables, master.repeated_keys(tables), MASTER_LAYOUT).to(MASTER)
         full_refresh(rows, warehouse, MASTER_TABLE, MASTER_KEY, MASTER_LAYOUT)
     return warehouse
 

@@ -102,14 +102,17 @@ def refresh_touched_users(
     )
     tables = _stored_for_users(staged_tables(release), users)
     tables["cohorts"] = materialize(master.cohorts_of(tables, tables["enrollments"]))
+    repeats = master.repeated_keys(tables)
 
     def rebuild() -> None:
-        rows = release.upsert(MASTER_TABLE, master.build_master(tables), ["user_id"], remove=users)
+        rebuilt = master.build_master(tables, repeats)
+        rows = release.upsert(MASTER_TABLE, rebuilt, ["user_id"], remove=users)
         # The key starts with the user, so the rows of other users cannot collide with these.
         enforce_key(rows, MASTER_KEY, MASTER_TABLE)
 
     def reject() -> None:
-        release.upsert(REJECTED_TABLE, master.rejected_rows(tables), ["user_id"], remove=users)
+        rejected = master.rejected_rows(tables, repeats)
+        release.upsert(REJECTED_TABLE, rejected, ["user_id"], remove=users)
 
     concurrently(spark, rebuild, reject)
 

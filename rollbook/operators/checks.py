@@ -13,6 +13,7 @@ from rollbook.functions.numbers import total
 from rollbook.operators import rules
 from rollbook.operators.frames import Names, as_list, union_all
 from rollbook.operators.rules import Rule, offending_rows
+from rollbook.operators.sieves import fingerprint
 
 
 class KeyViolationError(ValueError):
@@ -121,7 +122,14 @@ def key_violations(df: DataFrame, keys: Names, weight: str | None = None) -> Dat
 
 
 def enforce_key(df: DataFrame, keys: Names, table: str = "the table") -> DataFrame:
-    """Return the table if its key is filled and unique; raise :class:`KeyViolationError` if not."""
+    """Return the table if its key is filled and unique; raise :class:`KeyViolationError` if not.
+
+    Different fingerprints prove that keys differ, so whole keys are only compared after a repeat.
+    """
+    weight = F.when(any_null(as_list(keys)), 2).otherwise(1)
+    counts = df.groupBy(fingerprint(keys)).agg(F.sum(weight).alias("weight"))
+    if not counts.where(F.col("weight") > 1).count():
+        return df
     example = F.first(F.struct(*as_list(keys)))
     rows, key = key_violations(df, keys).agg(total("row_count"), example).first()
     if rows:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import total
 from rollbook.operators.frames import Names, as_list, other_columns
 from rollbook.operators.ranking import with_total_before
+from rollbook.operators.sieves import Sieve
 from rollbook.session import shuffle_partitions
 
 # How many copies of one row a single record may be expanded into.
@@ -75,8 +76,16 @@ def deduplicate(
     return groups.select(*kept, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
-def settle(df: DataFrame, keys: Names, count_as: str = "copies") -> DataFrame:
-    """One row per key whose rows all agree, with their number. Disputed keys are left out."""
+def settle(
+    df: DataFrame, keys: Names, count_as: str = "copies", repeats: Sieve | None = None
+) -> DataFrame:
+    """One row per key whose rows all agree, with their number. Disputed keys are left out.
+
+    Given the sieve of the keys that are ``repeats``, the rows of other keys are not shuffled.
+    """
+    if repeats:
+        single = repeats.others(df).withColumn(count_as, F.lit(1))
+        return settle(repeats.suspects(df), keys, count_as).unionByName(single)
     values = F.struct(*other_columns(df, keys))
     groups = _sorted_groups(df, keys).agg(
         F.min(values).alias("_least"),

@@ -7,7 +7,7 @@ Copies and disagreements are settled on each narrow table before the join. The j
 never shuffles all 22 columns with their long question texts, and copies never multiply.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,15 +23,21 @@ from rollbook.operators.duplicates import (
     settle,
 )
 from rollbook.operators.frames import Tables
-from rollbook.operators.joins import join_lookup, rows_for
+from rollbook.operators.joins import fits_broadcast, join_lookup, rows_for
 from rollbook.operators.sieves import Sieve
 from rollbook.schemas import MASTER_COLUMNS, MASTER_KEY
 from rollbook.sources.folders import materialize, materialize_all
+from rollbook.sources.layout import Layout
 
 PROFILE = ("country", "degree", "institution", "major")
 LISTING = ("opportunity_code", "opportunity_name", "category", "tracking_questions")
 SCHEDULE = ("start_date", "end_date", "size")
 
+# The long texts of a listing, which are most of a master row.
+TEXTS = ("opportunity_name", "tracking_questions")
+
+Repeats = Mapping[str, Sieve]
+
 # The parents that grow with the platform, and the keys by which an application names them.
 _PARENT_KEYS = {"accounts": "user_id", "learners": "user_id", "cohorts": "cohort_code"}
 
@@ -113,33 +119,78 @@ def distinct_extract(tables: Tables) -> DataFrame:
     return _with_counted_parents(count_copies(_coded_applications(tables)), tables, MASTER_COLUMNS)
 
 
-def master_with_copies(tables: Tables) -> DataFrame:
-    """The master's rows, each with the number of ``copies`` it has in the extract."""
+def repeated_keys(tables: Tables) -> Repeats:
+    """Stored sieves of the keys that repeat among applications, profiles and schedules.
+
+    They cost one more scan of these tables, and spare all other rows the search for disputes.
+    """
+    sieves = {
+        "applications": Sieve.of_repeats(_coded_applications(tables), MASTER_KEY),
+        "profiles": Sieve.of_repeats(tables["learners"], "user_id"),
+        "schedules": Sieve.of_repeats(tables["cohorts"], "cohort_code"),
+    }
+    stored = materialize_all({name: sieve.words for name, sieve in sieves.items()})
+    return {name: Sieve(sieve.on, stored[name]) for name, sieve in sieves.items()}
+
+
+def master_with_copies(
+    tables: Tables, repeats: Repeats | None = None, columns: Sequence[str] = MASTER_COLUMNS
+) -> DataFrame:
+    """The master's rows, each with the number of ``copies`` it has in the extract.
+
+    Without ``repeats``, this is one lazy plan that scans each table once. With them, it reads more
+    to shuffle less: only repeated keys are settled, and schedules that fit are broadcast.
+    """
+    repeats = repeats or {}
     keyed = _coded_applications(tables).where(F.isnotnull("opportunity_code"))
     profiles = tables["learners"].select("user_id", *PROFILE)
     schedules = tables["cohorts"].select("cohort_code", *SCHEDULE)
+    if repeats and fits_broadcast(schedules):
+        schedules = F.broadcast(schedules)
     rows = _with_parents(
-        settle(keyed, MASTER_KEY),
+        settle(keyed, MASTER_KEY, "copies", repeats.get("applications")),
         tables,
-        settle(profiles, "user_id", "profile_copies"),
+        settle(profiles, "user_id", "profile_copies", repeats.get("profiles")),
         settle(schedules, "cohort_code", "schedule_copies"),
     )
-    return _multiplied(rows)
+    return _multiplied(rows, columns)
 
 
-def build_master(tables: Tables) -> DataFrame:
-    """The master of the cleaned tables."""
-    return master_with_copies(tables).drop("copies")
+def build_master(tables: Tables, repeats: Repeats | None = None) -> DataFrame:
+    """The master of the cleaned tables. Their :func:`repeated_keys` make it shuffle less."""
+    return master_with_copies(tables, repeats).drop("copies")
 
 
-def rejected_rows(tables: Tables) -> DataFrame:
+def ranged_master(tables: Tables, repeats: Repeats, layout: Layout) -> DataFrame:
+    """:func:`master_with_copies`, dealt out for writing in a layout.
+
+    If the catalogue can be broadcast, its columns are added after the last shuffle. That shuffle
+    keeps a user's rows together, so that their account and profile compress to one copy.
+    """
+    if not fits_broadcast(tables["opportunities"]):
+        return layout.ranged(master_with_copies(tables, repeats))
+    narrow = [column for column in MASTER_COLUMNS if column not in LISTING]
+    tables = {**tables, "opportunities": F.broadcast(tables["opportunities"])}
+    rows = master_with_copies(tables, repeats, [*narrow, "opportunity_id"])
+    by_user = Layout(sort=("user_id", "opportunity_id", "cohort_code"))
+    rows = by_user.ranged(rows, tables["enrollments"].count())
+    listed = join_lookup(rows, tables["opportunities"], "opportunity_id")
+    return listed.select(*MASTER_COLUMNS, "copies")
+
+
+def rejected_rows(tables: Tables, repeats: Repeats | None = None) -> DataFrame:
     """The extract's different rows that the master lacks, with ``copies`` and a ``reason``.
 
     A key can only be disputed if it repeats among the applications, or if its user or its cohort
     is listed in two ways. Counting keys finds these few, and only their rows are compared.
     """
+    repeats = repeats or repeated_keys(tables)
     rows = _coded_applications(tables)
-    profiles = tables["learners"].select("user_id", *PROFILE).distinct()
+    for name, sieve in repeats.items():
+        rows = sieve.flagged(rows, name)
+    rows = rows.where(F.isnull("opportunity_code") | F.greatest(*repeats)).drop(*repeats)
+    profiles = repeats["profiles"].suspects(tables["learners"])
+    profiles = profiles.select("user_id", *PROFILE).distinct()
     schedules = tables["cohorts"].select("cohort_code", *SCHEDULE).distinct()
     repeated = {
         "profiles": duplicate_keys(profiles, "user_id"),
@@ -155,7 +206,9 @@ def rejected_rows(tables: Tables) -> DataFrame:
     differing = duplicate_composite_keys(doubtful, MASTER_KEY)
     compared = join_lookup(doubtful, differing, MASTER_KEY, "left")
     rejected = compared.where(is_lost | F.isnotnull("duplicate_count"))
-    parents = {name: rows_for(tables[name], doubtful, key) for name, key in _PARENT_KEYS.items()}
+    parents = {
+        name: Sieve.of(doubtful, key).suspects(tables[name]) for name, key in _PARENT_KEYS.items()
+    }
     joined = _with_counted_parents(rejected, {**tables, **parents}, MASTER_COLUMNS)
     reason = F.when(any_null(MASTER_KEY), "null_key").otherwise("conflicting_key")
     return joined.withColumn("reason", reason)

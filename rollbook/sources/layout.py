@@ -11,6 +11,9 @@ COMPRESSION = "zstd"
 
 BUCKET = "_bucket"
 
+# About as many wide rows as one task can sort in memory.
+ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -33,12 +36,19 @@ class Layout:
     def _bucket(self, value: Column) -> Column:
         return F.pmod(F.hash(value.cast("string")), F.lit(self.buckets))
 
-    def ranged(self, df: DataFrame) -> DataFrame:
-        """The rows dealt out so that each task writes one range of the order, in even files."""
+    def ranged(self, df: DataFrame, rows: int = 0) -> DataFrame:
+        """The rows dealt out so that each task writes one range of the order, in even files.
+
+        Spark sizes tasks by the bytes shuffled. Give about the number of ``rows`` if they will be
+        widened afterwards.
+        """
         order = [F.col(column) for column in self.sort]
         if self.partition:
             folder = F.col(self.partition)
             order.insert(0, self._bucket(folder) if self.buckets else folder)
+        tasks = rows // ROWS_PER_TASK + 1
+        if self.sort and tasks > df.sparkSession.sparkContext.defaultParallelism:
+            return df.repartitionByRange(tasks, *order)
         return df.repartitionByRange(*order) if self.sort else df.hint("rebalance")
 
     def write(self, df: DataFrame, folder: str) -> None:
@@ -51,6 +61,7 @@ class Layout:
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.bloom}
         if self.bloom:
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        options["compression"] = COMPRESSION
         df.write.options(**options).parquet(folder, partitionBy=folders or None)
 
     def equals(self, column: str, value: object) -> Column:

@@ -4,13 +4,16 @@ from collections import namedtuple
 from uuid import UUID
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
+from rollbook.definitions import definition
 from rollbook.jobs import loads
 from rollbook.models.recommendations import recommend
-from rollbook.operators import sieves
+from rollbook.operators import checks, joins, sieves
 from rollbook.plans import master
 from rollbook.session import temporary_settings
-from tests.support import assert_rows, table, write_inputs
+from tests.support import assert_matches_sql, assert_rows, table, write_inputs
 
 USERS = [str(UUID(int=number, version=4)) for number in range(2000)]
 QUESTIONS = "{" + "Why? " * 1000 + "}"
@@ -96,3 +99,33 @@ def test_recommendations_shuffle_users_and_not_their_candidates(spark):
     best = [(1, "1", 1.0), (2, "3", 1 / 3)]
     assert_rows(lists, [(user, *entry) for user in USERS for entry in best])
     assert rows_with("user_id", shuffles(lists)) == len(USERS)
+
+
+@pytest.fixture
+def shuffles_of_writes(monkeypatch):
+    found, write = [], DataFrameWriter.parquet
+
+    def measured_write(writer, *arguments, **options):
+        found.extend(shuffles(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+    return found
+
+
+def test_load_shuffles_applications_twice_and_without_texts(spark, platform, shuffles_of_writes):
+    assert loads.etl_master_refresh(spark, platform).count() == len(USERS)
+    assert rows_with("tracking_questions", shuffles_of_writes) < 100
+    assert rows_with("apply_date", shuffles_of_writes) <= 2 * len(USERS)
+
+
+def test_load_needs_no_table_to_fit_a_broadcast_or_a_sieve(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sieves, "WORDS", 1)
+    loaded = loads.etl_master_refresh(spark, odd_dir)
+    assert_matches_sql(loaded, definition("etl_master_refresh"), odd_dir)
+
+
+def test_keys_that_only_share_a_fingerprint_are_sound(spark, monkeypatch):
+    monkeypatch.setattr(checks, "fingerprint", lambda key: F.col(key) % 2)
+    assert checks.enforce_key(spark.range(10), "id").count() == 10
