@@ -170,10 +170,11 @@ def master_build_with_uuid(
 ) -> DataFrame:
     """Publish ``master_uuid``, keyed by canonical UUIDs, and tell what became of each row."""
     with loaded_warehouse(spark, data_dir, warehouse_dir).release() as release:
-        checked = master.uuid_outcomes(release.read(MASTER_TABLE))
+        published = release.read(MASTER_TABLE)
+        checked = master.uuid_outcomes(published)
         loads = F.col("outcome") == "loaded"
         retyped = checked.where(loads).withColumn("user_id", F.col("user_uuid"))
-        retyped = MASTER_LAYOUT.ranged(retyped.select(*MASTER_COLUMNS))
+        retyped = master.ranged_again(retyped.select(*MASTER_COLUMNS), published, MASTER_LAYOUT)
         stored, aside = concurrently(
             spark,
             partial(release.replace, UUID_TABLE, retyped, MASTER_LAYOUT),
@@ -183,7 +184,7 @@ def master_build_with_uuid(
         _, counts = concurrently(
             spark,
             partial(enforce_key, stored, MASTER_KEY, UUID_TABLE),
-            reconcile_counts(release.read(MASTER_TABLE), written).first,
+            reconcile_counts(published, written).first,
         )
         if counts.difference:
             raise IncompleteLoadError(f"{UUID_TABLE} is incomplete: {counts.asDict()}")

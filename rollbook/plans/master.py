@@ -245,17 +245,34 @@ def uuid_outcomes(master: DataFrame) -> DataFrame:
             "well_formed": is_well_formed_uuid(F.col("user_id")),
         }
     )
-    # Stored first, so that Spark knows their size and need not shuffle the master if they are few.
-    collisions = materialize(duplicate_composite_keys(converted.dropna(subset="user_uuid"), key))
+    keys = converted.select(*key)
+    repeated = Sieve.of_repeats(keys, key).suspects(keys).dropna(subset="user_uuid")
+    collisions = materialize(duplicate_composite_keys(repeated, key))
     outcome = (
         F.when(F.isnull("user_uuid"), "not_a_uuid")
         .when(F.isnotnull("duplicate_count"), "key_collision")
         .otherwise("loaded")
     )
-    checked = join_lookup(converted, collisions, key, "left")
+    if fits_broadcast(collisions):
+        checked = join_lookup(converted, F.broadcast(collisions), key, "left")
+    else:
+        sieve = Sieve.of(collisions, key)
+        checked = join_lookup(sieve.suspects(converted), collisions, key, "left")
+        checked = checked.unionByName(sieve.others(converted), allowMissingColumns=True)
     return checked.withColumn("outcome", outcome).drop("duplicate_count")
 
 
+def ranged_again(rows: DataFrame, master: DataFrame, layout: Layout) -> DataFrame:
+    """Rows of a stored master, dealt out anew. A number stands in for their texts on the way."""
+    texts = master.select(*TEXTS).distinct().withColumn("_texts", F.monotonically_increasing_id())
+    texts = materialize(texts)
+    if not fits_broadcast(texts):
+        return layout.ranged(rows)
+    numbered = join_lookup(rows, F.broadcast(texts), TEXTS, match_nulls=True).drop(*TEXTS)
+    ranged = layout.ranged(numbered, master.count())
+    return join_lookup(ranged, F.broadcast(texts), "_texts").select(*rows.columns)
+
+
 def append_outcomes(batch: DataFrame, master: DataFrame) -> DataFrame:
     """Per key of a batch of different master rows: its ``batch_rows`` and whether it may go in."""
     keys = count_copies(batch.select(*MASTER_KEY), "batch_rows")

@@ -129,3 +129,16 @@ def test_load_needs_no_table_to_fit_a_broadcast_or_a_sieve(spark, odd_dir, monke
 def test_keys_that_only_share_a_fingerprint_are_sound(spark, monkeypatch):
     monkeypatch.setattr(checks, "fingerprint", lambda key: F.col(key) % 2)
     assert checks.enforce_key(spark.range(10), "id").count() == 10
+
+
+def test_retyping_shuffles_no_texts_or_lone_keys(spark, platform, shuffles_of_writes, warehouse):
+    loads.master_build_with_uuid(spark, platform, warehouse.root)
+    assert_rows(warehouse.read("master_uuid"), warehouse.read("master"))
+    assert rows_with("tracking_questions", shuffles_of_writes) < 100
+    assert rows_with("user_uuid", shuffles_of_writes) < 100
+
+
+def test_retyping_needs_no_table_to_fit_a_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    outcomes = loads.master_build_with_uuid(spark, odd_dir)
+    assert_matches_sql(outcomes, definition("master_build_with_uuid"), odd_dir)
