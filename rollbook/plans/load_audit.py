@@ -128,30 +128,42 @@ def rejection_causes(rejected: DataFrame) -> DataFrame:
 def enrollment_fates(tables: Tables) -> DataFrame:
     """One row that counts each cleaned enrollment under the first parent it lacks, or as matched.
 
-    ``extract_rows`` is the size of the extract, worked out from the keys alone.
+    ``extract_rows`` is the size of the extract, worked out from the keys alone. Enrollments,
+    accounts and profiles are counted per user in one grouping, so no row is joined by its user.
     """
-    parents = {
-        "opportunities": "opportunity_id",
-        "cohorts": "cohort_code",
-        "accounts": "user_id",
-        "learners": "user_id",
-    }
+    by_code = {"opportunities": "opportunity_id", "cohorts": "cohort_code"}
+    by_user = ("accounts", "learners")
     rows = master.applications(tables["enrollments"])
-    for name, key in parents.items():
+    for name, key in by_code.items():
         rows = join_lookup(rows, count_copies(tables[name].select(key), name), key, "left")
 
     fates = {
-        "no_account": F.isnull("accounts"),
-        "no_learner": F.isnull("learners"),
         "no_opportunity": F.isnull("opportunities"),
         "not_assigned": F.isnull("cohort_code"),
         "no_cohort": F.isnull("cohorts"),
         "matched_rows": F.lit(True),
     }
-    fate = F.coalesce(*(F.when(applies, name) for name, applies in fates.items()))
-    combinations = F.expr(" * ".join(parents))
-    return rows.withColumn("fate", fate).agg(
-        F.count("*").alias("enrollment_rows"),
-        *(F.count_if(F.col("fate") == name).alias(name) for name in fates),
-        total(combinations).alias("extract_rows"),
+    kinds = {name: kind for kind, name in enumerate([*fates, *by_user])}
+    fate = F.coalesce(*(F.when(applies, kinds[name]) for name, applies in fates.items()))
+    rows = rows.select("user_id", fate.alias("kind"), F.expr(" * ".join(by_code)).alias("joined"))
+    parents = (
+        tables[name].select("user_id", F.lit(kinds[name]).alias("kind")).dropna()
+        for name in by_user
+    )
+    users = (
+        union_all([rows, *parents], fill_missing=True)
+        .groupBy("user_id")
+        .agg(
+            *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()),
+            F.sum("joined").alias("joined"),
+        )
+    )
+    enrolled = F.expr(" + ".join(fates))
+    has_account, has_profile = (F.col(name) > 0 for name in by_user)
+    return users.agg(
+        total(enrolled).alias("enrollment_rows"),
+        total(enrolled, ~has_account).alias("no_account"),
+        total(enrolled, has_account & ~has_profile).alias("no_learner"),
+        *(total(name, has_account & has_profile).alias(name) for name in fates),
+        total(F.col("joined") * F.col("accounts") * F.col("learners")).alias("extract_rows"),
     )

@@ -11,7 +11,7 @@ from rollbook.definitions import definition
 from rollbook.jobs import loads
 from rollbook.models.recommendations import recommend
 from rollbook.operators import checks, joins, sieves
-from rollbook.plans import master
+from rollbook.plans import load_audit, master
 from rollbook.session import temporary_settings
 from tests.support import assert_matches_sql, assert_rows, table, write_inputs
 
@@ -142,3 +142,10 @@ def test_retyping_needs_no_table_to_fit_a_broadcast(spark, odd_dir, monkeypatch)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     outcomes = loads.master_build_with_uuid(spark, odd_dir)
     assert_matches_sql(outcomes, definition("master_build_with_uuid"), odd_dir)
+
+
+def test_reconciliation_shuffles_each_account_and_profile_once(spark, platform):
+    fates = load_audit.enrollment_fates(loads.cleaned_tables(spark, platform))
+    assert_rows(fates, [(len(USERS), 0, 0, 0, 0, 0, len(USERS), len(USERS))])
+    # An enrollment goes to its opportunity, its cohort and its user.
+    assert sum(shuffle.rows for shuffle in shuffles(fates)) < (3 + 2) * len(USERS) + 100
