@@ -11,7 +11,8 @@ from rollbook.functions.numbers import total
 from rollbook.jobs.staging import LAST_LOAD, forget_merges, stage_tables
 from rollbook.operators.checks import enforce_key, reconcile_counts
 from rollbook.operators.frames import Tables, constant_table, labelled, union_all
-from rollbook.operators.joins import join_lookup, rows_for
+from rollbook.operators.joins import join_lookup, sieved_rows_for
+from rollbook.operators.sieves import Sieve
 from rollbook.plans import changes, cleaning, load_audit, master
 from rollbook.schemas import (
     ALLOCATED,
@@ -244,10 +245,10 @@ def append_enrollments(warehouse: Warehouse, enrollments: DataFrame, parents: Ta
     """
     with warehouse.release() as release:
         offered = cleaning.clean_enrollments(enrollments)
-        users = master.applications(offered)
+        users = Sieve.of(master.applications(offered), "user_id")
         named = {
-            "accounts": rows_for(parents["accounts"], users, "user_id"),
-            "learners": rows_for(parents["learners"], users, "user_id"),
+            "accounts": users.suspects(parents["accounts"]),
+            "learners": users.suspects(parents["learners"]),
             "cohorts": master.cohorts_of(parents, offered),
         }
         tables = {**parents, **materialize_all(named), "enrollments": offered}
@@ -257,7 +258,7 @@ def append_enrollments(warehouse: Warehouse, enrollments: DataFrame, parents: Ta
         goes_in = F.col("outcome") == "appended"
         release.append(MASTER_TABLE, rows.where(goes_in).drop("outcome"))
         # Old and new rows can only collide under a key of the batch.
-        touched = rows_for(release.read(MASTER_TABLE), outcomes, MASTER_KEY)
+        touched = sieved_rows_for(release.read(MASTER_TABLE), outcomes, MASTER_KEY)
         concurrently(
             warehouse.spark,
             partial(enforce_key, touched, MASTER_KEY, MASTER_TABLE),

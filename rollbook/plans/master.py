@@ -23,7 +23,7 @@ from rollbook.operators.duplicates import (
     settle,
 )
 from rollbook.operators.frames import Tables
-from rollbook.operators.joins import fits_broadcast, join_lookup, rows_for
+from rollbook.operators.joins import fits_broadcast, join_lookup, rows_for, sieved_rows_for
 from rollbook.operators.sieves import Sieve
 from rollbook.schemas import MASTER_COLUMNS, MASTER_KEY
 from rollbook.sources.folders import materialize, materialize_all
@@ -276,7 +276,8 @@ def ranged_again(rows: DataFrame, master: DataFrame, layout: Layout) -> DataFram
 def append_outcomes(batch: DataFrame, master: DataFrame) -> DataFrame:
     """Per key of a batch of different master rows: its ``batch_rows`` and whether it may go in."""
     keys = count_copies(batch.select(*MASTER_KEY), "batch_rows")
-    loaded = rows_for(master, batch, MASTER_KEY).select(*MASTER_KEY, F.lit(True).alias("loaded"))
+    loaded = sieved_rows_for(master, batch, MASTER_KEY)
+    loaded = loaded.select(*MASTER_KEY, F.lit(True).alias("loaded"))
     outcome = (
         F.when(any_null(MASTER_KEY), "null_key")
         .when(F.col("loaded"), "already_loaded")

@@ -12,6 +12,7 @@ from rollbook.jobs import loads
 from rollbook.models.recommendations import recommend
 from rollbook.operators import checks, joins, sieves
 from rollbook.plans import load_audit, master
+from rollbook.schemas import ENROLLMENTS
 from rollbook.session import temporary_settings
 from tests.support import assert_matches_sql, assert_rows, table, write_inputs
 
@@ -149,3 +150,12 @@ def test_reconciliation_shuffles_each_account_and_profile_once(spark, platform):
     assert_rows(fates, [(len(USERS), 0, 0, 0, 0, 0, len(USERS), len(USERS))])
     # An enrollment goes to its opportunity, its cohort and its user.
     assert sum(shuffle.rows for shuffle in shuffles(fates)) < (3 + 2) * len(USERS) + 100
+
+
+def test_appending_shuffles_only_rows_of_the_batch(spark, platform, warehouse, shuffles_of_writes):
+    loads.loaded_warehouse(spark, platform, warehouse.root)
+    shuffles_of_writes.clear()
+    batch = table(spark, ENROLLMENTS, [(USERS[0], "o", "B000001", None, "Allocated")])
+    outcomes = loads.append_enrollments(warehouse, batch, loads.cleaned_tables(spark, platform))
+    assert_rows(outcomes, [(USERS[0], "OPP0001", "B000001", 1, "already_loaded")])
+    assert max(shuffle.rows for shuffle in shuffles_of_writes) < 10
