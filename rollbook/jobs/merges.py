@@ -178,4 +178,5 @@ def master_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaned_tables(spark, data_dir), materialize(changes.touched_users(*feeds))
     )
     after = changes.merged_tables(before, *feeds)
-    return master.diff_masters(master.build_master(before), master.build_master(after))
+    after["enrollments"] = materialize(after["enrollments"], COMPRESSION)
+    return master.diff_masters(master.comparable_master(before), master.comparable_master(after))

@@ -288,6 +288,16 @@ def append_outcomes(batch: DataFrame, master: DataFrame) -> DataFrame:
     return checked.select(*MASTER_KEY, "batch_rows", outcome.alias("outcome"))
 
 
+def comparable_master(tables: Tables) -> DataFrame:
+    """The master with each long text replaced by the least id of an opportunity that has it.
+
+    Between masters of one catalogue, these ids differ exactly where the texts do.
+    """
+    ids = {text: F.min("opportunity_id").over(Window.partitionBy(text)) for text in TEXTS}
+    short = {**tables, "opportunities": materialize(tables["opportunities"].withColumns(ids))}
+    return build_master(short, repeated_keys(short))
+
+
 def diff_masters(before: DataFrame, after: DataFrame) -> DataFrame:
     """The keys that were added, removed or changed between two masters, and in which columns."""
     compared = [column for column in MASTER_COLUMNS if column not in MASTER_KEY]

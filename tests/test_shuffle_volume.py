@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from rollbook.definitions import definition
-from rollbook.jobs import loads
+from rollbook.jobs import loads, merges
 from rollbook.models.recommendations import recommend
 from rollbook.operators import checks, joins, sieves
 from rollbook.plans import load_audit, master
@@ -159,3 +159,9 @@ def test_appending_shuffles_only_rows_of_the_batch(spark, platform, warehouse, s
     outcomes = loads.append_enrollments(warehouse, batch, loads.cleaned_tables(spark, platform))
     assert_rows(outcomes, [(USERS[0], "OPP0001", "B000001", 1, "already_loaded")])
     assert max(shuffle.rows for shuffle in shuffles_of_writes) < 10
+
+
+def test_comparing_masters_shuffles_no_long_texts(spark, platform):
+    diff = merges.master_refresh_diff(spark, platform)
+    assert_rows(diff.select("user_id", "changed_columns"), [(user, "city") for user in USERS])
+    assert sum(shuffle.size for shuffle in shuffles(diff)) < len(USERS) * len(QUESTIONS)
